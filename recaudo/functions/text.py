@@ -29,13 +29,16 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
-def canonical_text(value: Column | str) -> Column:
-    """NFC, trimmed, inner runs of white space made single, lower-cased; '' -> NULL.
+def canonical_text(value: Column | str, empty_as_null: bool = True) -> Column:
+    """NFC, trimmed, inner runs of white space made single, lower-cased.
 
-    Spark has no Unicode normalization function, so NFC runs in an Arrow-batched
-    pandas UDF; the other steps are JVM expressions.
+    An empty result becomes NULL unless ``empty_as_null`` is false. Spark has no
+    Unicode normalization function, so NFC runs in an Arrow-batched pandas UDF;
+    the other steps are JVM expressions.
     """
     col = F.col(value) if isinstance(value, str) else value
     composed = nfc(col)
     squeezed = F.lower(F.trim(F.regexp_replace(composed, "\\s+", " ")))
+    if not empty_as_null:
+        return squeezed
     return F.when(squeezed == "", F.lit(None).cast("string")).otherwise(squeezed)

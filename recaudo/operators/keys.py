@@ -47,3 +47,12 @@ def with_surrogate_key(df: DataFrame, key: str, id_column: str,
     return numbered.select(
         (F.col("_ko") + within + F.lit(start - 1)).cast("long").alias(key),
         *df.columns)
+
+
+def key_summary(name: str, dimension: DataFrame, key: str) -> DataFrame:
+    """Rows, distinct keys and NULL keys of one dimension."""
+    return dimension.agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.count_distinct(key).alias("claves_distintas"),
+        F.count_if(F.col(key).isNull()).alias("claves_nulas"),
+    ).select(F.lit(name).alias("dimension"), "*")

@@ -32,3 +32,122 @@ def settlement_rollup(settlements: DataFrame) -> DataFrame:
                            F.col("dias_suma").cast("double") / F.col("dias_n"))
                     .alias("dias_promedio"),
                     "primera_fecha_abono", "ultima_fecha_abono"))
+
+
+def _distinct_psp(subscriptions: DataFrame) -> DataFrame:
+    """Distinct (subscription_id, psp_id) pairs; a subscription with several
+    providers maps to each."""
+    return (subscriptions.where(F.col("subscription_id").isNotNull())
+            .select("subscription_id", "psp_id").distinct())
+
+
+def psp_reconciliation(subscriptions: DataFrame, payments: DataFrame,
+                       settlements: DataFrame) -> DataFrame:
+    """Collected successfully against settled, per provider and payment quarter.
+
+    Payments meet the per-payment settlement rollup first, are reduced per
+    (subscription, quarter), and only then take the provider: a subscription
+    holding a large share of payments reaches the provider join as a few rows.
+    """
+    rollup = settlement_rollup(settlements).select(
+        "payment_id", F.col("monto_abonado").alias("abonado"), F.lit(True).alias("liquidado"))
+    ok = F.col("estado_pago") == "OK"
+    settled = F.coalesce("liquidado", F.lit(False))
+    rows = (payments.where(F.col("fecha_pago").isNotNull())
+            .join(rollup, "payment_id", "left"))
+    per_sub = (rows.groupBy("subscription_id",
+                            F.year("fecha_pago").cast("int").alias("anio"),
+                            F.quarter("fecha_pago").cast("int").alias("trimestre"))
+               .agg(F.sum(F.when(ok, F.col("monto_pagado"))).alias("cobrado_ok"),
+                    F.sum(F.coalesce("abonado", F.lit(0))).alias("abonado"),
+                    F.count_if(ok & ~settled).alias("ok_sin_abono"),
+                    F.count_if(~F.coalesce(ok, F.lit(False)) & settled)
+                    .alias("fallidos_con_abono")))
+    with_psp = per_sub.join(_distinct_psp(subscriptions), "subscription_id", "left")
+    agg = (with_psp.groupBy("psp_id", "anio", "trimestre")
+           .agg(F.sum("cobrado_ok").cast(MONEY_SUM).alias("cobrado_ok"),
+                F.sum("abonado").cast(MONEY_SUM).alias("abonado"),
+                F.sum("ok_sin_abono").cast("long").alias("pagos_ok_sin_abono"),
+                F.sum("fallidos_con_abono").cast("long").alias("abonos_de_fallidos")))
+    return agg.select("psp_id", "anio", "trimestre", "cobrado_ok", "abonado",
+                      (F.col("cobrado_ok") - F.col("abonado")).cast(MONEY_SUM)
+                      .alias("diferencia"),
+                      "pagos_ok_sin_abono", "abonos_de_fallidos")
+
+
+AGING_BUCKETS = [(30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180")]
+AGING_LAST = "181+"
+
+
+def unsettled_aging(subscriptions: DataFrame, payments: DataFrame,
+                    settlements: DataFrame, corte) -> DataFrame:
+    """Successful payments still unsettled at ``corte``, by provider and age bucket."""
+    cut = F.lit(corte)
+    settled = (settlements.where(F.col("fecha_abono") <= cut)
+               .select("payment_id").distinct())
+    open_ = (payments.where((F.col("estado_pago") == "OK") & (F.col("fecha_pago") <= cut))
+             .distinct()
+             .join(settled, "payment_id", "left_anti"))
+    dias = F.datediff(cut, F.col("fecha_pago"))
+    tramo = F.lit(AGING_LAST)
+    for limit, label in reversed(AGING_BUCKETS):
+        tramo = F.when(dias <= limit, label).otherwise(tramo)
+    per_sub = (open_.groupBy("subscription_id", tramo.alias("tramo"))
+               .agg(F.count(F.lit(1)).alias("pagos"), F.sum("monto_pagado").alias("monto")))
+    return (per_sub.join(_distinct_psp(subscriptions), "subscription_id", "left")
+            .groupBy("psp_id", "tramo")
+            .agg(F.sum("pagos").cast("long").alias("pagos"),
+                 F.sum("monto").cast(MONEY_SUM).alias("monto")))
+
+
+def settlement_fees(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Each distinct successful payment row against what its provider settled."""
+    rollup = settlement_rollup(settlements).select(
+        "payment_id", F.col("monto_abonado").alias("_abonado"))
+    rows = (payments.where(F.col("estado_pago") == "OK").distinct()
+            .join(rollup, "payment_id", "left"))
+    abonado = F.coalesce("_abonado", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM)
+    diferencia = (F.col("monto_pagado") - abonado).cast(MONEY_SUM)
+    clase = (F.when(F.col("_abonado").isNull(), "sin_abono")
+             .when(diferencia.isNull(), F.lit(None).cast("string"))
+             .when(diferencia == 0, "completo")
+             .when(diferencia > 0, "comision")
+             .otherwise("exceso"))
+    return rows.select("payment_id", "fecha_pago", "monto_pagado", abonado.alias("abonado"),
+                       diferencia.alias("diferencia"), clase.alias("clase"))
+
+
+LATE_DAYS = 90
+
+
+def _delay_matches(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    paid = payments.distinct().select("payment_id", "subscription_id", "fecha_pago")
+    rows = settlements.distinct().join(paid, "payment_id")
+    reales = F.datediff("fecha_abono", "fecha_pago")
+    return rows.select(
+        "settlement_id", "payment_id", "fecha_pago", "fecha_abono", "dias_hasta_abono",
+        reales.cast("int").alias("dias_reales"),
+        (F.col("dias_hasta_abono") == reales).alias("coincide"),
+        (reales > LATE_DAYS).alias("tardio"), "subscription_id")
+
+
+def settlement_delays(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Stated delay of each distinct settlement row against the dates of each
+    distinct payment row with its id."""
+    return _delay_matches(payments, settlements).drop("subscription_id")
+
+
+def settlement_delay_quantiles(subscriptions: DataFrame, payments: DataFrame,
+                               settlements: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of the actual delay per provider.
+
+    ``percentile_approx`` keeps a bounded summary per group; its rank error is at
+    most n / ``accuracy``.
+    """
+    delays = _delay_matches(payments, settlements).where(F.col("dias_reales").isNotNull())
+    rows = delays.join(_distinct_psp(subscriptions), "subscription_id", "left")
+    q = F.percentile_approx("dias_reales", [0.5, 0.9], accuracy)
+    return (rows.groupBy("psp_id")
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("psp_id", "n", F.col("q")[0].cast("int").alias("p50"),
+                    F.col("q")[1].cast("int").alias("p90")))

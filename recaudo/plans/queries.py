@@ -10,10 +10,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recaudo.operators import dimensions, fact, settlements
+import functools
+
+from recaudo.operators import (dimensions, fact, keys, kpis, lifecycle, members, quality,
+                               settlements)
+from recaudo.operators import payments as payments_ops
+from recaudo.sources import incoming
 from recaudo.sources.staging import EXTRACT_ORDER, Staging
 
+# Load date used when a member has no join date, and the cut-off of ageing reports.
 AS_OF = dt.date(2026, 1, 1)
+CUTOFF = dt.date(2025, 12, 31)
 
 
 def staged_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
@@ -69,3 +76,205 @@ def fact_collections(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_corrected(spark: SparkSession, root: str) -> DataFrame:
     return fact.fact_collections(staged_tables(spark, root), fact.CORRECTED, AS_OF)
+
+
+def _corrected(spark: SparkSession, root: str) -> DataFrame:
+    return fact.fact_collections(staged_tables(spark, root), fact.CORRECTED, AS_OF)
+
+
+def lifecycle_flags(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return lifecycle.lifecycle_flags(stg.subscriptions, stg.payments)
+
+
+def tenure_quarters(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return lifecycle.tenure_quarters(stg.subscriptions, stg.payments)
+
+
+def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.quarterly_revenue(_corrected(spark, root), Staging(spark, root).organizaciones)
+
+
+def kpi_ticket(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.average_ticket(_corrected(spark, root))
+
+
+def kpi_success(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.success_rate(_corrected(spark, root))
+
+
+def kpi_retention_churn(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.retention_churn(stg.subscriptions, dimensions.dim_time(stg.payments))
+
+
+def recruiter_performance(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.recruiter_performance(_corrected(spark, root),
+                                      Staging(spark, root).captadores)
+
+
+def top_organizations_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.top_organizations(kpi_revenue(spark, root), 5)
+
+
+def quarter_over_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.quarter_over_quarter(kpi_revenue(spark, root))
+
+
+def collections_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.collections_rollup(Staging(spark, root).payments)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.cohort_retention(stg.subscriptions, stg.payments)
+
+
+def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.member_lifetime_value(stg.subscriptions, stg.payments)
+
+
+def revenue_by_comuna(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.revenue_by_comuna(stg.socios, stg.subscriptions, stg.payments)
+
+
+def approx_distinct_payers(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.approx_distinct_payers(stg.subscriptions, stg.payments)
+
+
+def psp_settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.psp_reconciliation(stg.subscriptions, stg.payments, stg.settlements)
+
+
+def unsettled_aging(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.unsettled_aging(stg.subscriptions, stg.payments, stg.settlements,
+                                       CUTOFF)
+
+
+def settlement_fee_report(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.settlement_fees(stg.payments, stg.settlements)
+
+
+def settlement_delay_audit(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.settlement_delays(stg.payments, stg.settlements)
+
+
+def settlement_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.settlement_delay_quantiles(stg.subscriptions, stg.payments,
+                                                  stg.settlements)
+
+
+def fact_drop_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_drop_audit(staged_tables(spark, root))
+
+
+def fact_totals_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_totals_check(_corrected(spark, root), Staging(spark, root).payments)
+
+
+def staging_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.row_counts(staged_tables(spark, root))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_keys(staged_tables(
+        spark, root, ["socios", "subscriptions", "payments", "settlements", "planes"]))
+
+
+def referential_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return quality.referential_gaps(staged_tables(spark, root))
+
+
+def orphan_records(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return quality.orphan_records(stg.subscriptions, stg.payments, stg.settlements)
+
+
+def members_without_subscription(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return quality.members_without_subscription(stg.socios, stg.subscriptions)
+
+
+def exact_duplicate_removal(spark: SparkSession, root: str) -> DataFrame:
+    return quality.exact_duplicates(Staging(spark, root).payments)
+
+
+def payment_status_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.payment_status_profile(Staging(spark, root).payments)
+
+
+def subscription_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.subscription_status_conflicts(Staging(spark, root).subscriptions)
+
+
+def payments_outside_validity(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return quality.payments_outside_validity(stg.subscriptions, stg.payments)
+
+
+def plan_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return quality.plan_amount_mismatch(stg.subscriptions, stg.payments, stg.planes)
+
+
+def dimension_text_conformance(spark: SparkSession, root: str) -> DataFrame:
+    return quality.text_conformance(staged_tables(spark, root))
+
+
+def surrogate_key_assignment(spark: SparkSession, root: str) -> DataFrame:
+    dims = dimensions.entity_dimensions(staged_tables(spark, root), AS_OF)
+    order = ["dim_socio", "dim_plan", "dim_organizacion", "dim_metodo_pago", "dim_psp",
+             "dim_captador"]
+    frames = [keys.key_summary(name, dims[name], dimensions.ENTITY_DIMENSIONS[name][2])
+              for name in order]
+    return functools.reduce(DataFrame.unionByName, frames)
+
+
+def rut_validation(spark: SparkSession, root: str) -> DataFrame:
+    return members.rut_validation(Staging(spark, root).socios)
+
+
+def member_duplicates_by_rut(spark: SparkSession, root: str) -> DataFrame:
+    return members.duplicates_by_rut(Staging(spark, root).socios)
+
+
+def pseudonymize_member_ids(spark: SparkSession, root: str) -> DataFrame:
+    return members.pseudonymized_ids(Staging(spark, root).socios)
+
+
+def snapshot_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return members.snapshot_changes(Staging(spark, root).socio_snapshots)
+
+
+def null_normalize(spark: SparkSession, root: str) -> DataFrame:
+    return incoming.normalize_nulls(Staging(spark, root).pagos_entrantes)
+
+
+def staging_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    return incoming.validation_failures(Staging(spark, root).pagos_entrantes)
+
+
+def late_quarter_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return incoming.late_quarter_restatements(Staging(spark, root).pagos_entrantes)
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    return incoming.redelivered_files(Staging(spark, root).pagos_entrantes)
+
+
+def missed_monthly_charges(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return payments_ops.missed_monthly_charges(stg.subscriptions, stg.payments)
+
+
+def failed_payment_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return payments_ops.failed_payment_streaks(Staging(spark, root).payments)
