@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from recaudo.functions import dates
 from recaudo.operators.dimensions import dim_time, entity_dimensions
-from recaudo.operators.joins import small_side
 from recaudo.operators.settlements import settlement_rollup
 
 MONEY_SUM = "decimal(24,2)"
@@ -180,9 +179,8 @@ def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
     agg = _payment_quarters(tables["payments"], tables["settlements"], mode)
     rows = agg.join(subs, "subscription_id")
 
-    def lookup(df, dim, natural, key, how="inner", broadcast=True):
+    def lookup(df, dim, natural, key, how="inner"):
         side = dim.select(F.col(f"{natural}_origen").alias(f"_{natural}"), key)
-        side = small_side(side) if broadcast else side
         return df.join(side, F.col(natural) == F.col(f"_{natural}"), how).drop(f"_{natural}")
 
     rows = lookup(rows, dims["dim_organizacion"], "organizacion_id", "organizacion_key")
@@ -190,14 +188,13 @@ def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
     rows = lookup(rows, dims["dim_metodo_pago"], "metodopago_id", "metodopago_key")
     rows = lookup(rows, dims["dim_psp"], "psp_id", "psp_key")
     members = dims["dim_socio"].where(F.col("is_current"))
-    # Members grow with the data: no broadcast hint, adaptive execution decides.
-    rows = lookup(rows, members, "socio_id", "socio_key", broadcast=False)
+    rows = lookup(rows, members, "socio_id", "socio_key")
     recruiters = dims["dim_captador"].select(
         F.col("captador_id_origen").alias("_captador_id"), "captador_key")
-    rows = rows.join(small_side(recruiters),
+    rows = rows.join(recruiters,
                      F.col("captador_id") == F.col("_captador_id"), "left")
     rows = rows.withColumn("captador_id", F.col("_captador_id")).drop("_captador_id")
-    rows = rows.join(small_side(time.select("tiempo_key", "anio", "trimestre")),
+    rows = rows.join(time.select("tiempo_key", "anio", "trimestre"),
                      ["anio", "trimestre"])
 
     if mode == REFERENCE:

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recaudo.operators.joins import small_side
 
 BUCKET_WIDTH = 65_536
 _NULL_BUCKET = -(2 ** 62)
@@ -43,7 +42,7 @@ def with_surrogate_key(df: DataFrame, key: str, id_column: str,
     ordering = [F.col(id_column).asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in order_columns]
     within = F.row_number().over(Window.partitionBy("_kb").orderBy(*ordering))
-    numbered = bucketed.join(small_side(offsets), "_kb")
+    numbered = bucketed.join(offsets, "_kb")
     return numbered.select(
         (F.col("_ko") + within + F.lit(start - 1)).cast("long").alias(key),
         *df.columns)

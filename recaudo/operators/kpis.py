@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from recaudo.functions import dates
 from recaudo.functions.text import canonical_text
-from recaudo.operators.joins import small_side
 
 MONEY_SUM = "decimal(24,2)"
 
@@ -32,7 +31,7 @@ def quarterly_revenue(fact: DataFrame, organizaciones: DataFrame) -> DataFrame:
                 _money_sum("monto_cobrado_ok").alias("monto_cobrado"),
                 _money_sum("monto_abonado").alias("monto_abonado"),
                 F.count(F.lit(1)).alias("filas")))
-    names = small_side(organizaciones.select("organizacion_id", "nombre_org"))
+    names = organizaciones.select("organizacion_id", "nombre_org")
     return agg.join(names, "organizacion_id").select(
         "anio", "trimestre", "organizacion_id", "nombre_org", "monto_intentado",
         "monto_cobrado", "monto_abonado", "filas")
@@ -73,6 +72,7 @@ def retention_churn(subscriptions: DataFrame, time: DataFrame) -> DataFrame:
              .groupBy("qi", "qf").agg(F.count(F.lit(1)).alias("n")))
     quarters = time.select("anio", "trimestre",
                            dates.quarter_index("anio", "trimestre").alias("q"))
+    # One row per calendar quarter: bounded by the date span, safe to broadcast.
     live = spans.join(F.broadcast(quarters),
                       (F.col("qi") <= F.col("q"))
                       & (F.col("qf").isNull() | (F.col("qf") >= F.col("q"))))
@@ -93,7 +93,7 @@ def recruiter_performance(fact: DataFrame, captadores: DataFrame) -> DataFrame:
                 _money_sum("monto_cobrado_ok").alias("cobrado"),
                 F.count_if(F.col("exito_trimestre")).alias("trimestres_exitosos"),
                 F.count(F.lit(1)).alias("filas")))
-    attrs = small_side(captadores.select("captador_id", "canal", "campania"))
+    attrs = captadores.select("captador_id", "canal", "campania")
     return agg.join(attrs, "captador_id", "left").select(
         "anio", "captador_id", "canal", "campania", "suscripciones", "cobrado",
         "trimestres_exitosos", "filas")

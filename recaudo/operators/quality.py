@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from recaudo.functions import dates
 from recaudo.functions.text import canonical_text
-from recaudo.operators.joins import small_side
 
 MONEY_SUM = "decimal(24,2)"
 
@@ -82,10 +81,8 @@ def _known_ids(df: DataFrame, column: str) -> DataFrame:
             .distinct().withColumn("_known", F.lit(True)))
 
 
-def _lookup(df: DataFrame, column: str, ids: DataFrame, flag: str,
-            broadcast: bool) -> DataFrame:
-    side = small_side(ids) if broadcast else ids
-    return (df.join(side, F.col(column) == F.col("_id"), "left")
+def _lookup(df: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    return (df.join(ids, F.col(column) == F.col("_id"), "left")
             .withColumn(flag, F.coalesce("_known", F.lit(False)))
             .drop("_id", "_known"))
 
@@ -93,15 +90,13 @@ def _lookup(df: DataFrame, column: str, ids: DataFrame, flag: str,
 def referential_gaps(tables: dict[str, DataFrame]) -> DataFrame:
     """Subscription references that are NULL or resolve to no row.
 
-    A NULL recruiter is not a gap. Members grow with the data, so their lookup
-    is left to a shuffle join unless they prove small.
+    A NULL recruiter is not a gap.
     """
     subs = tables["subscriptions"]
     out = []
     for ref, column, table in REFERENCES:
         ids = _known_ids(tables[table], table_id(table))
-        flagged = _lookup(subs.select("subscription_id", column), column, ids, "_ok",
-                          broadcast=True)
+        flagged = _lookup(subs.select("subscription_id", column), column, ids, "_ok")
         gap = ~F.col("_ok")
         if ref in OPTIONAL_REFERENCES:
             gap = gap & F.col(column).isNotNull()
@@ -140,7 +135,7 @@ def fact_drop_audit(tables: dict[str, DataFrame]) -> DataFrame:
     for ref in DROP_CAUSES:
         column, table = by_ref[ref]
         ids = _known_ids(tables[table], table_id(table))
-        flagged = _lookup(flagged, column, ids, f"_ok_{ref}", broadcast=True)
+        flagged = _lookup(flagged, column, ids, f"_ok_{ref}")
     causa = F.lit(None).cast("string")
     for ref in reversed(DROP_CAUSES):
         causa = F.when(~F.col(f"_ok_{ref}"), F.lit(ref)).otherwise(causa)
@@ -284,7 +279,7 @@ def plan_amount_mismatch(subscriptions: DataFrame, payments: DataFrame,
     rows = (payments.where((F.col("estado_pago") == "OK") & F.col("monto_pagado").isNotNull())
             .select("payment_id", "subscription_id", "monto_pagado")
             .join(plans, "subscription_id")
-            .join(small_side(amounts), "plan_id"))
+            .join(amounts, "plan_id"))
     diferencia = (F.col("monto_pagado") - F.col("monto_mensual")).cast("decimal(14,2)")
     return (rows.select("payment_id", "subscription_id", "plan_id", "monto_pagado",
                         "monto_mensual", diferencia.alias("diferencia"))

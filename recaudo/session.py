@@ -8,12 +8,22 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, UTC dates and adaptive execution
 # (runtime coalescing, skew-join splitting and broadcast conversion).
+#
+# Joins carry no broadcast hints except where the small side has a bound fixed by
+# the calendar. Spark broadcasts a side only when its size is known to be under
+# the thresholds below: from file sizes when planning, and from the measured
+# output of the finished shuffle stage at run time. Anything larger stays a
+# shuffle join, split further where a key is skewed.
+BROADCAST_LIMIT = "32MB"
+
 DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": BROADCAST_LIMIT,
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }

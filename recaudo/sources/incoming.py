@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recaudo.operators.joins import small_side
 
 # Text that stands for a missing value in the extracts; matched exactly.
 NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
@@ -135,7 +134,7 @@ def coerce_deliveries(lines: DataFrame) -> DataFrame:
     """
     conv = converted_lines(lines)
     failed = deliveries_with_failures(lines).select("archivo", "extraido_en")
-    return (conv.join(small_side(failed), ["archivo", "extraido_en"], "left_anti")
+    return (conv.join(failed, ["archivo", "extraido_en"], "left_anti")
             .drop("_bad"))
 
 
