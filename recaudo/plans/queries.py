@@ -1,20 +1,27 @@
 """One ``(spark, root)`` entry point per report or job over the staged tables.
 
-``root`` is the folder holding the staged tables as ``<name>.parquet``. Each
-function reads only the tables it needs and returns a lazy DataFrame.
+``root`` is the folder holding the staged tables as ``<name>.parquet``. Reports
+read only the tables they need and return a lazy DataFrame. Jobs that store
+tables (history, warehouse loads, merges, backfills, exports) run their writes
+in a new folder below the shared folder when called and return their stored
+result, read back.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
-
-import functools
+from pyspark.sql import functions as F
 
 from recaudo.operators import (dimensions, fact, keys, kpis, lifecycle, members, quality,
                                settlements)
 from recaudo.operators import payments as payments_ops
+from recaudo.plans import fact_store, history, incremental, warehouse
+from recaudo.plans.audit import AuditLog
+from recaudo.plans.store import TableStore
+from recaudo.session import run_folder
 from recaudo.sources import incoming
 from recaudo.sources.staging import EXTRACT_ORDER, Staging
 
@@ -278,3 +285,75 @@ def missed_monthly_charges(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_payment_streaks(spark: SparkSession, root: str) -> DataFrame:
     return payments_ops.failed_payment_streaks(Staging(spark, root).payments)
+
+
+# Jobs that write: each call works in a new folder below the shared folder.
+
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, run_folder(spark, label))
+
+
+def _staged_store(spark: SparkSession, root: str, label: str) -> TableStore:
+    """A new store holding the staging tables of ``root`` as published tables."""
+    store = _store(spark, label)
+    store.publish({name: store.write_version(name, table)
+                   for name, table in staged_tables(spark, root).items()})
+    return store
+
+
+def member_history_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "member-history")
+    return history.apply_cuts(spark, store, Staging(spark, root).socio_snapshots)
+
+
+def current_member_lookup(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    members = history.apply_cuts(spark, _store(spark, "member-history"), stg.socio_snapshots)
+    return history.attach_current_member(stg.subscriptions, members)
+
+
+def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    store = _staged_store(spark, root, "dimensions")
+    return warehouse.build_dimensions(spark, store, AS_OF)
+
+
+def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    store = _staged_store(spark, root, "warehouse")
+    audit = AuditLog(spark, f"{store.root}/_audit")
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.REFERENCE)
+    return warehouse.stored_fact_with_ids(store)
+
+
+def coerce_types(spark: SparkSession, root: str) -> DataFrame:
+    lines = Staging(spark, root).pagos_entrantes
+    audit = AuditLog(spark, f"{run_folder(spark, 'coerce')}/_audit")
+    audit.append_frame(incoming.failed_delivery_audit_rows(lines))
+    return incoming.coerce_deliveries(lines)
+
+
+def incremental_payment_merge(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    store = _store(spark, "payment-merge")
+    store.replace("payments", stg.payments)
+    return incremental.merge_incoming(store, stg.pagos_entrantes,
+                                      f"{store.root}/_quarantine")
+
+
+def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
+    store = _staged_store(spark, root, "fact-refresh")
+    return incremental.refresh_fact(spark, store, Staging(spark, root).pagos_entrantes,
+                                    AS_OF)
+
+
+def quarter_backfill(spark: SparkSession, root: str) -> DataFrame:
+    tables = staged_tables(spark, root)
+    path = f"{run_folder(spark, 'backfill')}/fact"
+    fact_store.write_quarters(fact.fact_collections(tables, fact.REFERENCE, AS_OF), path)
+    return fact_store.backfill_quarter(spark, tables, path, 2024, 3, fact.REFERENCE, AS_OF)
+
+
+def partitioned_fact_export(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{run_folder(spark, 'fact-export')}/fact"
+    fact_store.write_quarters(_corrected(spark, root), path)
+    fact_store.write_quarters(_corrected(spark, root).where(F.col("anio") == 2025), path)
+    return fact_store.read_quarters(spark, path, fact.FACT_COLUMNS)

@@ -41,18 +41,15 @@ def build_session(master: str | None = None, app_name: str = "recaudo",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder jobs write their tables, checkpoints and streaming
+    state to, so that a lost executor or a restarted driver finds them again.
 
-    Jobs write their tables, checkpoints and streaming state below it, so that
-    a lost executor or a restarted driver finds them again.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the SQL
+    warehouse folder, which the cluster shares as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor "
-            "can reach before running jobs that write")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/recaudo-work"
     return path.rstrip("/")
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recaudo.sources.convert import to_date, to_id, to_money
+
 
 # Text that stands for a missing value in the extracts; matched exactly.
 NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
@@ -23,7 +25,6 @@ ID_COLUMNS = ["payment_id", "subscription_id"]
 DATE_COLUMNS = ["fecha_pago"]
 MONEY_COLUMNS = ["monto_intentado", "monto_pagado"]
 TEXT_LIMITS = {"estado_pago": 20, "metodo_pago": 50}
-MONEY_LIMIT = 10 ** 12  # decimal(14,2) holds 12 integer digits
 
 
 def null_token(value: Column, tokens: list[str] = NULL_TOKENS) -> Column:
@@ -36,28 +37,6 @@ def normalize_nulls(lines: DataFrame, columns: list[str] = PAYMENT_TEXT_COLUMNS)
                           for c in lines.columns])
 
 
-def to_id(text: Column) -> Column:
-    """Integer id: spaces trimmed, an optional fractional part of zeros; NULL if bad."""
-    t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]+(\.0+)?$"),
-                  F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("long"))
-
-
-def to_date(text: Column) -> Column:
-    """A real calendar date written yyyy-MM-dd; NULL otherwise."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def to_money(text: Column) -> Column:
-    """Plain decimal rounded half up to cents that fits decimal(14,2); NULL otherwise."""
-    t = F.trim(text)
-    exact = F.when(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"),
-                   t.try_cast("decimal(38,10)"))
-    cents = F.round(exact, 2)
-    return F.when(F.abs(cents) < F.lit(MONEY_LIMIT), cents.cast("decimal(14,2)"))
-
-
 def _convert(column: str, value: Column) -> Column:
     if column in ID_COLUMNS:
         return to_id(value)
@@ -126,6 +105,20 @@ def deliveries_with_failures(lines: DataFrame) -> DataFrame:
             .where(F.col("lineas_malas") > 0))
 
 
+def failed_delivery_audit_rows(lines: DataFrame) -> DataFrame:
+    """One ERROR extract audit row per delivery holding a failing value."""
+    stamp = F.current_timestamp().cast("timestamp_ntz").cast("timestamp")
+    return deliveries_with_failures(lines).select(
+        F.concat_ws("@", "archivo", F.col("extraido_en").cast("string")).alias("run_id"),
+        F.lit("extract").alias("proceso"), F.lit("ERROR").alias("estado"),
+        F.col("archivo").alias("archivo_fuente"),
+        F.col("lineas").cast("long").alias("registros_origen"),
+        F.lit(0).cast("long").alias("registros_insertados"),
+        stamp.alias("fecha_inicio"), stamp.alias("fecha_fin"),
+        F.format_string("%d of %d lines hold values that do not convert",
+                        "lineas_malas", "lineas").alias("mensaje"))
+
+
 def coerce_deliveries(lines: DataFrame) -> DataFrame:
     """Converted lines of the deliveries in which every value converts.
 
@@ -135,7 +128,7 @@ def coerce_deliveries(lines: DataFrame) -> DataFrame:
     conv = converted_lines(lines)
     failed = deliveries_with_failures(lines).select("archivo", "extraido_en")
     return (conv.join(failed, ["archivo", "extraido_en"], "left_anti")
-            .drop("_bad"))
+            .select(*LINE_KEYS, *PAYMENT_TEXT_COLUMNS))
 
 
 def late_lines(lines: DataFrame) -> DataFrame:
