@@ -158,6 +158,45 @@ def lifecycle_columns(fecha_inicio, fecha_fin, anio, trimestre) -> list:
     ]
 
 
+# Dimension of each subscription reference: (dimension, staging table, staging id).
+REFERENCE_DIMENSIONS = {
+    "organizacion_id": ("dim_organizacion", "organizaciones", "organizacion_key"),
+    "plan_id": ("dim_plan", "planes", "plan_key"),
+    "metodopago_id": ("dim_metodo_pago", "metodos_pago", "metodopago_key"),
+    "psp_id": ("dim_psp", "psp", "psp_key"),
+    "socio_id": ("dim_socio", "socios", "socio_key"),
+    "captador_id": ("dim_captador", "captadores", "captador_key"),
+}
+
+
+def _lifecycle(mode: str) -> list:
+    if mode == REFERENCE:
+        return [F.lit(1.0).alias("retencion_trimestral"),
+                F.lit(0.0).alias("churn_trimestral"),
+                F.lit(1).cast("int").alias("antiguedad_suscripcion_trimestres")]
+    return lifecycle_columns(F.col("fecha_inicio"), F.col("fecha_fin"),
+                             F.col("anio"), F.col("trimestre"))
+
+
+def _measured_subscriptions(tables: dict[str, DataFrame], mode: str) -> DataFrame:
+    """Quarter aggregates joined to every staged row of their subscription, each
+    row knowing how many staged rows share its subscription id (``k``)."""
+    subs = tables["subscriptions"].where(F.col("subscription_id").isNotNull())
+    subs = subs.select(
+        "subscription_id", *SUBSCRIPTION_REFS, "fecha_inicio", "fecha_fin",
+        F.count(F.lit(1)).over(Window.partitionBy("subscription_id")).alias("k"))
+    agg = _payment_quarters(tables["payments"], tables["settlements"], mode)
+    return agg.join(subs, "subscription_id")
+
+
+def _match(rows: DataFrame, side: DataFrame, ref: str, how: str = "inner") -> DataFrame:
+    """Join ``side`` (``_ref`` plus any payload) on the subscription reference."""
+    joined = rows.join(side, F.col(ref) == F.col(f"_{ref}"), how)
+    if how == "left":
+        joined = joined.withColumn(ref, F.col(f"_{ref}"))
+    return joined.drop(f"_{ref}")
+
+
 def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
               as_of: dt.date | str | None = None,
               dimensions: dict[str, DataFrame] | None = None,
@@ -172,46 +211,39 @@ def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
     _check_mode(mode)
     dims = dimensions or entity_dimensions(tables, as_of)
     time = time if time is not None else dim_time(tables["payments"])
-    subs = tables["subscriptions"].where(F.col("subscription_id").isNotNull())
-    subs = subs.select(
-        "subscription_id", *SUBSCRIPTION_REFS, "fecha_inicio", "fecha_fin",
-        F.count(F.lit(1)).over(Window.partitionBy("subscription_id")).alias("k"))
-    agg = _payment_quarters(tables["payments"], tables["settlements"], mode)
-    rows = agg.join(subs, "subscription_id")
-
-    def lookup(df, dim, natural, key, how="inner"):
-        side = dim.select(F.col(f"{natural}_origen").alias(f"_{natural}"), key)
-        return df.join(side, F.col(natural) == F.col(f"_{natural}"), how).drop(f"_{natural}")
-
-    rows = lookup(rows, dims["dim_organizacion"], "organizacion_id", "organizacion_key")
-    rows = lookup(rows, dims["dim_plan"], "plan_id", "plan_key")
-    rows = lookup(rows, dims["dim_metodo_pago"], "metodopago_id", "metodopago_key")
-    rows = lookup(rows, dims["dim_psp"], "psp_id", "psp_key")
-    members = dims["dim_socio"].where(F.col("is_current"))
-    rows = lookup(rows, members, "socio_id", "socio_key")
-    recruiters = dims["dim_captador"].select(
-        F.col("captador_id_origen").alias("_captador_id"), "captador_key")
-    rows = rows.join(recruiters,
-                     F.col("captador_id") == F.col("_captador_id"), "left")
-    rows = rows.withColumn("captador_id", F.col("_captador_id")).drop("_captador_id")
-    rows = rows.join(time.select("tiempo_key", "anio", "trimestre"),
-                     ["anio", "trimestre"])
-
-    if mode == REFERENCE:
-        lifecycle = [F.lit(1.0).alias("retencion_trimestral"),
-                     F.lit(0.0).alias("churn_trimestral"),
-                     F.lit(1).cast("int").alias("antiguedad_suscripcion_trimestres")]
-    else:
-        lifecycle = lifecycle_columns(F.col("fecha_inicio"), F.col("fecha_fin"),
-                                      F.col("anio"), F.col("trimestre"))
+    rows = _measured_subscriptions(tables, mode)
+    for ref, (dim_name, _table, key) in REFERENCE_DIMENSIONS.items():
+        dim = dims[dim_name]
+        if "is_current" in dim.columns:
+            dim = dim.where(F.col("is_current"))
+        side = dim.select(F.col(f"{ref}_origen").alias(f"_{ref}"), key)
+        rows = _match(rows, side, ref, "left" if ref == "captador_id" else "inner")
+    rows = rows.join(time.select("tiempo_key", "anio", "trimestre"), ["anio", "trimestre"])
     return rows.select(
         *KEY_COLUMNS,
         F.col("subscription_id").alias("subscription_id_origen"), "anio", "trimestre",
         "organizacion_id", "plan_id", "metodopago_id", "psp_id", "socio_id",
-        "captador_id", *_scaled_measures(rows), *lifecycle)
+        "captador_id", *_scaled_measures(rows), *_lifecycle(mode))
 
 
 def fact_collections(tables: dict[str, DataFrame], mode: str = REFERENCE,
                      as_of: dt.date | str | None = None) -> DataFrame:
-    """The fact with natural ids in place of surrogate keys."""
-    return fact_rows(tables, mode, as_of).select(*FACT_COLUMNS)
+    """The fact with natural ids in place of surrogate keys.
+
+    Entity dimensions hold one row per staging row (and one current member
+    version per staged member), so matching a reference against the staging id
+    gives the same rows, repeats included, as matching it against the
+    dimension. Every aggregated quarter holds a dated payment and so has a row
+    in the quarter dimension. Without keys to return, neither dimension is
+    built: the plan is the measures joined to six id lists.
+    """
+    _check_mode(mode)
+    rows = _measured_subscriptions(tables, mode)
+    for ref, (_dim, table, _key) in REFERENCE_DIMENSIONS.items():
+        ident = tables[table].columns[0]
+        side = tables[table].select(F.col(ident).alias(f"_{ref}"))
+        rows = _match(rows, side, ref, "left" if ref == "captador_id" else "inner")
+    return rows.select(
+        F.col("subscription_id").alias("subscription_id_origen"), "anio", "trimestre",
+        "organizacion_id", "plan_id", "metodopago_id", "psp_id", "socio_id",
+        "captador_id", *_scaled_measures(rows), *_lifecycle(mode))
