@@ -1,16 +1,25 @@
 """Reference SQL, one file per report, written for DuckDB over the staging tables.
 
 Each file states in plain SQL what the matching DataFrame builder returns; the
-tests run both and compare the results.
+tests run both and compare the results. A file may use another report as a
+subquery by writing its name in double braces, as in ``{{fact_corrected}}``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
 
 def load(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda m: _strip_comments(load(m.group(1))), text)
 
 
 def available() -> list[str]:

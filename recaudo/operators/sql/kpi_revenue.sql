@@ -1,0 +1,9 @@
+-- Attempted, collected and settled amounts per quarter and organization.
+WITH fact AS ({{fact_corrected}})
+SELECT f.anio, f.trimestre, f.organizacion_id, o.nombre_org,
+       CAST(sum(f.monto_intentado) AS DECIMAL(24,2)) AS monto_intentado,
+       CAST(sum(f.monto_cobrado_ok) AS DECIMAL(24,2)) AS monto_cobrado,
+       CAST(sum(f.monto_abonado) AS DECIMAL(24,2)) AS monto_abonado,
+       count(*) AS filas
+FROM fact f JOIN organizaciones o ON o.organizacion_id = f.organizacion_id
+GROUP BY f.anio, f.trimestre, f.organizacion_id, o.nombre_org

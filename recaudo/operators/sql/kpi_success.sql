@@ -1,0 +1,6 @@
+-- Share of subscription-quarters with a successful charge, per quarter and plan.
+WITH fact AS ({{fact_corrected}})
+SELECT anio, trimestre, plan_id, count(*) AS filas,
+       count(*) FILTER (WHERE exito_trimestre) AS exitosas,
+       CAST(count(*) FILTER (WHERE exito_trimestre) AS DOUBLE) / count(*) AS tasa_exito
+FROM fact GROUP BY anio, trimestre, plan_id

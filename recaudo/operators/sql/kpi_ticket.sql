@@ -1,0 +1,8 @@
+-- Ticket per quarter and provider: collected over attempts of the corrected fact.
+WITH fact AS ({{fact_corrected}})
+SELECT anio, trimestre, psp_id,
+       CAST(sum(monto_cobrado_ok) AS DECIMAL(24,2)) AS cobrado,
+       CAST(sum(intentos_cobro) AS BIGINT) AS intentos,
+       CASE WHEN sum(intentos_cobro) <> 0
+            THEN CAST(sum(monto_cobrado_ok) AS DOUBLE) / sum(intentos_cobro) END AS ticket_promedio
+FROM fact GROUP BY anio, trimestre, psp_id

@@ -1,0 +1,10 @@
+-- The five organizations that collected most in each quarter.
+WITH r AS ({{kpi_revenue}}), ranked AS (
+  SELECT anio, trimestre, organizacion_id, nombre_org, monto_cobrado,
+         CAST(row_number() OVER (PARTITION BY anio, trimestre
+                                 ORDER BY monto_cobrado DESC NULLS LAST, organizacion_id)
+              AS INTEGER) AS rango
+  FROM r
+)
+SELECT anio, trimestre, rango, organizacion_id, nombre_org, monto_cobrado
+FROM ranked WHERE rango <= 5
