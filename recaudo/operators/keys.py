@@ -1,11 +1,18 @@
 """Surrogate keys that equal a global row number, computed in parallel.
 
-A global ``row_number()`` needs every row in one task. Instead, rows are split
-into buckets of consecutive natural ids; each bucket is numbered on its own
-(one task per bucket), and the number of rows in earlier buckets is added. The
-result equals ``row_number() OVER (ORDER BY id NULLS FIRST, <other columns>)``,
-so it depends only on the data, never on partitioning, and a rerun on equal
-input gives equal keys.
+A global ``row_number()`` window needs every row in one task. Instead, rows are
+sorted with a range-partitioned global sort (Spark samples the keys to balance
+the ranges), each row takes its position inside its sorted partition from
+``monotonically_increasing_id`` (partition index in the upper bits, position in
+the lower 33), and the number of rows in earlier partitions is added. The
+partition sizes form a table of one row per partition, the only thing
+broadcast. The result equals ``row_number() OVER (ORDER BY id NULLS FIRST,
+<other columns>)``: it depends only on the data, never on partitioning, and a
+rerun on equal input gives equal keys.
+
+Exact repeat rows sort as equals; a random last sort key spreads a heavily
+repeated row over several ranges instead of one task. Which copy takes which of
+their consecutive keys cannot be told apart, so the result is unchanged.
 """
 
 from __future__ import annotations
@@ -13,14 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-BUCKET_WIDTH = 65_536
-_NULL_BUCKET = -(2 ** 62)
+_POSITION_BITS = 33
 
 
 def with_surrogate_key(df: DataFrame, key: str, id_column: str,
                        order_columns: list[str] | None = None,
-                       start: int = 1, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+                       start: int = 1) -> DataFrame:
     """Add a bigint column ``key`` numbering rows from ``start``.
 
     Rows are ordered by ``id_column`` and then ``order_columns`` (default: all
@@ -28,23 +33,23 @@ def with_surrogate_key(df: DataFrame, key: str, id_column: str,
     """
     order_columns = order_columns if order_columns is not None else [
         c for c in df.columns if c != id_column]
-    ident = F.col(id_column)
-    bucketed = df.withColumn(
-        "_kb", F.when(ident.isNull(), F.lit(_NULL_BUCKET))
-        .otherwise(F.floor(ident / F.lit(bucket_width))).cast("long"))
-    sizes = bucketed.groupBy("_kb").agg(F.count(F.lit(1)).alias("_kn"))
-    # One row per bucket: small enough for a single ordered window.
-    offsets = sizes.select(
-        "_kb",
-        (F.sum("_kn").over(Window.orderBy("_kb").rowsBetween(
-            Window.unboundedPreceding, -1))).alias("_ko"))
-    offsets = offsets.select("_kb", F.coalesce("_ko", F.lit(0)).cast("long").alias("_ko"))
     ordering = [F.col(id_column).asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in order_columns]
-    within = F.row_number().over(Window.partitionBy("_kb").orderBy(*ordering))
-    numbered = bucketed.join(offsets, "_kb")
+        F.col(c).asc_nulls_first() for c in order_columns] + [F.rand(17)]
+    ranked = df.orderBy(*ordering).select(
+        "*", F.monotonically_increasing_id().alias("_mid"))
+    ranked = ranked.select(
+        "*", F.shiftright("_mid", _POSITION_BITS).alias("_part"),
+        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _POSITION_BITS), _POSITION_BITS))
+        .alias("_pos"))
+    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per sorted partition: bounded by the partition count, not the data.
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).cast("long").alias("_off"))
+    numbered = ranked.join(F.broadcast(offsets), "_part")
     return numbered.select(
-        (F.col("_ko") + within + F.lit(start - 1)).cast("long").alias(key),
+        (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long").alias(key),
         *df.columns)
 
 
