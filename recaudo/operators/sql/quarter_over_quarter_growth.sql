@@ -1,0 +1,17 @@
+-- Collections per organization and calendar quarter against the previous quarter.
+WITH r AS ({{kpi_revenue}}),
+k AS (SELECT organizacion_id, anio * 4 + trimestre - 1 AS q, monto_cobrado FROM r),
+span AS (SELECT organizacion_id, min(q) AS lo, max(q) AS hi FROM k GROUP BY 1),
+grid AS (SELECT organizacion_id, CAST(g AS BIGINT) AS q FROM span, range(lo, hi + 1) t(g)),
+v AS (
+  SELECT g.organizacion_id, g.q,
+         CAST(coalesce(k.monto_cobrado, 0) AS DECIMAL(24,2)) AS monto_cobrado
+  FROM grid g LEFT JOIN k ON k.organizacion_id = g.organizacion_id AND k.q = g.q
+), w AS (
+  SELECT *, lag(monto_cobrado) OVER (PARTITION BY organizacion_id ORDER BY q) AS anterior FROM v
+)
+SELECT organizacion_id, CAST(q // 4 AS INTEGER) AS anio, CAST(q % 4 + 1 AS INTEGER) AS trimestre,
+       monto_cobrado, anterior, CAST(monto_cobrado - anterior AS DECIMAL(24,2)) AS cambio,
+       CASE WHEN anterior <> 0 THEN CAST(monto_cobrado - anterior AS DOUBLE) / CAST(anterior AS DOUBLE)
+       END AS variacion
+FROM w
