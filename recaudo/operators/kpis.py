@@ -267,3 +267,77 @@ def approx_distinct_payers(subscriptions: DataFrame, payments: DataFrame,
     return (paid.join(subs, "subscription_id")
             .groupBy("organizacion_id", "anio", "trimestre")
             .agg(F.approx_count_distinct("socio_id", rsd).cast("long").alias("socios_aprox")))
+
+
+def _top_k_sum(values: DataFrame, groups: list[str], key: str, k: int,
+               salts: int) -> DataFrame:
+    """Sum of the ``k`` largest ``x`` per group, exact, without one task per group.
+
+    Rows are spread over ``salts`` buckets by a hash of ``key``; each bucket keeps
+    its own ``k`` largest, and the group's ``k`` largest are among those. The
+    second window therefore sees at most ``salts * k`` rows per group.
+    """
+    salt = F.pmod(F.xxhash64(key), F.lit(salts)).alias("salt")
+    first = F.row_number().over(
+        Window.partitionBy(*groups, "salt").orderBy(F.col("x").desc()))
+    kept = (values.select(*groups, "x", salt)
+            .select(*groups, "x", first.alias("r")).where(F.col("r") <= k))
+    final = F.row_number().over(Window.partitionBy(*groups).orderBy(F.col("x").desc()))
+    return (kept.select(*groups, "x", final.alias("r")).where(F.col("r") <= k)
+            .groupBy(*groups).agg(F.sum("x").alias("top")))
+
+
+def _concentration(values: DataFrame, key: str, k: int, salts: int,
+                   plural: str) -> DataFrame:
+    """Per quarter: total, holders, share of the top ``k`` and Herfindahl index."""
+    quarter = ["anio", "trimestre"]
+    x2 = F.col("x").cast("double") * F.col("x").cast("double")
+    totals = (values.groupBy(*quarter)
+              .agg(F.sum("x").cast(MONEY_SUM).alias("total"),
+                   F.count(F.lit(1)).alias("n"), F.sum(x2).alias("sq")))
+    top = _top_k_sum(values, quarter, key, k, salts)
+    total = F.col("total").cast("double")
+    return totals.join(top, quarter).select(
+        *quarter,
+        F.col("total").alias(f"cobrado_{plural}"),
+        F.col("n").cast("long").alias(plural),
+        _ratio(F.col("top"), F.col("total")).alias(f"cuota_top_{plural}"),
+        F.when(total != 0, F.col("sq") / (total * total)).alias(f"hhi_{plural}"))
+
+
+def organization_concentration(subscriptions: DataFrame, payments: DataFrame,
+                               top_orgs: int = 5, top_members: int = 10,
+                               salts: int = 64) -> DataFrame:
+    """How concentrated each quarter's collections are, by organization and member.
+
+    Successful, distinct charges with a date are summed per subscription and
+    quarter, then per organization and per member (NULL amounts as 0). Per
+    quarter and side: the total, the number of holders, the share of the top
+    ``top_orgs`` organizations or ``top_members`` members, and the
+    Herfindahl-Hirschman index (sum of squared shares). A subscription staged
+    with two organizations or members counts for each.
+    """
+    quarter = ["anio", "trimestre"]
+    per_sub = (payments.where((F.col("estado_pago") == "OK")
+                              & F.col("fecha_pago").isNotNull()
+                              & F.col("subscription_id").isNotNull())
+               .distinct()
+               .groupBy("subscription_id", *_quarter_of("fecha_pago"))
+               .agg(F.coalesce(F.sum("monto_pagado"), F.lit(0).cast("decimal(14,2)"))
+                    .alias("x")))
+
+    def per_holder(column: str, alias: str) -> DataFrame:
+        pairs = (subscriptions.where(F.col("subscription_id").isNotNull()
+                                     & F.col(column).isNotNull())
+                 .select("subscription_id", F.col(column).alias(alias)).distinct())
+        return (per_sub.join(pairs, "subscription_id")
+                .groupBy(*quarter, alias).agg(F.sum("x").alias("x")))
+
+    orgs = _concentration(per_holder("organizacion_id", "organizacion"), "organizacion",
+                          top_orgs, salts, "organizaciones")
+    members = _concentration(per_holder("socio_id", "socio"), "socio", top_members, salts,
+                             "socios")
+    return orgs.join(members, quarter, "full").select(
+        F.col("anio").cast("int"), F.col("trimestre").cast("int"),
+        "cobrado_organizaciones", "organizaciones", "cuota_top_organizaciones",
+        "hhi_organizaciones", "cobrado_socios", "socios", "cuota_top_socios", "hhi_socios")

@@ -123,3 +123,42 @@ def failed_payment_streaks(payments: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("oks") > 0, F.col("fecha_pago"))).alias("ultimo_ok"))
             .select(F.col("subscription_id").cast("long"), "intentos", "racha_maxima",
                     "racha_actual", "ultimo_ok"))
+
+
+def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
+    """Per subscription and month with a failed charge: retries and recovery.
+
+    Distinct payment rows with a subscription and a date count; a charge fails
+    unless its status is exactly ``'OK'``. ``primer_fallo`` is the month's first
+    day with a failure; a retry is any charge dated later in the same month.
+    ``fecha_recuperacion`` is the first later day with a success, NULL when the
+    month never recovered.
+
+    Charges are first reduced per (subscription, day) map-side, so the window
+    that finds the first failure holds at most one row per day of the month
+    however many charges a subscription has.
+    """
+    ok = F.col("estado_pago").eqNullSafe("OK")
+    days = (payments.where(F.col("subscription_id").isNotNull()
+                           & F.col("fecha_pago").isNotNull())
+            .distinct()
+            .groupBy("subscription_id", "fecha_pago")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("n_ok")))
+    days = days.withColumn("mes", F.trunc("fecha_pago", "month"))
+    month = Window.partitionBy("subscription_id", "mes")
+    first_fail = F.min(F.when(F.col("n") > F.col("n_ok"), F.col("fecha_pago"))).over(month)
+    days = days.withColumn("primer_fallo", first_fail).where(F.col("primer_fallo").isNotNull())
+    later = F.col("fecha_pago") > F.col("primer_fallo")
+    out = (days.groupBy("subscription_id", "mes", "primer_fallo")
+           .agg(F.sum("n").alias("intentos"),
+                F.sum(F.col("n") - F.col("n_ok")).alias("fallidos"),
+                F.coalesce(F.sum(F.when(later, F.col("n"))), F.lit(0)).alias("reintentos"),
+                F.coalesce(F.sum(F.when(later, F.col("n_ok"))), F.lit(0)).alias("reintentos_ok"),
+                F.min(F.when(later & (F.col("n_ok") > 0), F.col("fecha_pago")))
+                .alias("fecha_recuperacion")))
+    return out.select(
+        F.col("subscription_id").cast("long"), "mes",
+        F.col("intentos").cast("long"), F.col("fallidos").cast("long"), "primer_fallo",
+        F.col("reintentos").cast("long"), F.col("reintentos_ok").cast("long"),
+        F.col("fecha_recuperacion").isNotNull().alias("recuperado"), "fecha_recuperacion",
+        F.datediff("fecha_recuperacion", "primer_fallo").alias("dias_hasta_recuperar"))

@@ -151,3 +151,46 @@ def settlement_delay_quantiles(subscriptions: DataFrame, payments: DataFrame,
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("psp_id", "n", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90")))
+
+
+def provider_fee_trend(subscriptions: DataFrame, payments: DataFrame,
+                       settlements: DataFrame, psp: DataFrame) -> DataFrame:
+    """Settled over paid, per provider and month of the successful charge.
+
+    Exact settlement copies are dropped and the rest summed per payment, so a
+    payment settled in instalments counts once. Only successful charges with a
+    settlement enter the ratio; ``pagos_ok`` also counts those still unsettled.
+    ``comision`` is paid minus settled over the settled charges: a rise in it,
+    or a fall in ``razon_abonado``, points at a fee change. Charges are reduced
+    per (subscription, month) before the provider join.
+    """
+    settled = (settlements.where(F.col("payment_id").isNotNull()).distinct()
+               .groupBy("payment_id")
+               .agg(F.sum(F.coalesce("monto_abonado", F.lit(0).cast("decimal(14,2)")))
+                    .alias("abonado")))
+    ok = (payments.where((F.col("estado_pago") == "OK") & F.col("fecha_pago").isNotNull()
+                         & F.col("subscription_id").isNotNull())
+          .distinct()
+          .join(settled, "payment_id", "left"))
+    has = F.col("abonado").isNotNull()
+    per_sub = (ok.groupBy("subscription_id", F.trunc("fecha_pago", "month").alias("mes"))
+               .agg(F.count(F.lit(1)).alias("pagos_ok"),
+                    F.count_if(has).alias("pagos_liquidados"),
+                    F.sum(F.when(has, F.col("monto_pagado"))).alias("pagado"),
+                    F.sum("abonado").alias("abonado")))
+    providers = _distinct_psp(subscriptions).where(F.col("psp_id").isNotNull())
+    agg = (per_sub.join(providers, "subscription_id")
+           .groupBy("psp_id", "mes")
+           .agg(F.sum("pagos_ok").cast("long").alias("pagos_ok"),
+                F.sum("pagos_liquidados").cast("long").alias("pagos_liquidados"),
+                F.coalesce(F.sum("pagado"), F.lit(0)).cast(MONEY_SUM)
+                .alias("monto_pagado_liquidado"),
+                F.coalesce(F.sum("abonado"), F.lit(0)).cast(MONEY_SUM).alias("monto_abonado")))
+    names = psp.where(F.col("psp_id").isNotNull()).select("psp_id", "nombre_psp")
+    pagado, abonado = F.col("monto_pagado_liquidado"), F.col("monto_abonado")
+    return (agg.join(names, "psp_id", "left")
+            .select("psp_id", "nombre_psp", "mes", "pagos_ok", "pagos_liquidados",
+                    "monto_pagado_liquidado", "monto_abonado",
+                    (pagado - abonado).cast(MONEY_SUM).alias("comision"),
+                    F.when(pagado != 0, abonado.cast("double") / pagado.cast("double"))
+                    .alias("razon_abonado")))

@@ -287,6 +287,21 @@ def failed_payment_streaks(spark: SparkSession, root: str) -> DataFrame:
     return payments_ops.failed_payment_streaks(Staging(spark, root).payments)
 
 
+def payment_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return payments_ops.payment_retry_outcomes(Staging(spark, root).payments)
+
+
+def organization_concentration(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.organization_concentration(stg.subscriptions, stg.payments)
+
+
+def provider_fee_trend(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.provider_fee_trend(stg.subscriptions, stg.payments, stg.settlements,
+                                          stg.psp)
+
+
 # Jobs that write: each call works in a new folder below the shared folder.
 
 def _store(spark: SparkSession, label: str) -> TableStore:
