@@ -2,7 +2,7 @@
 
 Two modes:
 
-* ``reference`` repeats a payment once per settlement, as a plain
+* ``classic`` repeats a payment once per settlement, as a plain
   payments-to-settlements join does, so a payment settled in n instalments counts
   n times in attempts and amounts; retention, churn and tenure are constants.
 * ``corrected`` counts every payment row once and derives retention, churn and
@@ -10,7 +10,7 @@ Two modes:
 
 Plan shape. Settlements are first reduced per payment (a map-side combined
 aggregate), joined to payments on ``payment_id`` and aggregated per subscription
-and quarter. A payment with n settlements weighs n in reference mode, which is
+and quarter. A payment with n settlements weighs n in classic mode, which is
 exactly what the row-multiplying join would give, without materialising those
 rows. Only then are subscriptions joined: a subscription id staged k times
 multiplies sums and counts by k and yields k rows. Aggregating before the
@@ -30,7 +30,7 @@ from recaudo.operators.dimensions import dim_time, entity_dimensions
 from recaudo.operators.settlements import settlement_rollup
 
 MONEY_SUM = "decimal(24,2)"
-REFERENCE = "reference"
+CLASSIC = "classic"
 CORRECTED = "corrected"
 
 SUBSCRIPTION_REFS = ["organizacion_id", "plan_id", "metodopago_id", "psp_id",
@@ -50,8 +50,8 @@ STORED_FACT_COLUMNS = [*KEY_COLUMNS, "subscription_id_origen", "anio", "trimestr
 
 
 def _check_mode(mode: str) -> None:
-    if mode not in (REFERENCE, CORRECTED):
-        raise ValueError(f"mode must be {REFERENCE!r} or {CORRECTED!r}, not {mode!r}")
+    if mode not in (CLASSIC, CORRECTED):
+        raise ValueError(f"mode must be {CLASSIC!r} or {CORRECTED!r}, not {mode!r}")
 
 
 def payment_detail(subscriptions: DataFrame, payments: DataFrame,
@@ -87,7 +87,7 @@ def _payment_quarters(payments: DataFrame, settlements: DataFrame, mode: str) ->
                      "monto_pagado", "estado_pago"))
     rows = dated.join(rollup, "payment_id", "left")
     weight = (F.greatest(F.coalesce("partes", F.lit(0)), F.lit(1)).cast("long")
-              if mode == REFERENCE else F.lit(1).cast("long"))
+              if mode == CLASSIC else F.lit(1).cast("long"))
     rows = rows.select(
         "subscription_id",
         dates.year("fecha_pago").alias("anio"),
@@ -128,7 +128,7 @@ def _scaled_measures(agg: DataFrame, copies: str = "k") -> list:
 
 
 def quarter_measures(subscriptions: DataFrame, payments: DataFrame,
-                     settlements: DataFrame, mode: str = REFERENCE) -> DataFrame:
+                     settlements: DataFrame, mode: str = CLASSIC) -> DataFrame:
     """Collection measures per subscription and calendar quarter of the payment date.
 
     Sums run over all statuses; success means a status exactly ``'OK'``; the ticket
@@ -170,7 +170,7 @@ REFERENCE_DIMENSIONS = {
 
 
 def _lifecycle(mode: str) -> list:
-    if mode == REFERENCE:
+    if mode == CLASSIC:
         return [F.lit(1.0).alias("retencion_trimestral"),
                 F.lit(0.0).alias("churn_trimestral"),
                 F.lit(1).cast("int").alias("antiguedad_suscripcion_trimestres")]
@@ -197,7 +197,7 @@ def _match(rows: DataFrame, side: DataFrame, ref: str, how: str = "inner") -> Da
     return joined.drop(f"_{ref}")
 
 
-def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
+def fact_rows(tables: dict[str, DataFrame], mode: str = CLASSIC,
               as_of: dt.date | str | None = None,
               dimensions: dict[str, DataFrame] | None = None,
               time: DataFrame | None = None) -> DataFrame:
@@ -226,7 +226,7 @@ def fact_rows(tables: dict[str, DataFrame], mode: str = REFERENCE,
         "captador_id", *_scaled_measures(rows), *_lifecycle(mode))
 
 
-def fact_collections(tables: dict[str, DataFrame], mode: str = REFERENCE,
+def fact_collections(tables: dict[str, DataFrame], mode: str = CLASSIC,
                      as_of: dt.date | str | None = None) -> DataFrame:
     """The fact with natural ids in place of surrogate keys.
 

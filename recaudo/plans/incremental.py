@@ -34,7 +34,7 @@ def merge_incoming(store: TableStore, lines: DataFrame, quarantine_path: str) ->
 
 
 def refresh_fact(spark: SparkSession, store: TableStore, lines: DataFrame,
-                 as_of: dt.date | str | None = None, mode: str = fact.REFERENCE) -> DataFrame:
+                 as_of: dt.date | str | None = None, mode: str = fact.CLASSIC) -> DataFrame:
     """Store the fact, merge ``lines`` into payments, then rewrite only the touched
     quarters of the stored fact. Returns the whole stored fact after the refresh.
 

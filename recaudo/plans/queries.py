@@ -78,7 +78,7 @@ def settlement_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_collections(spark: SparkSession, root: str) -> DataFrame:
-    return fact.fact_collections(staged_tables(spark, root), fact.REFERENCE, AS_OF)
+    return fact.fact_collections(staged_tables(spark, root), fact.CLASSIC, AS_OF)
 
 
 def fact_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +335,7 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     store = _staged_store(spark, root, "warehouse")
     audit = AuditLog(spark, f"{store.root}/_audit")
-    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.REFERENCE)
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CLASSIC)
     return warehouse.stored_fact_with_ids(store)
 
 
@@ -363,8 +363,8 @@ def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
 def quarter_backfill(spark: SparkSession, root: str) -> DataFrame:
     tables = staged_tables(spark, root)
     path = f"{run_folder(spark, 'backfill')}/fact"
-    fact_store.write_quarters(fact.fact_collections(tables, fact.REFERENCE, AS_OF), path)
-    return fact_store.backfill_quarter(spark, tables, path, 2024, 3, fact.REFERENCE, AS_OF)
+    fact_store.write_quarters(fact.fact_collections(tables, fact.CLASSIC, AS_OF), path)
+    return fact_store.backfill_quarter(spark, tables, path, 2024, 3, fact.CLASSIC, AS_OF)
 
 
 def partitioned_fact_export(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,7 @@ def build_dimensions(spark: SparkSession, store: TableStore,
 
 def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
                    as_of: dt.date | str | None = None,
-                   mode: str = fact.REFERENCE) -> dict[str, str]:
+                   mode: str = fact.CLASSIC) -> dict[str, str]:
     """Rebuild dimensions and fact from the published staging tables.
 
     Returns the published folders. One ``load`` audit row is appended, OK or

@@ -54,7 +54,7 @@ def test_incremental_refresh_equals_full_rebuild(spark, root):
     stg = queries.staged_tables(spark, root)
     lines = spark.read.parquet(f"{root}/pagos_entrantes.parquet")
     stg["payments"] = incoming.merge_payments(stg["payments"], lines)
-    same_multiset(got, fact.fact_collections(stg, fact.REFERENCE, queries.AS_OF))
+    same_multiset(got, fact.fact_collections(stg, fact.CLASSIC, queries.AS_OF))
 
 
 def test_merge_is_idempotent(spark, root):
