@@ -194,3 +194,44 @@ def provider_fee_trend(subscriptions: DataFrame, payments: DataFrame,
                     (pagado - abonado).cast(MONEY_SUM).alias("comision"),
                     F.when(pagado != 0, abonado.cast("double") / pagado.cast("double"))
                     .alias("razon_abonado")))
+
+
+def settlement_instalment_profile(subscriptions: DataFrame, payments: DataFrame,
+                                  settlements: DataFrame) -> DataFrame:
+    """Settled payments per provider, charge month and number of instalments.
+
+    Exact settlement copies are dropped; each remaining row is one instalment.
+    Per group: payments, amount settled, and the mean and largest number of days
+    between a payment's first and last instalment. Payments without a date,
+    subscription or provider, and settlements of unknown payments, are left out.
+    Settlements are reduced per payment and charges per (subscription, month)
+    before the provider join.
+    """
+    per_payment = (settlements.where(F.col("payment_id").isNotNull()).distinct()
+                   .groupBy("payment_id")
+                   .agg(F.count(F.lit(1)).alias("partes"),
+                        F.sum(F.coalesce("monto_abonado", F.lit(0).cast("decimal(14,2)")))
+                        .alias("abonado"),
+                        F.datediff(F.max("fecha_abono"), F.min("fecha_abono")).alias("dias")))
+    charges = (payments.where(F.col("fecha_pago").isNotNull()
+                              & F.col("subscription_id").isNotNull())
+               .select("payment_id", "subscription_id",
+                       F.trunc("fecha_pago", "month").alias("mes"))
+               .distinct())
+    per_sub = (charges.join(per_payment, "payment_id")
+               .groupBy("subscription_id", "mes", "partes")
+               .agg(F.count(F.lit(1)).alias("pagos"), F.sum("abonado").alias("abonado"),
+                    F.sum("dias").alias("dias_suma"), F.count("dias").alias("dias_n"),
+                    F.max("dias").alias("dias_max")))
+    providers = _distinct_psp(subscriptions).where(F.col("psp_id").isNotNull())
+    agg = (per_sub.join(providers, "subscription_id")
+           .groupBy("psp_id", "mes", "partes")
+           .agg(F.sum("pagos").cast("long").alias("pagos"),
+                F.sum("abonado").cast(MONEY_SUM).alias("monto_abonado"),
+                F.sum("dias_suma").alias("dias_suma"), F.sum("dias_n").alias("dias_n"),
+                F.max("dias_max").alias("dias_entre_max")))
+    return agg.select(
+        "psp_id", "mes", F.col("partes").cast("long"), "pagos", "monto_abonado",
+        F.when(F.col("dias_n") > 0, F.col("dias_suma").cast("double") / F.col("dias_n"))
+        .alias("dias_entre_promedio"),
+        F.col("dias_entre_max").cast("int"))

@@ -302,6 +302,12 @@ def provider_fee_trend(spark: SparkSession, root: str) -> DataFrame:
                                           stg.psp)
 
 
+def settlement_instalment_profile(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.settlement_instalment_profile(stg.subscriptions, stg.payments,
+                                                     stg.settlements)
+
+
 # Jobs that write: each call works in a new folder below the shared folder.
 
 def _store(spark: SparkSession, label: str) -> TableStore:
