@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -49,6 +50,38 @@ class _Numbers(dict):
         return number
 
 
+class WordPool:
+    """Remembers the ids of words: word ``w`` has ``sizes[w]`` ids in ``pool`` from ``starts[w]`` on."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers = _Numbers()
+        self.pool = np.empty(0, np.uint32)
+        self.starts = np.empty(0, np.int64)
+        self.sizes = np.empty(0, np.int64)
+
+    def number(self, words: list[str]) -> np.ndarray:
+        """The remembered number of each word; new ones are encoded first."""
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > known:
+            flat, sizes = self.encode(_last(self.numbers, known))
+            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+            self.pool = np.concatenate([self.pool, flat])
+            self.sizes = np.concatenate([self.sizes, sizes])
+        return found
+
+    def ids(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered words in a row, and where each word's begin and the last ends."""
+        sizes = self.sizes[found]
+        after = np.append(0, np.cumsum(sizes))
+        places = np.repeat(self.starts[found] - after[:-1], sizes) + np.arange(after[-1])
+        return self.pool[places], after
+
+
 class TextEncoder:
     """Encodes texts with a ``tokenizers`` file, without added special tokens.
 
@@ -71,14 +104,8 @@ class TextEncoder:
                         and cutter["use_regex"] and not cutter["add_prefix_space"]
                         and not parts["model"].get("ignore_merges"))
         self.special = [token["content"] for token in parts["added_tokens"]]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers = _Numbers()
+        self.words = WordPool(self._encode_new)
         self.part_ids: dict[str, tuple[int, ...]] = {}
-        self.pool = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.sizes = np.empty(0, np.int64)
 
     def _whole(self, text: str) -> bool:
         return (not self.by_word or any(s in text for s in self.special)
@@ -99,21 +126,11 @@ class TextEncoder:
             ends.append(len(flat))
         return np.array(flat, np.uint32), np.diff(ends)
 
-    def _numbered(self, words: list[str]) -> np.ndarray:
-        """The remembered number of each word; new ones are encoded first."""
-        known = len(self.numbers)
-        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        if len(self.numbers) > known:
-            flat, sizes = self._encode_new(_last(self.numbers, known))
-            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
-            self.pool = np.concatenate([self.pool, flat])
-            self.sizes = np.concatenate([self.sizes, sizes])
-        return found
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > REMEMBERED:
-            self._forget()
+        if len(self.words.numbers) > REMEMBERED:
+            self.words.forget()
+            self.part_ids.clear()
         whole = [i for i, text in enumerate(texts) if self._whole(text)]
         skip = set(whole)
         words: list[str] = []
@@ -122,10 +139,7 @@ class TextEncoder:
             if i not in skip:
                 words += words_of(text)
             ends[i] = len(words)
-        found = self._numbered(words)
-        sizes = self.sizes[found]
-        after = np.concatenate([[0], np.cumsum(sizes)])
-        flat = self.pool[np.repeat(self.starts[found] - after[:-1], sizes) + np.arange(after[-1])]
+        flat, after = self.words.ids(self.words.number(words))
         out = np.split(flat, after[ends])[:len(texts)]
         if whole:
             encoded = self.library.encode_batch_fast([texts[i] for i in whole],
