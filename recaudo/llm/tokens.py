@@ -8,6 +8,8 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 #: The file in the tokenizer folder that the queries encode with.
@@ -16,12 +18,15 @@ BYTE_BPE = "byte_bpe_50k.json"
 #: How byte-level BPE cuts a text before merging; each part is encoded alone.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Begins a word that has no space before it; all others have one, which is left out.
+START = "\0"
+
 #: Latin, Greek and Cyrillic text and common punctuation, where every Unicode
 #: version agrees on what is a letter. Other texts go to the library whole.
 SETTLED = regex.compile(r"[\x01-ԯ‐-‧€]*+")
 
 #: Distinct words remembered by one Python worker, some 300 MB at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 
 def tokenizer_file(name: str = BYTE_BPE) -> str:
@@ -40,6 +45,14 @@ def _byte_letters() -> dict[int, int]:
 
 
 BYTE_LETTERS = _byte_letters()
+SPACE_LETTER = chr(BYTE_LETTERS[ord(" ")])
+
+
+def _letters(part: str) -> str:
+    """A part of a text in the letters of a byte-level vocabulary."""
+    if part.isascii() and part[1:].isalpha():
+        return part.replace(" ", SPACE_LETTER)
+    return part.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
 class _Numbers(dict):
@@ -117,35 +130,54 @@ class TextEncoder:
         flat: list[int] = []
         ends = [0]
         for word in words:
-            for part in PARTS.findall(word):
+            # Most are letters and perhaps a sign after a space, which need no pattern.
+            stem = word.rstrip(",.")
+            if stem.isalpha():
+                parts = (" " + stem, word[len(stem):]) if len(stem) < len(word) else (" " + stem,)
+            else:
+                parts = PARTS.findall(word[1:] if word[:1] == START else " " + word)
+            for part in parts:
                 ids = part_ids.get(part)
                 if ids is None:
-                    letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-                    part_ids[part] = ids = tuple([token.id for token in merge(letters)])
+                    part_ids[part] = ids = tuple([token.id for token in merge(_letters(part))])
                 flat += ids
             ends.append(len(flat))
         return np.array(flat, np.uint32), np.diff(ends)
 
+    def _encode_split(self, words: pa.ListArray) -> list[np.ndarray]:
+        """The ids of texts that are split into words; repeated words are looked up once."""
+        coded = words.flatten().dictionary_encode()
+        found = self.words.number(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+        flat, after = self.words.ids(found)
+        ends = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return [flat[a:b] for a, b in zip(after[ends[:-1]], after[ends[1:]], strict=True)]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.words.numbers) > REMEMBERED:
             self.words.forget()
             self.part_ids.clear()
-        whole = [i for i, text in enumerate(texts) if self._whole(text)]
-        skip = set(whole)
-        words: list[str] = []
-        ends = np.zeros(len(texts), np.int64)
+        groups: dict[str, list[int]] = {"whole": [], "parts": [], "words": []}
         for i, text in enumerate(texts):
-            if i not in skip:
-                words += words_of(text)
-            ends[i] = len(words)
-        flat, after = self.words.ids(self.words.number(words))
-        out = np.split(flat, after[ends])[:len(texts)]
-        if whole:
-            encoded = self.library.encode_batch_fast([texts[i] for i in whole],
-                                                     add_special_tokens=False)
-            for i, e in zip(whole, encoded, strict=True):
-                out[i] = np.array(e.ids, np.uint32)
+            # A single space always goes with what follows it, so a text without two
+            # spaces in a row can be cut at each space.
+            groups["whole" if self._whole(text) else "parts" if "  " in text else "words"].append(i)
+        out: list[np.ndarray] = [np.empty(0, np.uint32)] * len(texts)
+        for kind, places in groups.items():
+            chosen = [texts[i] for i in places]
+            if not chosen:
+                continue
+            if kind == "whole":
+                encoded = [np.array(e.ids, np.uint32) for e in
+                           self.library.encode_batch_fast(chosen, add_special_tokens=False)]
+            elif kind == "parts":
+                encoded = self._encode_split(pa.array([
+                    [part[1:] if part[0] == " " else START + part for part in PARTS.findall(text)]
+                    for text in chosen], pa.list_(pa.string())))
+            else:
+                encoded = self._encode_split(pc.split_pattern(pa.array([START + text for text in chosen]), " "))
+            for i, ids in zip(places, encoded, strict=True):
+                out[i] = ids
         return out
 
     def count(self, texts: list[str]) -> list[int]:
@@ -153,18 +185,6 @@ class TextEncoder:
         return [len(ids) for ids in self.encode(texts)]
 
 
-def words_of(text: str) -> list[str]:
-    """Parts of a text that byte-level BPE encodes alone, none of them empty.
-
-    A single space always goes with what follows it, so a text without two spaces
-    in a row can be cut before each space.
-    """
-    if "  " in text:
-        return PARTS.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
-
-
 def _last(numbers: dict[str, int], known: int) -> list[str]:
     """The words numbered from ``known`` on, in order."""
     tail = reversed(numbers)

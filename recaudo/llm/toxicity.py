@@ -37,7 +37,7 @@ EPOCHS = 100
 RATE = 0.02
 DECAY = 4e-4
 #: Words whose evidence one Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def grams(word: str) -> list[str]:
