@@ -209,7 +209,7 @@ def redact(docs: DataFrame) -> DataFrame:
     Of overlapping spans the first is named and the rest of the others removed with
     it. Columns and rows of ``docs`` stay as they are otherwise; a null text stays null.
     """
-    found = find_personal_data(docs)
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("row")))
     ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
@@ -221,7 +221,8 @@ def redact(docs: DataFrame) -> DataFrame:
 
     clean = F.aggregate(ordered, begin, cut, lambda done: F.concat(
         done["text"], F.substr("text", done["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    redacted = F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text")
+    return found.select(*[redacted if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def _of_kind(spans: Column | str, kind: str) -> Column:
