@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from array import array
 from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.llm.batches import map_batches, whole_text
+from recaudo.llm.batches import whole_text
 
 WORD = re.compile(r"\w+")
 GRAMS = (4, 5, 6)
@@ -115,6 +115,8 @@ def train(texts: list[str], toxic: list[int], toxic_share: float) -> ToxicityMod
     model = ToxicityModel(Evidence(_evidence(fitted, labels[~back])))
     margins = np.array([model.margin(text) for text, kept in zip(texts, back, strict=True) if kept])
     model.slope, model.bias = _calibrate(margins, labels[back], share)
+    model.known.clear()
+    model.evidence.clear()
     return model
 
 
@@ -124,20 +126,24 @@ def _evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
     Both layers are linear, so products with the weights pass through them as one
     number per word and n-gram instead of a vector.
     """
-    counts = [Counter(WORD.findall(text.lower())) for text in texts]
-    seen = Counter(word for count in counts for word in count)
-    number = {word: i for i, word in enumerate(w for w, n in seen.items() if n > 1)}
-    places = [[bucket(g) for g in grams(word)] for word in number]
-    sizes = [len(one) for one in places]
-    gram = np.array([g for one in places for g in one], np.int64)
-    word_of_gram = np.repeat(np.arange(len(places)), sizes)
-    gram_weight = 1 / np.repeat(sizes, sizes)
-    entries = [(doc, number[word], SCALE * n / (count.total() + SMOOTHING))
-               for doc, count in enumerate(counts) for word, n in count.items() if word in number]
-    doc, word, weight = (np.array(column) for column in zip(*entries, strict=True)) if entries else ([], [], [])
-    if not entries:
+    doc, word, times, totals, names = _counted_words(texts)
+    seen = np.bincount(word, minlength=len(names))
+    again = seen > 1
+    if not again.any():
         return np.zeros(BUCKETS, np.float32)
-    spread = np.bincount(gram, np.array([seen[w] for w in number])[word_of_gram], BUCKETS)
+    held = again[word]
+    doc, word, times = doc[held], (np.cumsum(again) - 1)[word[held]], times[held]
+    weight = SCALE * times / (totals[doc] + SMOOTHING)
+    places, sizes = array("i"), []
+    for name, repeated in zip(names, again, strict=True):
+        if repeated:
+            parts = grams(name)
+            places.extend(map(bucket, parts))
+            sizes.append(len(parts))
+    gram, seen = np.frombuffer(places, np.int32), seen[again]
+    word_of_gram = np.repeat(np.arange(len(sizes)), sizes)
+    gram_weight = 1 / np.repeat(sizes, sizes)
+    spread = np.bincount(gram, seen[word_of_gram], BUCKETS)
     common = spread[gram] >= LEAST_SEEN
     gram, word_of_gram, gram_weight = gram[common], word_of_gram[common], gram_weight[common]
     used, gram = np.unique(gram, return_inverse=True)
@@ -147,9 +153,9 @@ def _evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
     means, squares = [[np.zeros_like(v) for v in values] for _ in range(2)]
     for epoch in range(1, EPOCHS + 1):
         vectors, weights, bias = values
-        by_word = np.bincount(word_of_gram, (vectors @ weights)[gram] * gram_weight, len(number))
+        by_word = np.bincount(word_of_gram, (vectors @ weights)[gram] * gram_weight, len(seen))
         error = balance * (sigmoid(np.bincount(doc, by_word[word] * weight, len(texts)) + bias) - labels)
-        word_error = np.bincount(word, error[doc] * weight, len(number))
+        word_error = np.bincount(word, error[doc] * weight, len(seen))
         gram_error = np.bincount(gram, word_error[word_of_gram] * gram_weight, len(used))
         slopes = [np.outer(gram_error, weights) + DECAY * vectors,
                   gram_error @ vectors + DECAY * weights, error.sum(keepdims=True)]
@@ -162,6 +168,19 @@ def _evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
     return evidence
 
 
+def _counted_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """Text, word and count of every distinct word in each text, the words in each text,
+    and the words by number. Numbers in arrays take a tenth of what dictionaries would."""
+    numbers: dict[str, int] = {}
+    rows, totals = [np.empty((3, 0), np.int32)], []
+    for doc, text in enumerate(texts):
+        found = [numbers.setdefault(word, len(numbers)) for word in WORD.findall(text.lower())]
+        word, times = np.unique(np.array(found, np.int32), return_counts=True)
+        rows.append(np.stack([np.full_like(word, doc), word, times.astype(np.int32)]))
+        totals.append(len(found))
+    return *np.concatenate(rows, axis=1), np.array(totals), list(numbers)
+
+
 def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
     """Slope and bias that put an even chance where fewest held-back rows fall on the
     wrong side. A few wrong labels far from there hardly move it."""
