@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most text, in bytes, that one batch handed to Python holds.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def whole_text(column: str = "text") -> Column:

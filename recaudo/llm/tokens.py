@@ -25,8 +25,8 @@ START = "\0"
 #: version agrees on what is a letter. Other texts go to the library whole.
 SETTLED = regex.compile(r"[\x01-ԯ‐-‧€]*+")
 
-#: Distinct words remembered by one Python worker, some 300 MB at most.
-REMEMBERED = 600_000
+#: Distinct words remembered by one Python worker, some 150 MB at most.
+REMEMBERED = 300_000
 
 
 def tokenizer_file(name: str = BYTE_BPE) -> str:

@@ -9,9 +9,9 @@ holds still shares most n-grams, and so most of its vector, with the right spell
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,7 +37,7 @@ EPOCHS = 100
 RATE = 0.02
 DECAY = 4e-4
 #: Words whose evidence one Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 def grams(word: str) -> list[str]:
@@ -48,31 +48,14 @@ def grams(word: str) -> list[str]:
 
 def bucket(gram: str) -> int:
     """An n-gram's place in the table of vectors."""
-    return zlib.crc32(gram.encode()) % BUCKETS
-
-
-class Evidence(dict):
-    """An n-gram's vector times the class weights, by n-gram; remembers what it looked up."""
-
-    def __init__(self, table: np.ndarray):
-        super().__init__()
-        self.table = table
-
-    def __missing__(self, gram: str) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[gram] = value = float(self.table[bucket(gram)])
-        return value
-
-    def __reduce__(self):
-        return Evidence, (self.table,)
+    return crc32(gram.encode()) % BUCKETS
 
 
 @dataclass
 class ToxicityModel:
-    """Scores texts by the evidence of their n-grams."""
+    """Scores texts by ``evidence``, each n-gram's vector times the class weights, by bucket."""
 
-    evidence: Evidence
+    evidence: list[float]
     slope: float = 1.0
     bias: float = 0.0
     known: dict[str, float] = field(default_factory=dict, repr=False)
@@ -80,14 +63,14 @@ class ToxicityModel:
     def margin(self, text: str) -> float:
         """The mean evidence of a text's words, before calibration."""
         words = WORD.findall(text.lower())
-        known, total = self.known, 0.0
+        known, evidence, total = self.known, self.evidence, 0.0
         for word in words:
             value = known.get(word)
             if value is None:
                 if len(known) >= REMEMBERED:
                     known.clear()
                 parts = grams(word)
-                known[word] = value = sum(map(self.evidence.__getitem__, parts)) / len(parts)
+                known[word] = value = sum([evidence[crc32(part.encode()) % BUCKETS] for part in parts]) / len(parts)
             total += value
         return SCALE * total / (len(words) + SMOOTHING)
 
@@ -110,13 +93,12 @@ def train(texts: list[str], toxic: list[int], toxic_share: float) -> ToxicityMod
     labels = np.array(toxic, float)
     back = np.arange(len(labels)) % round(1 / KEPT_BACK) == 0
     if min(labels[~back].sum(), (1 - labels[~back]).sum()) == 0:
-        return ToxicityModel(Evidence(np.zeros(BUCKETS)), 1.0, float(np.log(share / (1 - share))))
+        return ToxicityModel([0.0] * BUCKETS, 1.0, float(np.log(share / (1 - share))))
     fitted = [text for text, kept in zip(texts, back, strict=True) if not kept]
-    model = ToxicityModel(Evidence(_evidence(fitted, labels[~back])))
+    model = ToxicityModel(_evidence(fitted, labels[~back]).tolist())
     margins = np.array([model.margin(text) for text, kept in zip(texts, back, strict=True) if kept])
     model.slope, model.bias = _calibrate(margins, labels[back], share)
     model.known.clear()
-    model.evidence.clear()
     return model
 
 
