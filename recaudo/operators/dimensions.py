@@ -43,17 +43,13 @@ def dim_time(payments: DataFrame) -> DataFrame:
         (F.col("trimestre") == 4).alias("es_ultimo_trimestre"))
 
 
-def _keyed(df: DataFrame, key: str, natural: str) -> DataFrame:
-    return with_surrogate_key(df, key, natural)
-
-
 def dim_organization(organizaciones: DataFrame) -> DataFrame:
     """Organizations with their tax id in clear; ``activo`` is true."""
     rows = organizaciones.select(
         F.col("organizacion_id").alias("organizacion_id_origen"),
         "nombre_org", "rut", "region", "segmento", "fecha_ingreso",
         F.lit(True).alias("activo"))
-    return _keyed(rows, "organizacion_key", "organizacion_id_origen")
+    return with_surrogate_key(rows, "organizacion_key")
 
 
 def dim_plan(planes: DataFrame) -> DataFrame:
@@ -64,7 +60,7 @@ def dim_plan(planes: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("fecha_inicio"),
         F.lit(None).cast("date").alias("fecha_fin"),
         F.lit(True).alias("activo"))
-    return _keyed(rows, "plan_key", "plan_id_origen")
+    return with_surrogate_key(rows, "plan_key")
 
 
 def dim_payment_method(metodos_pago: DataFrame) -> DataFrame:
@@ -72,7 +68,7 @@ def dim_payment_method(metodos_pago: DataFrame) -> DataFrame:
     rows = metodos_pago.select(
         F.col("metodopago_id").alias("metodopago_id_origen"),
         "tipo_metodo", "entidad_bancaria", "categoria")
-    return _keyed(rows, "metodopago_key", "metodopago_id_origen")
+    return with_surrogate_key(rows, "metodopago_key")
 
 
 def dim_provider(psp: DataFrame) -> DataFrame:
@@ -80,7 +76,7 @@ def dim_provider(psp: DataFrame) -> DataFrame:
     rows = psp.select(
         F.col("psp_id").alias("psp_id_origen"),
         "nombre_psp", "pais", "tipo_conciliacion", F.lit(True).alias("activo"))
-    return _keyed(rows, "psp_key", "psp_id_origen")
+    return with_surrogate_key(rows, "psp_key")
 
 
 def dim_recruiter(captadores: DataFrame) -> DataFrame:
@@ -89,7 +85,7 @@ def dim_recruiter(captadores: DataFrame) -> DataFrame:
         F.col("captador_id").alias("captador_id_origen"),
         "nombre_captador", "canal", "tipo_captacion", "campania",
         "fecha_inicio_campania")
-    return _keyed(rows, "captador_key", "captador_id_origen")
+    return with_surrogate_key(rows, "captador_key")
 
 
 def as_of_column(as_of: dt.date | str | None) -> Column:
@@ -122,7 +118,7 @@ def dim_member(socios: DataFrame, as_of: dt.date | str | None = None) -> DataFra
         F.coalesce(F.col("fecha_ingreso"), as_of_column(as_of)).alias("fecha_inicio_vigencia"),
         F.lit(None).cast("date").alias("fecha_fin_vigencia"),
         F.lit(True).alias("is_current"))
-    return _keyed(rows, "socio_key", "socio_id_origen")
+    return with_surrogate_key(rows, "socio_key")
 
 
 ENTITY_DIMENSIONS = {

@@ -1,18 +1,11 @@
-"""Surrogate keys that equal a global row number, computed in parallel.
-
-A global ``row_number()`` window needs every row in one task. Instead, rows are
-sorted with a range-partitioned global sort (Spark samples the keys to balance
-the ranges), each row takes its position inside its sorted partition from
-``monotonically_increasing_id`` (partition index in the upper bits, position in
-the lower 33), and the number of rows in earlier partitions is added. The
-partition sizes form a table of one row per partition, the only thing
-broadcast. The result equals ``row_number() OVER (ORDER BY id NULLS FIRST,
-<other columns>)``: it depends only on the data, never on partitioning, and a
-rerun on equal input gives equal keys.
-
-Exact repeat rows sort as equals; a random last sort key spreads a heavily
-repeated row over several ranges instead of one task. Which copy takes which of
-their consecutive keys cannot be told apart, so the result is unchanged.
+"""Surrogate keys numbered in parallel, from the rows' values alone.
+
+A global ``row_number()`` needs every row in one task. Instead, a hash of all its
+columns puts each row in one of ``BUCKETS`` buckets. Rows are numbered within
+their bucket, and the rows of all buckets before it are added. Exact repeats are
+folded to one row with a count first, so they meet in no task, and are unfolded
+into keys in a row at the end. Keys thus depend on the data only, never on
+partitioning or on what a plan reuses, and a rerun on equal input gives equal keys.
 """
 
 from __future__ import annotations
@@ -20,37 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
-
-
-def with_surrogate_key(df: DataFrame, key: str, id_column: str,
-                       order_columns: list[str] | None = None,
-                       start: int = 1) -> DataFrame:
-    """Add a bigint column ``key`` numbering rows from ``start``.
-
-    Rows are ordered by ``id_column`` and then ``order_columns`` (default: all
-    other columns), NULLs first; exact repeat rows get consecutive keys.
-    """
-    order_columns = order_columns if order_columns is not None else [
-        c for c in df.columns if c != id_column]
-    ordering = [F.col(id_column).asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in order_columns] + [F.rand(17)]
-    ranked = df.orderBy(*ordering).select(
-        "*", F.monotonically_increasing_id().alias("_mid"))
-    ranked = ranked.select(
-        "*", F.shiftright("_mid", _POSITION_BITS).alias("_part"),
-        (F.col("_mid") - F.shiftleft(F.shiftright("_mid", _POSITION_BITS), _POSITION_BITS))
-        .alias("_pos"))
-    sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sorted partition: bounded by the partition count, not the data.
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).cast("long").alias("_off"))
-    numbered = ranked.join(F.broadcast(offsets), "_part")
+#: The table of bucket sizes has this many rows at most, whatever the data.
+BUCKETS = 4096
+
+
+def with_surrogate_key(df: DataFrame, key: str, start: int = 1) -> DataFrame:
+    """Add a bigint column ``key`` numbering all rows from ``start`` without gaps."""
+    folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)))
+    order = [F.col(c).asc_nulls_first() for c in df.columns]
+    sizes = folded.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    offsets = sizes.select("_bucket", F.coalesce(
+        F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_offset"))
+    before = F.coalesce(F.sum("_copies").over(
+        Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = folded.withColumn("_before", before).join(F.broadcast(offsets), "_bucket")
+    first = F.col("_offset") + F.col("_before") + F.lit(start)
     return numbered.select(
-        (F.col("_off") + F.col("_pos") + F.lit(start)).cast("long").alias(key),
-        *df.columns)
+        F.explode(F.sequence(first, first + F.col("_copies") - 1)).alias(key), *df.columns)
 
 
 def key_summary(name: str, dimension: DataFrame, key: str) -> DataFrame:

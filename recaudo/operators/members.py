@@ -160,7 +160,7 @@ def merge_member_cut(history: DataFrame | None, cut: DataFrame,
                     .otherwise(F.col("is_current")).alias("is_current"))
             .select(*MEMBER_COLUMNS))
     top = history.agg(F.max("socio_key")).first()[0] or 0
-    new_rows = with_surrogate_key(opened, "socio_key", "socio_id_origen", start=top + 1)
+    new_rows = with_surrogate_key(opened, "socio_key", start=top + 1)
     return kept.unionByName(new_rows.select(*MEMBER_COLUMNS))
 
 

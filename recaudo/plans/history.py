@@ -3,8 +3,9 @@
 Cuts are merged one at a time, oldest first, into the stored member dimension.
 Each merged state is written and published before the next cut is applied, so
 every cut starts from stored files: lineage stays one cut long, a restarted job
-resumes from the last published state, and applying a cut that is already
-merged changes nothing.
+resumes from the last published state. The dates of merged cuts are published with
+the state, so a cut that comes again changes nothing, and one older than a merged cut
+is refused.
 """
 
 from __future__ import annotations
@@ -22,13 +23,23 @@ def apply_cuts(spark: SparkSession, store: TableStore, snapshots: DataFrame,
                table: str = HISTORY_TABLE) -> DataFrame:
     """Merge every cut of ``snapshots`` into ``table`` in date order; return it.
 
-    Exact repeat rows of a cut are dropped first, leaving one row per member.
+    Exact repeat rows of a cut are dropped first, leaving one row per member. Cuts
+    merged before are skipped. A new cut older than those raises ``ValueError`` before
+    anything is written: what it says has been overtaken.
     """
-    for cut_date in snapshot_cuts(snapshots):
+    applied = f"{table}_cortes"
+    merged = {r[0] for r in store.read(applied).collect()} if store.exists(applied) else set()
+    waiting = [cut for cut in snapshot_cuts(snapshots) if cut not in merged]
+    if merged and waiting and waiting[0] < max(merged):
+        raise ValueError(f"the cut of {waiting[0]} is older than the merged cut of {max(merged)}")
+    for cut_date in waiting:
         history = store.read(table) if store.exists(table) else None
         cut = (snapshots.where(F.col("fecha_corte") == F.lit(cut_date))
                .drop("fecha_corte").distinct())
-        store.replace(table, merge_member_cut(history, cut, cut_date))
+        merged.add(cut_date)
+        store.replace_all({
+            table: merge_member_cut(history, cut, cut_date),
+            applied: spark.createDataFrame([(day,) for day in sorted(merged)], "fecha_corte date")})
     return store.read(table)
 
 

@@ -12,6 +12,7 @@ merging it again gives the same table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,9 @@ from recaudo.plans.store import TableStore
 from recaudo.sources import incoming
 from recaudo.sources.staging import EXTRACT_ORDER
 
-FACT_FOLDER = "fact_particionado"
+#: Quarters whose payments have changed since their part of the fact was written.
+STALE_TABLE = "trimestres_pendientes"
+STALE = "anio int, trimestre int"
 
 
 def merge_incoming(store: TableStore, lines: DataFrame, quarantine_path: str) -> DataFrame:
@@ -33,31 +36,40 @@ def merge_incoming(store: TableStore, lines: DataFrame, quarantine_path: str) ->
     return store.read("payments")
 
 
+def build_fact(store: TableStore, as_of: dt.date | str | None = None, mode: str = fact.CLASSIC) -> None:
+    """Store the whole fact, quarter by quarter, as the base of later refreshes."""
+    tables = {name: store.read(name) for name in EXTRACT_ORDER}
+    fact_store.write_quarters(store, fact.fact_collections(tables, mode, as_of))
+
+
 def refresh_fact(spark: SparkSession, store: TableStore, lines: DataFrame,
                  as_of: dt.date | str | None = None, mode: str = fact.CLASSIC) -> DataFrame:
-    """Store the fact, merge ``lines`` into payments, then rewrite only the touched
-    quarters of the stored fact. Returns the whole stored fact after the refresh.
+    """Merge ``lines`` into payments, then rewrite only the touched quarters of the
+    stored fact. Returns the whole stored fact after the refresh.
 
     A quarter is touched when a replaced or added payment is dated in it, before
-    or after the merge. One load audit row is appended.
+    or after the merge. Touched quarters are published together with the merged
+    payments and cleared once the fact is written, so a run that fails in between is
+    made good by the next. One load audit row is appended.
     """
     audit = AuditLog(spark, f"{store.root}/_audit")
-    path = f"{store.root}/{FACT_FOLDER}"
-    tables = {name: store.read(name) for name in EXTRACT_ORDER}
-    fact_store.write_quarters(fact.fact_collections(tables, mode, as_of), path)
-
-    started = now()
+    run_id, started = uuid.uuid4().hex, now()
     try:
+        incoming.validation_failures(lines).write.mode("append").parquet(f"{store.root}/_quarantine")
         before = store.read("payments")
+        path = store.write_version("payments", incoming.merge_payments(before, lines))
         winners = incoming.latest_valid_lines(lines).select("payment_id").distinct()
-        after = merge_incoming(store, lines, f"{store.root}/_quarantine")
-        touched = fact_store.touched_quarters(before, after, winners)
-        tables["payments"] = after
-        fact_store.write_quarters(
-            fact_store.fact_for_quarters(tables, touched, mode, as_of), path)
+        stale = fact_store.touched_quarters(before, spark.read.parquet(path), winners)
+        if store.exists(STALE_TABLE):
+            stale |= {tuple(r) for r in store.read(STALE_TABLE).collect()}
+        store.publish({"payments": path, STALE_TABLE: store.write_version(
+            STALE_TABLE, spark.createDataFrame(sorted(stale), STALE))})
+        tables = {name: store.read(name) for name in EXTRACT_ORDER}
+        fact_store.write_quarters(store, fact_store.fact_for_quarters(tables, stale, mode, as_of), stale)
+        store.replace(STALE_TABLE, spark.createDataFrame([], STALE))
     except Exception as exc:
-        audit.append("refresh", [AuditEntry("load", ERROR, None, None, None, started, now(),
-                                            f"{exc}"[:2000] or "error")])
+        audit.append(run_id, [AuditEntry("load", ERROR, None, None, None, started, now(),
+                                         str(exc) or type(exc).__name__)])
         raise
-    audit.append("refresh", [AuditEntry("load", OK, None, None, None, started, now())])
-    return fact_store.read_quarters(spark, path, fact.FACT_COLUMNS)
+    audit.append(run_id, [AuditEntry("load", OK, None, None, None, started, now())])
+    return fact_store.read_quarters(store)

@@ -362,19 +362,21 @@ def incremental_payment_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = _staged_store(spark, root, "fact-refresh")
+    incremental.build_fact(store, AS_OF)
     return incremental.refresh_fact(spark, store, Staging(spark, root).pagos_entrantes,
                                     AS_OF)
 
 
 def quarter_backfill(spark: SparkSession, root: str) -> DataFrame:
     tables = staged_tables(spark, root)
-    path = f"{run_folder(spark, 'backfill')}/fact"
-    fact_store.write_quarters(fact.fact_collections(tables, fact.CLASSIC, AS_OF), path)
-    return fact_store.backfill_quarter(spark, tables, path, 2024, 3, fact.CLASSIC, AS_OF)
+    store = _store(spark, "backfill")
+    fact_store.write_quarters(store, fact.fact_collections(tables, fact.CLASSIC, AS_OF))
+    return fact_store.backfill_quarter(store, tables, (2024, 3), fact.CLASSIC, AS_OF)
 
 
 def partitioned_fact_export(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{run_folder(spark, 'fact-export')}/fact"
-    fact_store.write_quarters(_corrected(spark, root), path)
-    fact_store.write_quarters(_corrected(spark, root).where(F.col("anio") == 2025), path)
-    return fact_store.read_quarters(spark, path, fact.FACT_COLUMNS)
+    store = _store(spark, "fact-export")
+    fact_store.write_quarters(store, _corrected(spark, root))
+    year = [(2025, quarter) for quarter in range(1, 5)]
+    fact_store.write_quarters(store, fact_store.read_quarters(store).where(F.col("anio") == 2025), year)
+    return fact_store.read_quarters(store)

@@ -81,7 +81,7 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
         store.publish(paths)
     except Exception as exc:
         audit.append(uuid.uuid4().hex, [AuditEntry(
-            "load", ERROR, None, None, None, started, now(), f"{exc}"[:2000] or "error")])
+            "load", ERROR, None, None, None, started, now(), str(exc) or type(exc).__name__)])
         raise
     audit.append(uuid.uuid4().hex, [AuditEntry("load", OK, None, None, None, started, now())])
     return paths

@@ -3,14 +3,16 @@ quotes quoted and inner quotes doubled, NULL written as an empty field.
 
 Columns are bound to the staging schema by header name, case ignored and in any
 order. Files are grouped by their header so each group is one parallel,
-splittable CSV scan; only the header line of each file is read on its own.
+splittable CSV scan. Files of one folder may have different headers.
 Every value is read as text, byte for byte (no trimming), and a row with too
 many or too few fields fails the read.
 """
 
 from __future__ import annotations
 
+import csv
 import functools
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,12 +37,19 @@ class ExtractError(ValueError):
     """An extract file cannot be bound to its staging schema."""
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    first = (spark.read.option("header", "false").option("quote", '"')
-             .option("escape", '"').csv(path).limit(1).collect())
+def read_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The header of every file at ``path``, a file or a folder.
+
+    One pass over the text finds the first line of each file, so a folder of many
+    files takes one job. Files without a line hold no rows and are left out.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), "value")
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("line")).collect()
     if not first:
         raise ExtractError(f"{path}: empty file, no header line")
-    return [("" if v is None else v) for v in first[0]]
+    return {unquote(row.file): next(csv.reader([row.line]), [""]) for row in sorted(first)}
 
 
 def bind_header(header: list[str], columns: list[str], path: str,
@@ -55,7 +64,7 @@ def bind_header(header: list[str], columns: list[str], path: str,
         bound.append(by_lower[key])
     if len(set(bound)) != len(bound):
         raise ExtractError(f"{path}: repeated column in header {header}")
-    if require_all and set(bound) != set(columns):
+    if require_all and bound != columns:
         raise ExtractError(f"{path}: header {header} differs from {columns}")
     return bound
 
@@ -65,14 +74,15 @@ def read_extract(spark: SparkSession, paths: str | list[str], columns: list[str]
     """Text rows of one or more CSV files bound to ``columns`` by header name.
 
     Columns missing from a file are NULL; an unknown column raises
-    ``ExtractError`` before any row is read. With ``require_all`` every column
-    must be present.
+    ``ExtractError`` before any row is read. With ``require_all`` each file's header
+    must be ``columns``, in that order.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     groups: dict[tuple[str, ...], list[str]] = {}
     for path in paths:
-        bound = tuple(bind_header(read_header(spark, path), columns, path, require_all))
-        groups.setdefault(bound, []).append(path)
+        for file, header in read_headers(spark, path).items():
+            bound = tuple(bind_header(header, columns, file, require_all))
+            groups.setdefault(bound, []).append(file)
     frames = []
     for bound, group in groups.items():
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in bound])
