@@ -56,12 +56,19 @@ class Measures:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter((i for one in ids for i in one), np.uint32, int(sizes.sum())), sizes
 
-    def measure(self, text: str) -> tuple:
-        """The values of ``COUNTS`` for one text; token measures are null without a word."""
+    def measure(self, texts: list[str]) -> list[tuple]:
+        """The values of ``COUNTS`` for each text. Words that are new to the pool are
+        added once for all texts, as each addition copies the pool."""
         if len(self.words.numbers) > REMEMBERED:
             self.words.forget()
             self.letters = self.letters[:0]
-        found = self.words.number(WORD.findall(text))
+        words = [WORD.findall(text) for text in texts]
+        found = self.words.number([word for own in words for word in own])
+        ends = np.cumsum([0, *map(len, words)])
+        return [self._measure(text, found[a:b]) for text, a, b in zip(texts, ends[:-1], ends[1:], strict=True)]
+
+    def _measure(self, text: str, found: np.ndarray) -> tuple:
+        """Token measures are null without a word."""
         chars, symbols = self.letters[found].sum(axis=0).tolist()
         lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
         counts = (len(found), chars, symbols, len(lines) - len(set(lines)), repeated_words(found))
@@ -98,7 +105,7 @@ def measure_documents(docs: DataFrame, model: str, group: Column) -> DataFrame:
     names = [part.split()[0] for part in COUNTS.split(", ")]
 
     def work(batch):
-        rows = list(map(measures(model).measure, batch["text"].to_pylist()))
+        rows = measures(model).measure(batch["text"].to_pylist())
         return {"doc_id": batch["doc_id"], "group": batch["group"],
                 **dict(zip(names, zip(*rows, strict=True), strict=True))}
 

@@ -28,7 +28,7 @@ def plain_counts(text):
 @given(st.lists(st.sampled_from(["a", "b", "é#", "<x>", "\n", "\n", " ", "\t", "\x0b", "\x85", " ", "c d"])))
 def test_counts_equal_plain_loops(parts):
     text = " ".join(parts)
-    assert quality.measures(MODEL).measure(text)[:5] == plain_counts(text)
+    assert quality.measures(MODEL).measure([text, text])[1][:5] == plain_counts(text)
 
 
 def test_junk_goes_and_prose_stays(table, prose):
