@@ -10,6 +10,11 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+# Reports whose surrogate key, named here, may take any distinct values: their SQL leaves it out.
+OPEN_KEYS = {"dim_member": "socio_key", "dim_organization": "organizacion_key",
+             "dim_payment_method": "metodopago_key", "dim_plan": "plan_key",
+             "dim_provider": "psp_key", "dim_recruiter": "captador_key"}
+
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 

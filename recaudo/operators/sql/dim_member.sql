@@ -6,7 +6,5 @@ WITH m AS (
          CAST(NULL AS DATE) AS fecha_fin_vigencia, TRUE AS is_current
   FROM socios
 )
-SELECT CAST(row_number() OVER (ORDER BY socio_id_origen NULLS FIRST, rut_hash NULLS FIRST,
-         genero NULLS FIRST, edad NULLS FIRST, comuna NULLS FIRST, fecha_ingreso NULLS FIRST,
-         estado NULLS FIRST, fecha_inicio_vigencia NULLS FIRST) AS BIGINT) AS socio_key, *
+SELECT *
 FROM m

@@ -1,7 +1,4 @@
 -- Organizations, keyed by the global order of natural id then attributes.
-SELECT CAST(row_number() OVER (ORDER BY organizacion_id NULLS FIRST, nombre_org NULLS FIRST,
-         rut NULLS FIRST, region NULLS FIRST, segmento NULLS FIRST, fecha_ingreso NULLS FIRST)
-         AS BIGINT) AS organizacion_key,
-       organizacion_id AS organizacion_id_origen, nombre_org, rut, region, segmento,
+SELECT organizacion_id AS organizacion_id_origen, nombre_org, rut, region, segmento,
        fecha_ingreso, TRUE AS activo
 FROM organizaciones

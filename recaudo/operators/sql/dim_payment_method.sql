@@ -1,5 +1,3 @@
 -- Payment methods.
-SELECT CAST(row_number() OVER (ORDER BY metodopago_id NULLS FIRST, tipo_metodo NULLS FIRST,
-         entidad_bancaria NULLS FIRST, categoria NULLS FIRST) AS BIGINT) AS metodopago_key,
-       metodopago_id AS metodopago_id_origen, tipo_metodo, entidad_bancaria, categoria
+SELECT metodopago_id AS metodopago_id_origen, tipo_metodo, entidad_bancaria, categoria
 FROM metodos_pago

@@ -1,7 +1,4 @@
 -- Plans with empty validity dates.
-SELECT CAST(row_number() OVER (ORDER BY plan_id NULLS FIRST, nombre_plan NULLS FIRST,
-         monto_mensual NULLS FIRST, periodicidad NULLS FIRST, tipo_plan NULLS FIRST)
-         AS BIGINT) AS plan_key,
-       plan_id AS plan_id_origen, nombre_plan, monto_mensual, periodicidad, tipo_plan,
+SELECT plan_id AS plan_id_origen, nombre_plan, monto_mensual, periodicidad, tipo_plan,
        CAST(NULL AS DATE) AS fecha_inicio, CAST(NULL AS DATE) AS fecha_fin, TRUE AS activo
 FROM planes

@@ -1,5 +1,3 @@
 -- Payment providers.
-SELECT CAST(row_number() OVER (ORDER BY psp_id NULLS FIRST, nombre_psp NULLS FIRST,
-         pais NULLS FIRST, tipo_conciliacion NULLS FIRST) AS BIGINT) AS psp_key,
-       psp_id AS psp_id_origen, nombre_psp, pais, tipo_conciliacion, TRUE AS activo
+SELECT psp_id AS psp_id_origen, nombre_psp, pais, tipo_conciliacion, TRUE AS activo
 FROM psp

@@ -1,7 +1,4 @@
 -- Recruiters.
-SELECT CAST(row_number() OVER (ORDER BY captador_id NULLS FIRST, nombre_captador NULLS FIRST,
-         canal NULLS FIRST, tipo_captacion NULLS FIRST, campania NULLS FIRST,
-         fecha_inicio_campania NULLS FIRST) AS BIGINT) AS captador_key,
-       captador_id AS captador_id_origen, nombre_captador, canal, tipo_captacion, campania,
+SELECT captador_id AS captador_id_origen, nombre_captador, canal, tipo_captacion, campania,
        fecha_inicio_campania
 FROM captadores

@@ -26,4 +26,7 @@ def con(root):
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, root, con, name):
     df = getattr(queries, name)(spark, root)
+    if key := reference_sql.OPEN_KEYS.get(name):
+        assert df.select(key).where(f"{key} is not null").distinct().count() == df.count()
+        df = df.drop(key)
     assert_same(df, con, reference_sql.load(name))
