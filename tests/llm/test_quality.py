@@ -8,6 +8,7 @@ from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recaudo.llm import quality
 from recaudo.llm.tokens import tokenizer_file
@@ -42,3 +43,13 @@ def test_junk_goes_and_prose_stays(table, prose):
     assert not any(rows[key].kept for key in range(1_000, 1_005))
     assert sum(rows[key].kept for key in range(300)) >= 295
     assert quality.judge_documents(table([]), MODEL).count() == 0
+
+
+def test_junk_is_rejected_in_every_language(spark, data_dir):
+    judged = quality.judge_documents(spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet"), MODEL)
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "quality")
+    rows = judged.where("not base_failed").join(labels, "doc_id").groupBy("group", "quality").agg(
+        F.avg((~F.col("kept")).cast("int")).alias("rejected")).collect()
+    rejected = {(r.group, r.quality): r.rejected for r in rows}
+    assert {language for language, _ in rejected} == {"de", "en", "es", "fr"}
+    assert all(share > 0.7 if good == 0 else share < 0.02 for (_, good), share in rejected.items())
