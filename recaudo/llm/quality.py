@@ -36,6 +36,10 @@ MOST_REPEATED = 50
 #: The side on which a measure is odd, and how many quartile ranges beyond the
 #: quartile its band goes there.
 BANDS = {"multilingual_chars_per_token": ("low", 2.0), "byte_share": ("high", 6.0), "token_entropy": ("low", 3.0)}
+#: How far a band goes beyond the quartile at least. Where most documents have no byte
+#: tokens the quartile range is 0, and one rare character, three or four bytes, must not
+#: decide: it is under 5 percent of the tokens of nearly all texts of ``LEAST_WORDS`` words.
+LEAST_REACH = {"byte_share": 0.05}
 
 COUNTS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "chars_per_token double, byte_share double, token_entropy double, multilingual_chars_per_token double")
@@ -148,7 +152,7 @@ def judge_documents(docs: DataFrame, model: str, group: Column | None = None,
     inside = F.lit(True)
     for name, (side, width) in BANDS.items():
         low, high = F.col(f"{name}_q")[0], F.col(f"{name}_q")[1]
-        reach = (high - low) * width
+        reach = F.greatest((high - low) * width, F.lit(LEAST_REACH.get(name, 0.0)))
         inside &= F.col(name) >= low - reach if side == "low" else F.col(name) <= high + reach
     rows = measured.withColumnRenamed("group", "own_group")
     judged = rows.join(quartiles, F.col("own_group").eqNullSafe(F.col("group")), "left")

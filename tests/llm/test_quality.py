@@ -53,3 +53,13 @@ def test_junk_is_rejected_in_every_language(spark, data_dir):
     rejected = {(r.group, r.quality): r.rejected for r in rows}
     assert {language for language, _ in rejected} == {"de", "en", "es", "fr"}
     assert all(share > 0.7 if good == 0 else share < 0.02 for (_, good), share in rejected.items())
+
+
+def test_a_rare_character_does_not_reject_prose(table, prose):
+    texts = {i: prose(i, 600, 30) for i in range(100)}
+    texts |= {1_000 + i: f"{texts[i]} \u9f98" for i in range(100)}
+    texts[2_000] = " ".join(f"\u9f98\u9750 {word}" for word in texts[0].split()[:300])
+    rows = {r.doc_id: r for r in quality.judge_documents(table(texts.items()), MODEL).collect()}
+    assert all(rows[i].byte_share == 0 < rows[1_000 + i].byte_share for i in range(100))
+    assert sum(rows[1_000 + i].kept for i in range(100)) >= sum(rows[i].kept for i in range(100)) - 1 >= 95
+    assert rows[2_000].byte_share > 0.05 and not rows[2_000].kept
