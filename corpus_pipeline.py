@@ -21,24 +21,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.score_documents(docs, model).where("score < 0.5").select(docs.columns)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``key``, a number of its own for each row, and ``row``, the row itself.
 
-    Of rows with the same id one stays. Rows without an id can't be told apart and all stay.
+    Ids may be missing or repeated, so stages decide by this key. It is stored, as
+    Spark may number rows anew each time it reads them.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    if groups.groupBy("doc_id").count().where("doc_id is not null and count > 1").isEmpty():
-        return kept.select(docs.columns)
-    named = kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id is null")).select(docs.columns)
+    path = f"{run_folder(spark, 'keyed')}/rows"
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
+    keyed.write.parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep one document of each group of near duplicates: that with the smallest id, if any has one."""
+    keyed = with_keys(spark, docs)
+    groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
+    ids = keyed.select("key", F.col("row.doc_id").alias("own_id"))
+    first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "key"))["key"]
+    kept = groups.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(first.alias("key"))
+    return keyed.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontaminate.benchmark_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    found = found.select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    keyed = with_keys(spark, docs)
+    found = decontaminate.benchmark_passages(keyed.select(F.col("key").alias("doc_id"), "row.text"),
+                                             spark.read.parquet(f"{root}/benchmark.parquet"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -52,3 +52,17 @@ def test_empty_table(spark, root, data_dir):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_rows_without_an_id_or_with_the_same_are_judged_apart(spark, table, prose):
+    folder = run_folder(spark, "test-ids")
+    item = prose("item", 30, 5_000)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    clean = [(key, prose(f"clean{i}", 200, 5_000)) for i, key in enumerate([None, None, 7, 7, 8])]
+    leaks = [(key, f"{prose(f'leak{i}', 90, 5_000)} {item}") for i, key in enumerate([None, 7])]
+    left = corpus_pipeline.drop_contaminated(spark, table(clean + leaks), folder)
+    assert sorted(r.text for r in left.collect()) == sorted(text for _, text in clean)
+    copies = [(None, clean[0][1]), (9, clean[1][1]), (7, clean[4][1])]
+    left = corpus_pipeline.drop_near_duplicates(spark, table(clean + copies), folder)
+    want = [clean[0], (9, clean[1][1]), clean[2], clean[3], (7, clean[4][1])]
+    assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted((text, key) for key, text in want)
