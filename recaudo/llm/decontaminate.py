@@ -1,7 +1,8 @@
 """Finding benchmark passages in training documents, even with words changed.
 
 A spaced seed hashes the words at fixed places of a window and ignores those in
-between, so a changed word at an ignored place does no harm. Seeds of benchmark and
+between, so a changed word at an ignored place does no harm. Short items have seeds
+made for their length, one of which every allowed change leaves whole. Seeds of benchmark and
 documents are joined by equality. Around each hit the words of both are then laid
 side by side, and a passage counts if enough of a stretch of them agree.
 """
@@ -9,14 +10,17 @@ side by side, and a passage counts if enough of a stretch of them agree.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.llm.batches import whole_text
 
-#: Places that a seed takes of each window of words. This one has a hit in every
-#: stretch of 13 words in which any two differ.
+#: Places that a seed takes of each window of words, for items of ``STRETCH`` words or
+#: more. This one has a hit in every stretch of 13 words in which any two differ.
 MASKS = ((0, 1, 3, 6, 7),)
 #: Words in a stretch, or fewer where the benchmark item is shorter, and the share that must agree.
 STRETCH = 13
@@ -30,40 +34,57 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for items of ``size`` words, one of which has a hit whatever words are changed
+    within ``SIMILARITY``.
+
+    The item is cut into two blocks more than words may change, so two blocks stay
+    whole; each mask takes the words of two. A single word is one block.
+    """
+    changes = size - ceil(SIMILARITY * size)
+    count = min(changes + 2, size)
+    blocks = [range(size * i // count, size * (i + 1) // count) for i in range(count)]
+    chosen = [[*a, *b] for a, b in combinations(blocks, 2)] or [[*blocks[0]]]
+    return sorted({tuple(place - places[0] for place in places) for places in chosen})
+
+
 def _seeds(table: DataFrame, masks: Sequence[Sequence[int]]) -> DataFrame:
     """A row per seed of ``words``: its hash and the place of its window."""
     hashed = table.withColumn("words", F.transform("words", lambda word: F.xxhash64(word)))
     rest = [name for name in table.columns if name != "words"]
 
-    def of_mask(number: int, mask: Sequence[int]) -> DataFrame:
+    def of_mask(mask: Sequence[int]) -> Column:
         windows = F.slice(F.sequence(F.lit(0), F.size("words")), 1, F.greatest(F.size("words") - mask[-1], F.lit(0)))
-        seeds = F.transform(windows, lambda i: F.xxhash64(
-            F.lit(number), *[F.get("words", i + place) for place in mask]))
-        return hashed.select(*rest, F.posexplode(seeds).alias("place", "seed"))
+        name = F.lit(",".join(map(str, mask)))
+        return F.transform(windows, lambda i: F.struct(i.alias("place"), F.xxhash64(
+            name, *[F.get("words", i + place) for place in mask]).alias("seed")))
 
-    parts = [of_mask(number, mask) for number, mask in enumerate(masks)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return found
+    return hashed.select(*rest, F.inline(F.concat(*map(of_mask, masks))))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, masks: Sequence[Sequence[int]] = MASKS) -> DataFrame:
     """Documents that hold a passage of a benchmark item, a row per document and item.
 
     Columns: ``doc_id``, ``item_id`` and ``matched_words``, the most words that agree
-    when the item is laid over the document. Items shorter than a mask, and null or
-    empty texts, match nothing. Of rows with the same ``doc_id`` each is searched, and
+    when the item is laid over the document. Null and empty texts match nothing; an
+    item of one word matches wherever that word stands. ``masks`` are those for items
+    of ``STRETCH`` words or more. Of rows with the same ``doc_id`` each is searched, and
     the best counts; a null ``doc_id`` is treated as one more id. Other columns are
     ignored.
     """
     texts = docs.select("doc_id", words(whole_text()).alias("words"))
     items = benchmark.select("item_id", words(whole_text()).alias("item_words")).distinct()
-    known = _seeds(items.select("item_id", F.col("item_words").alias("words")), masks).select(
-        "seed", "item_id", F.col("place").alias("item_place")).distinct()
+    # Only lengths that the benchmark has cost seeds of the documents.
+    size = F.least(F.size("item_words"), F.lit(STRETCH))
+    sizes = sorted(row[0] for row in items.select(size).distinct().collect() if row[0])
+    by_size = {own: short_masks(own) if own < STRETCH else masks for own in sizes} or {STRETCH: masks}
+    known = reduce(DataFrame.union, [
+        _seeds(items.where(size == own).select("item_id", F.col("item_words").alias("words")), chosen)
+        for own, chosen in by_size.items()]).select("seed", "item_id", F.col("place").alias("item_place")).distinct()
     if known.count() <= SENT_SEEDS:
         known = F.broadcast(known)
-    hits = (_seeds(texts, masks).join(known, "seed")
+    every = sorted({tuple(mask) for chosen in by_size.values() for mask in chosen})
+    hits = (_seeds(texts, every).join(known, "seed")
             .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
     # A hit says how far the item is shifted; lay its words over the document's there.
     laid = (texts.withColumnRenamed("doc_id", "own_id").join(hits, F.col("own_id").eqNullSafe(F.col("doc_id")))

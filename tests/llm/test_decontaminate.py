@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from recaudo.llm import decontaminate
 
 
@@ -36,3 +38,19 @@ def test_empty_tables(spark, table):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.benchmark_passages(table([(1, "a b c d e f g h i")]), none).count() == 0
     assert decontaminate.benchmark_passages(table([]), none).count() == 0
+
+
+def test_short_items_are_found_with_every_allowed_change(spark, table, prose):
+    items = {size: prose(f"short{size}", size, 5_000) for size in range(1, 13)}
+    docs, want = [], set()
+    for size, item in items.items():
+        allowed = max(n for n in range(size) if size - n >= 0.8 * size)
+        for changes in range(allowed + 2):
+            for places in combinations(range(size), changes):
+                words = [f"changed{i}" if i in places else word for i, word in enumerate(item.split())]
+                if changes <= allowed:
+                    want.add((len(docs), size, size - changes))
+                docs.append((len(docs), f"before it {' '.join(words)} and after"))
+    benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
+    rows = decontaminate.benchmark_passages(table(docs), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.matched_words) for r in rows} == want
