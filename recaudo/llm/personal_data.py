@@ -4,12 +4,15 @@ Validated patterns give a base of spans that always stay. They miss data whose m
 ran into its surroundings, as two card numbers side by side do. Broader generators
 therefore propose further spans, which may overlap. Boosted trees learn from all
 documents which formats and contexts go with validated data, and a calibrated
-threshold per kind selects the proposals to add. All of it runs as SQL expressions.
+threshold per kind selects the proposals to add. Phone numbers without a country's
+'+' are never validated, so words such as "call" before a number count as evidence
+too. All of it runs as SQL expressions.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from math import prod
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -34,12 +37,23 @@ BASE = {
 PROPOSED = {
     "email": r"(?<![^\s@,;<>()])[^\s@,;<>()]{1,64}@[^\s@,;<>()]{1,255}\.\p{L}{2,24}",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"\+?[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+    "phone": r"(?:\+?[0-9]{1,3}[ .-]?\(?|\()[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
 }
 
+#: Words that announce a phone number, with up to two more words before it.
+ANNOUNCED = (r"(?i)(?<!\p{L})(?:t[ée]l|t[ée]l[ée]phone[rz]?|tel[ée]fono|fono|telefon|phone|call|dial|ring"
+             r"|mobile?|m[óo]vil|cell|celular|fax|sms|whatsapp|handy|anruf(?:en)?|rufnummer|ll[áa]m(?:e|ar|a|anos|enos)"
+             r"|appele[rz]|portable)(?:[^\p{L}0-9]+\p{L}+){0,2}[^\p{L}0-9]*$")
+#: Characters before a span in which such words are looked for.
+LEAD = 40
 #: What the trees see of a proposed span, and how many values each has.
-FEATURES = {"kind": 4, "digits": 4, "checksum": 2, "plus": 2, "bracket": 2, "foreign": 2, "before": 3, "after": 3}
-#: Share of the proposals above a threshold that must overlap validated data of their kind.
+FEATURES = {"kind": 4, "digits": 4, "checksum": 2, "parted": 2, "bracket": 2, "foreign": 2, "before": 3, "after": 3,
+            "announced": 2}
+#: Least share of phone numbers taken to be announced, so that a few chance words before
+#: other numbers don't stand for many phone numbers.
+LEAST_ANNOUNCED = 0.5
+#: Share of the proposals above a threshold that must overlap validated data of their
+#: kind or, for phone numbers, be taken for one by the words before them.
 PRECISION = 0.9
 TREES = 10
 DEPTH = 3
@@ -69,7 +83,7 @@ VALID = {
 
 def _matches(text: Column, pattern: str) -> Column:
     """All matches from left to right: start and end in code points, the match, and
-    the characters before and after it."""
+    the text before and the character after it."""
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pair = F.struct(pieces.alias("pieces"), found.alias("found"))
 
@@ -82,7 +96,7 @@ def _matches(text: Column, pattern: str) -> Column:
                                         F.slice(pieces, 1, F.size(found)).alias("left"),
                                         F.slice(pieces, 2, F.size(found)).alias("next")),
                            lambda m: F.struct((m["end"] - F.length(m["value"])).alias("start"), m["end"].alias("end"),
-                                              m["value"].alias("value"), F.right(m["left"], F.lit(1)).alias("before"),
+                                              m["value"].alias("value"), F.right(m["left"], F.lit(LEAD)).alias("lead"),
                                               F.left(m["next"], F.lit(1)).alias("after")))
 
     # A one-element array names the pair, so that the text is matched once.
@@ -111,10 +125,11 @@ def _code(kind: str, match: Column) -> Column:
         "kind": F.lit(KINDS.index(kind)),
         "digits": F.when(count < 9, 0).when(count < 11, 1).when(count < 13, 2).otherwise(3),
         "checksum": _luhn(F.right(digits, F.lit(20))).cast("int"),
-        "plus": F.startswith(value, F.lit("+")).cast("int"),
+        "parted": value.rlike("[0-9)][ .-]").cast("int"),
         "bracket": F.contains(value, F.lit("(")).cast("int"),
         "foreign": value.rlike(r"[^\x00-\x7F]").cast("int"),
-        "before": _edge(match["before"]), "after": _edge(match["after"])}
+        "before": _edge(F.right(match["lead"], F.lit(1))), "after": _edge(match["after"]),
+        "announced": match["lead"].rlike(ANNOUNCED).cast("int") if kind == "phone" else F.lit(0)}
     code = F.lit(0)
     for name, values in FEATURES.items():
         code = code * values + features[name]
@@ -140,26 +155,46 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
     return based.withColumn("_proposed", _proposals(whole_text(), F.col("_base")))
 
 
+def _labelled(counts: list) -> list[tuple[int, float, float]]:
+    """Code, label and weight of the proposals: 1 for validated data and announced phone numbers.
+
+    Phone numbers that are neither can't be told from other numbers one by one, but
+    their share of a format follows from how many of it are announced, as the validated
+    numbers show which share of phone numbers is. The rest of a format is split so.
+    """
+    kinds = prod(FEATURES.values()) // FEATURES["kind"]
+    phones = [row for row in counts if row.code // kinds == KINDS.index("phone")]
+    known = sum(row.weight for row in phones if row.known)
+    share = sum(row.weight for row in phones if row.known and row.code % 2) / known if known else 1.0
+    unseen = 1 / max(share, LEAST_ANNOUNCED) - 1
+    announced = {row.code // 2: row.weight for row in phones if row.code % 2 and not row.known}
+    rows = []
+    for row in counts:
+        right = row.weight if row.known or row in phones and row.code % 2 else 0.0
+        if row in phones and not right:
+            right = min(row.weight, announced.get(row.code // 2, 0.0) * unseen)
+        rows += [(row.code, label, weight) for label, weight in ((1.0, right), (0.0, row.weight - right)) if weight > 0]
+    return rows
+
+
 def learn_formats(docs: DataFrame) -> list[int]:
     """Feature codes of the proposals to accept, learned from all of ``docs``.
 
     The trees train on one weighted row per code and outcome, so their input is
-    bounded by the number of codes, not by the documents. Without both validated and
-    other proposals there is nothing to learn, and none is accepted.
+    bounded by the number of codes, not by the documents. Where all proposals have the
+    same label there is nothing to learn, and all or none are accepted.
     """
     proposals = _with_candidates(docs.select("text")).select(F.explode("_proposed").alias("p")).select("p.*")
     counts = proposals.groupBy("code", "known").agg(F.count("*").cast("double").alias("weight")).collect()
-    if len({row.known for row in counts}) < 2:
-        return []
-    size = 1
-    for values in FEATURES.values():
-        size *= values
+    labelled = _labelled(counts)
+    if len({label for _, label, _ in labelled}) < 2:
+        return sorted({code for code, label, _ in labelled if label})
+    size = prod(FEATURES.values())
     columns = []
     for name, values in FEATURES.items():
         size //= values
         columns.append((F.floor(F.col("code") / size) % values).cast("double").alias(name))
-    rows = docs.sparkSession.createDataFrame(
-        [(row.code, float(row.known), row.weight) for row in counts], "code int, label double, weight double")
+    rows = docs.sparkSession.createDataFrame(labelled, "code int, label double, weight double")
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         rows.select("*", *columns)).coalesce(1)
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="weight", seed=1, minInstancesPerNode=1)
@@ -172,7 +207,7 @@ def learn_formats(docs: DataFrame) -> list[int]:
 
 
 def _accepted(rows: list) -> set[int]:
-    """Codes above the lowest score at which enough proposals overlap validated data."""
+    """Codes above the lowest score at which enough proposals are labelled as personal data."""
     codes, best, right, total = [], 0, 0.0, 0.0
     rows = sorted(rows, key=lambda row: (-row.score, row.code))
     for i, row in enumerate(rows):

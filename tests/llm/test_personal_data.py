@@ -70,3 +70,17 @@ def test_redaction(table):
         (0, "ñ [ip]", "own"), (1, "write to [email] or [phone].", "own"), (2, "", "own"),
         (3, "nothing", "own"), (3, "nothing", "own")]
     assert personal_data.redact(table([])).count() == 0
+
+
+def test_national_phones_are_added(table):
+    ways = ["call (555) 123-4{:03}", "tel: (555) 123-4{:03}", "phone us at 555-123-4{:03}"]
+    national = [(i, f"please {ways[i % 3].format(i)} today") for i in range(300)]
+    orders = [(1_000 + i, f"order 5551234{i:03} shipped") for i in range(200)]
+    abroad = [(2_000 + i, f"{'call' if i % 5 else 'or'} +1 555 123 4{i:03} now") for i in range(40)]
+    other = [(3_000, "or (555) 123-4999 instead")]
+    for rows in (national + orders + abroad + other, national + orders):
+        found = personal_data.find_personal_data(table(rows)).select("doc_id", "text", "spans").collect()
+        cut = {r.doc_id: [r.text[s.start:s.end] for s in r.spans if s.kind == "phone"] for r in found}
+        assert all(cut[i] == re.findall(r"[(5][(0-9) -]+[0-9]", text) for i, text in national)
+        assert not any(cut[i] for i, _ in orders)
+        assert cut.get(3_000, ["(555) 123-4999"]) == ["(555) 123-4999"]
