@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.llm.batches import whole_text
+from recaudo.session import run_folder
 
 #: Places that a seed takes of each window of words, for items of ``STRETCH`` words or
 #: more. This one has a hit in every stretch of 13 words in which any two differ.
@@ -25,6 +26,8 @@ MASKS = ((0, 1, 3, 6, 7),)
 #: Words in a stretch, or fewer where the benchmark item is shorter, and the share that must agree.
 STRETCH = 13
 SIMILARITY = 0.8
+#: A short item counts as evidence if its words would meet by chance in fewer documents than this.
+CHANCE = 0.01
 #: Most distinct seeds of a benchmark that are sent to all tasks; beyond, both sides are shuffled.
 SENT_SEEDS = 500_000
 
@@ -84,8 +87,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, masks: Sequence[Se
     if known.count() <= SENT_SEEDS:
         known = F.broadcast(known)
     every = sorted({tuple(mask) for chosen in by_size.values() for mask in chosen})
-    hits = (_seeds(texts, every).join(known, "seed")
-            .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
+    # Hits are stored, so that Spark knows their size and sends few of them to the texts.
+    path = f"{run_folder(docs.sparkSession, 'decontaminate')}/hits"
+    (_seeds(texts, every).join(known, "seed")
+     .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct().write.parquet(path))
+    hits = docs.sparkSession.read.parquet(path)
     # A hit says how far the item is shifted; lay its words over the document's there.
     laid = (texts.withColumnRenamed("doc_id", "own_id").join(hits, F.col("own_id").eqNullSafe(F.col("doc_id")))
             .join(items, "item_id"))
@@ -100,6 +106,27 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, masks: Sequence[Se
             .agg(F.max(F.aggregate("agree", F.lit(0), lambda total, one: total + one)).alias("matched_words")))
 
 
+def beyond_chance(found: DataFrame, docs: DataFrame, benchmark: DataFrame, chance: float = CHANCE) -> DataFrame:
+    """Those rows of ``found`` (``item_id``) that tell of a leak, and not of common words.
+
+    Items of ``STRETCH`` words or more always do. A shorter one does if its words, as
+    often as each is found in ``docs``, would meet in fewer than ``chance`` documents. So a
+    single word never does, nor do a few common ones; some rare words together do.
+    """
+    items = benchmark.select("item_id", words(whole_text()).alias("own")).where(F.size("own") < STRETCH)
+    short = items.join(found.select("item_id").distinct(), "item_id", "left_semi").select(
+        "item_id", F.explode(F.array_distinct("own")).alias("word"))
+    if short.isEmpty():
+        return found
+    held = docs.select(F.explode(F.array_distinct(words(whole_text()))).alias("word"))
+    counts = held.join(short.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("n"))
+    total = docs.count()
+    expected = F.log(F.lit(float(total))) + F.sum(F.log(F.coalesce("n", F.lit(1)) / total))
+    common = short.join(counts, "word", "left").groupBy("item_id").agg(expected.alias("log")).where(
+        F.col("log") >= F.log(F.lit(chance))).select("item_id")
+    return found.join(common, "item_id", "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in the whole documents table."""
     return benchmark_passages(spark.read.parquet(f"{root}/documents.parquet"),

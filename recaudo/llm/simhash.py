@@ -86,7 +86,9 @@ def links(prints: DataFrame, distance: int = DISTANCE, group_limit: int = GROUP_
     """
     cuts = segments(distance)
     values = [_segment(F.col("print"), *cut) for cut in cuts]
-    index = prints.select("print", F.explode(F.array(*[
+    # Each row becomes many: dealt out by an explicit count, few rows don't end in a task or two.
+    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "print")
+    index = dealt.select("print", F.explode(F.array(*[
         variant for (start, end), value in zip(cuts, values, strict=True)
         for variant in _variants(start, value, end - start)])).alias("v")).select("print", "v.*")
     # A variant joins two segment values, so common values bound how common it can be.

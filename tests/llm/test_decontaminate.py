@@ -54,3 +54,15 @@ def test_short_items_are_found_with_every_allowed_change(spark, table, prose):
     benchmark = spark.createDataFrame([*items.items()], "item_id long, text string")
     rows = decontaminate.benchmark_passages(table(docs), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.matched_words) for r in rows} == want
+
+
+def test_common_words_are_no_evidence(spark, table, prose):
+    """Short items tell of a leak only if their words are too rare to meet by chance."""
+    docs = table([(i, f"{prose(i, 50)} the answer is {'zebu quokka axolotl' if i == 7 else 'no'}") for i in range(200)])
+    items = [(1, "answer"), (2, "the answer is"), (3, "zebu quokka axolotl"), (4, prose(9, 50)[:100]), (5, "quokka")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.benchmark_passages(docs, benchmark)
+    assert {r.item_id for r in found.select("item_id").distinct().collect()} == {1, 2, 3, 4, 5}
+    left = decontaminate.beyond_chance(found, docs, benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in left.collect()) == [(7, 3), (9, 4)]
+    assert decontaminate.beyond_chance(found.limit(0), docs, benchmark).count() == 0

@@ -66,3 +66,13 @@ def test_rows_without_an_id_or_with_the_same_are_judged_apart(spark, table, pros
     left = corpus_pipeline.drop_near_duplicates(spark, table(clean + copies), folder)
     want = [clean[0], (9, clean[1][1]), clean[2], clean[3], (7, clean[4][1])]
     assert sorted((r.text, r.doc_id) for r in left.collect()) == sorted((text, key) for key, text in want)
+
+
+def test_a_column_named_score_is_kept_and_common_words_drop_nothing(spark, table, prose):
+    folder = run_folder(spark, "test-score")
+    docs = table([(i, prose(i, 60)) for i in range(20)]).withColumn("score", F.lit("own"))
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    word = prose(3, 60).split()[5]
+    spark.createDataFrame([(1, word)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    left = corpus_pipeline.drop_contaminated(spark, corpus_pipeline.drop_toxic(spark, docs, folder), folder)
+    assert left.columns == docs.columns and left.where("score = 'own'").count() == 20
