@@ -18,7 +18,8 @@ from recaudo.session import run_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are likelier toxic than not, as learned from the labels table."""
     model = toxicity.fit(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity.score_documents(docs, model).where("score < 0.5").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return toxicity.score_documents(rows, model).where("score < 0.5").select("row.*")
 
 
 def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -28,9 +29,19 @@ def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Spark may number rows anew each time it reads them.
     """
     path = f"{run_folder(spark, 'keyed')}/rows"
-    keyed = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row"))
-    keyed.write.parquet(path)
-    return spark.read.schema(keyed.schema).parquet(path)
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), path)
+
+
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def without(spark: SparkSession, keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose ``key`` isn't in ``keys``. These are stored first: Spark then
+    knows their size, and as long as they are few, it sends them out and moves no text."""
+    gone = stored(keys.select("key").distinct(), f"{run_folder(spark, 'gone')}/keys")
+    return keyed.join(gone, "key", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,16 +50,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     groups = simhash.near_duplicates(keyed.select(F.col("key").alias("doc_id"), "row.text"))
     ids = keyed.select("key", F.col("row.doc_id").alias("own_id"))
     first = F.min(F.struct(F.col("own_id").isNull(), "own_id", "key"))["key"]
-    kept = groups.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(first.alias("key"))
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    members = stored(groups.join(ids, F.col("doc_id") == F.col("key")).select("component_id", "own_id", "key"),
+                     f"{run_folder(spark, 'groups')}/members")
+    kept = members.groupBy("component_id").agg(first.alias("key")).select("key")
+    return without(spark, keyed, members.join(kept, "key", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, unless common words explain it."""
     keyed = with_keys(spark, docs)
-    found = decontaminate.benchmark_passages(keyed.select(F.col("key").alias("doc_id"), "row.text"),
-                                             spark.read.parquet(f"{root}/benchmark.parquet"))
-    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
+    texts = keyed.select(F.col("key").alias("doc_id"), "row.text")
+    benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
+    found = stored(decontaminate.benchmark_passages(texts, benchmark), f"{run_folder(spark, 'found')}/passages")
+    evident = decontaminate.beyond_chance(found, texts, benchmark)
+    return without(spark, keyed, evident.select(F.col("doc_id").alias("key")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
