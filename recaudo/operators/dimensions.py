@@ -133,9 +133,11 @@ ENTITY_DIMENSIONS = {
 
 def entity_dimensions(tables: dict[str, DataFrame],
                       as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The six entity dimensions built from their staging tables."""
+    """The entity dimensions of all staging tables given, six if all are."""
     out = {}
     for name, (source, builder, _key) in ENTITY_DIMENSIONS.items():
+        if source not in tables:
+            continue
         if builder is dim_member:
             out[name] = dim_member(tables[source], as_of)
         else:

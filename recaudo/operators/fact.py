@@ -197,22 +197,42 @@ def _match(rows: DataFrame, side: DataFrame, ref: str, how: str = "inner") -> Da
     return joined.drop(f"_{ref}")
 
 
+def _match_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Join each row to one version of its member: the one valid on the last day of the
+    row's quarter, or the earliest if all start later.
+
+    A member's versions, one per extract at most, are listed in a single row first, so
+    members never multiply rows and the join needs no range condition.
+    """
+    listed = versions.groupBy(F.col("socio_id_origen").alias("_socio_id")).agg(F.array_sort(F.collect_list(F.struct(
+        "fecha_inicio_vigencia", "fecha_fin_vigencia", "socio_key"))).alias("_versions"))
+    day = dates.quarter_end("anio", "trimestre")
+    valid = F.filter("_versions", lambda v: (v["fecha_inicio_vigencia"] <= day)
+                     & (v["fecha_fin_vigencia"].isNull() | (v["fecha_fin_vigencia"] >= day)))
+    return _match(rows, listed, "socio_id").withColumn(
+        "socio_key", F.coalesce(F.get(valid, F.lit(0)), F.get("_versions", F.lit(0)))["socio_key"]).drop("_versions")
+
+
 def fact_rows(tables: dict[str, DataFrame], mode: str = CLASSIC,
               as_of: dt.date | str | None = None,
               dimensions: dict[str, DataFrame] | None = None,
-              time: DataFrame | None = None) -> DataFrame:
+              time: DataFrame | None = None, member_versions: DataFrame | None = None) -> DataFrame:
     """The fact with both the seven surrogate keys and the natural ids.
 
     ``tables`` maps staging names to DataFrames. Dimensions and the time axis are
     built from them unless given. A NULL or unmatched organization, plan,
     method, provider or member drops the row; a missing recruiter keeps it with
-    NULL key and id; several matches give a row each.
+    NULL key and id; several matches give a row each. With ``member_versions``, a
+    dimension that keeps all versions of each member, a row gets the version of its quarter.
     """
     _check_mode(mode)
     dims = dimensions or entity_dimensions(tables, as_of)
     time = time if time is not None else dim_time(tables["payments"])
     rows = _measured_subscriptions(tables, mode)
     for ref, (dim_name, _table, key) in REFERENCE_DIMENSIONS.items():
+        if ref == "socio_id" and member_versions is not None:
+            rows = _match_versions(rows, member_versions)
+            continue
         dim = dims[dim_name]
         if "is_current" in dim.columns:
             dim = dim.where(F.col("is_current"))

@@ -6,6 +6,8 @@ the joins run on a handful of rows per quarter instead of on the fact.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -341,3 +343,36 @@ def organization_concentration(subscriptions: DataFrame, payments: DataFrame,
         F.col("anio").cast("int"), F.col("trimestre").cast("int"),
         "cobrado_organizaciones", "organizaciones", "cuota_top_organizaciones",
         "hhi_organizaciones", "cobrado_socios", "socios", "cuota_top_socios", "hhi_socios")
+
+
+#: Days of one period of a survival curve.
+PERIOD_DAYS = 30
+
+
+def subscription_survival(subscriptions: DataFrame, captadores: DataFrame, until: dt.date) -> DataFrame:
+    """Kaplan-Meier survival of subscriptions per recruitment channel, by periods of 30 days.
+
+    A subscription is watched from its start to its end, or to ``until`` while it is live.
+    Live ones leave the risk set when they were last seen, so they count for as long as
+    they are known to have lasted and aren't taken for losses. Rows are counted per channel
+    and period first: what follows is bounded by the calendar, however many there are.
+    """
+    day = F.lit(until)
+    taken = subscriptions.select("subscription_id", "captador_id", "fecha_inicio", "fecha_fin").where(
+        (F.col("fecha_inicio") <= day) & (F.col("fecha_fin").isNull() | (F.col("fecha_fin") >= F.col("fecha_inicio")))).distinct()
+    ended = F.coalesce(F.col("fecha_fin") <= day, F.lit(False))
+    last = F.when(ended, F.col("fecha_fin")).otherwise(day)
+    channels = captadores.select("captador_id", F.lower(F.trim("canal")).alias("canal"))
+    counts = (taken.select("captador_id", F.floor(F.datediff(last, "fecha_inicio") / PERIOD_DAYS).cast("int").alias("ultimo"),
+                           ended.cast("int").alias("fin"))
+              .join(channels, "captador_id", "left")
+              .groupBy("canal", "ultimo").agg(F.count("*").alias("n"), F.sum("fin").alias("fines")))
+    periods = counts.groupBy("canal").agg(F.max("ultimo").alias("hasta")).select(
+        "canal", F.explode(F.sequence(F.lit(0), "hasta")).alias("periodo"))
+    filled = periods.alias("p").join(counts.alias("c"), F.col("p.canal").eqNullSafe(F.col("c.canal"))
+                                     & (F.col("periodo") == F.col("ultimo")), "left")
+    risk = filled.select("p.canal", "periodo", F.sum(F.coalesce("n", F.lit(0))).over(
+        Window.partitionBy("p.canal").orderBy(F.desc("periodo"))).alias("en_riesgo"), F.coalesce("fines", F.lit(0)).alias("bajas"))
+    so_far = Window.partitionBy("canal").orderBy("periodo")
+    return risk.select("canal", "periodo", "en_riesgo", "bajas",
+                       F.product(1 - F.col("bajas") / F.col("en_riesgo")).over(so_far).alias("supervivencia"))

@@ -113,25 +113,17 @@ def _same_attributes(prefix_a: str, prefix_b: str) -> Column:
     return cond
 
 
-def merge_member_cut(history: DataFrame | None, cut: DataFrame,
-                     as_of: dt.date) -> DataFrame:
-    """The member dimension after applying one full member extract at ``as_of``.
-
-    ``cut`` holds one row per member in staging form. A new member opens a version
-    from ``fecha_ingreso`` (``as_of`` when that is NULL or later); a member whose
-    tracked attributes changed has its current version closed the day before
-    ``as_of`` and a new one opened at ``as_of``. Everything else is kept, keys
-    included; new versions are numbered after the highest existing key.
+def merge_member_cut(current: DataFrame, cut: DataFrame, as_of: dt.date, start: int) -> tuple[DataFrame, DataFrame]:
+    """Apply one full member extract at ``as_of`` to the current versions of all members.
+
+    ``cut`` holds one row per member in staging form. Returns the current versions after
+    it, and those that it closes. A new member opens a version from ``fecha_ingreso``
+    (``as_of`` when that is NULL or later). A member whose tracked attributes changed has
+    its version closed the day before ``as_of`` and a new one opened at ``as_of``. All other
+    versions are kept, keys included; new ones are numbered from ``start``.
     """
     day = F.lit(as_of)
     incoming = member_rows(cut)
-    if history is None:
-        history = incoming.limit(0).select(
-            F.lit(None).cast("long").alias("socio_key"), "*",
-            F.lit(None).cast("date").alias("fecha_inicio_vigencia"),
-            F.lit(None).cast("date").alias("fecha_fin_vigencia"),
-            F.lit(None).cast("boolean").alias("is_current"))
-    current = history.where(F.col("is_current"))
     cur = current.select(F.col("socio_id_origen").alias("id"),
                          *[F.col(c).alias(f"c_{c}") for c in MEMBER_ATTRIBUTES],
                          F.lit(True).alias("present"))
@@ -140,28 +132,21 @@ def merge_member_cut(history: DataFrame | None, cut: DataFrame,
     paired = inc.join(cur, "id", "left")
     is_new = F.col("present").isNull()
     changed = F.col("present") & ~_same_attributes("c_", "i_")
-    start = F.when(is_new, F.when(F.col("i_fecha_ingreso").isNull()
-                                  | (F.col("i_fecha_ingreso") > day), day)
-                   .otherwise(F.col("i_fecha_ingreso"))).otherwise(day)
+    start_day = F.when(is_new, F.when(F.col("i_fecha_ingreso").isNull()
+                                      | (F.col("i_fecha_ingreso") > day), day)
+                       .otherwise(F.col("i_fecha_ingreso"))).otherwise(day)
     opened = paired.where(is_new | changed).select(
         F.col("id").alias("socio_id_origen"),
         *[F.col(f"i_{c}").alias(c) for c in MEMBER_ATTRIBUTES],
-        start.alias("fecha_inicio_vigencia"),
+        start_day.alias("fecha_inicio_vigencia"),
         F.lit(None).cast("date").alias("fecha_fin_vigencia"),
         F.lit(True).alias("is_current"))
-    closing = paired.where(changed).select(F.col("id").alias("socio_id_origen"),
-                                           F.lit(True).alias("_close"))
-    kept = (history.join(closing, "socio_id_origen", "left")
-            .select(*[c for c in MEMBER_COLUMNS if c not in
-                      ("fecha_fin_vigencia", "is_current")],
-                    F.when(F.col("_close") & F.col("is_current"), F.date_sub(day, 1))
-                    .otherwise(F.col("fecha_fin_vigencia")).alias("fecha_fin_vigencia"),
-                    F.when(F.col("_close") & F.col("is_current"), F.lit(False))
-                    .otherwise(F.col("is_current")).alias("is_current"))
-            .select(*MEMBER_COLUMNS))
-    top = history.agg(F.max("socio_key")).first()[0] or 0
-    new_rows = with_surrogate_key(opened, "socio_key", start=top + 1)
-    return kept.unionByName(new_rows.select(*MEMBER_COLUMNS))
+    closing = paired.where(changed).select(F.col("id").alias("socio_id_origen"))
+    closed = current.join(closing, "socio_id_origen", "left_semi").withColumns(
+        {"fecha_fin_vigencia": F.date_sub(day, 1), "is_current": F.lit(False)})
+    kept = current.join(closing, "socio_id_origen", "left_anti")
+    new_rows = with_surrogate_key(opened, "socio_key", start=start)
+    return kept.select(*MEMBER_COLUMNS).union(new_rows.select(*MEMBER_COLUMNS)), closed.select(*MEMBER_COLUMNS)
 
 
 def snapshot_cuts(snapshots: DataFrame) -> list[dt.date]:

@@ -162,3 +162,21 @@ def payment_retry_outcomes(payments: DataFrame) -> DataFrame:
         F.col("reintentos").cast("long"), F.col("reintentos_ok").cast("long"),
         F.col("fecha_recuperacion").isNotNull().alias("recuperado"), "fecha_recuperacion",
         F.datediff("fecha_recuperacion", "primer_fallo").alias("dias_hasta_recuperar"))
+
+
+def double_charges(payments: DataFrame) -> DataFrame:
+    """Months in which a subscription was charged successfully more than once.
+
+    A payment staged several times is one charge, worth its greatest amount. Reversals
+    and free charges are left out. ``exceso`` is all but the greatest charge of the month.
+    """
+    month = F.trunc("fecha_pago", "month").alias("mes")
+    charges = (payments.where((F.col("estado_pago") == "OK") & (F.col("monto_pagado") > 0)
+                              & F.col("subscription_id").isNotNull() & F.col("fecha_pago").isNotNull())
+               .groupBy("subscription_id", month, "payment_id").agg(F.max("monto_pagado").alias("pagado")))
+    months = charges.groupBy("subscription_id", "mes").agg(
+        F.count("*").alias("cobros"), F.sum("pagado").cast("decimal(24,2)").alias("pagado"),
+        F.max("pagado").alias("mayor"), F.array_sort(F.collect_list("payment_id")).alias("payment_ids"))
+    return months.where("cobros > 1").select(
+        "subscription_id", "mes", "cobros", "pagado",
+        (F.col("pagado") - F.col("mayor")).cast("decimal(24,2)").alias("exceso"), "payment_ids")

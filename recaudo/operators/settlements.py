@@ -235,3 +235,34 @@ def settlement_instalment_profile(subscriptions: DataFrame, payments: DataFrame,
         F.when(F.col("dias_n") > 0, F.col("dias_suma").cast("double") / F.col("dias_n"))
         .alias("dias_entre_promedio"),
         F.col("dias_entre_max").cast("int"))
+
+
+def payout_statement(subscriptions: DataFrame, payments: DataFrame, settlements: DataFrame,
+                     organizaciones: DataFrame) -> DataFrame:
+    """What providers settled for each organization, per month of settlement.
+
+    A payment may be staged several times, and under several subscriptions. It belongs to
+    an organization if all known ones that it leads to are the same; otherwise its money is
+    listed under organization NULL, for clarification. So each peso is in one row.
+    ``abonado_anterior`` is the part whose payment, at its earliest date, is of an earlier month.
+
+    Subscriptions are reduced to the range of their organizations and settlements to their
+    payment and month before the joins, so neither side multiplies the other.
+    """
+    named = organizaciones.select("organizacion_id", "nombre_org")
+    reached = (subscriptions.select("subscription_id", "organizacion_id").join(named, "organizacion_id")
+               .groupBy("subscription_id").agg(F.min("organizacion_id").alias("desde"), F.max("organizacion_id").alias("hasta")))
+    owners = (payments.select("payment_id", "subscription_id", "fecha_pago").join(reached, "subscription_id", "left")
+              .groupBy("payment_id").agg(F.min("desde").alias("desde"), F.max("hasta").alias("hasta"),
+                                         F.min("fecha_pago").alias("fecha_pago")))
+    settled = (settlements.where(F.col("fecha_abono").isNotNull()).distinct()
+               .groupBy("payment_id", F.trunc("fecha_abono", "month").alias("mes"))
+               .agg(F.coalesce(F.sum("monto_abonado"), F.lit(0)).alias("abonado")))
+    rows = settled.join(owners, "payment_id", "left").select(
+        F.when(F.col("desde") == F.col("hasta"), F.col("desde")).alias("organizacion_id"), "mes", "payment_id", "abonado",
+        F.when(F.col("fecha_pago") < F.col("mes"), F.col("abonado")).otherwise(0).alias("anterior"))
+    months = rows.groupBy("organizacion_id", "mes").agg(
+        F.count("payment_id").alias("pagos"), F.sum("abonado").cast(MONEY_SUM).alias("abonado"),
+        F.sum("anterior").cast(MONEY_SUM).alias("abonado_anterior"))
+    return months.join(named, "organizacion_id", "left").select(
+        "organizacion_id", "mes", "nombre_org", "pagos", "abonado", "abonado_anterior")

@@ -3,7 +3,8 @@ and refresh only the fact quarters the batch touches.
 
 The merge is an upsert by ``payment_id``: the winning valid line of each id
 (latest arrival, then greatest file name, then greatest line number) replaces
-every staged row of that id; other rows stay as they are, repeats included.
+every staged row of that id; other rows stay as they are, repeats included, and so do
+the files of all quarters that no changed payment was or is dated in.
 Lines that fail validation are written to a quarantine folder with their file,
 line and reason and change nothing. A re-delivered file has the same lines, so
 merging it again gives the same table.
@@ -17,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from recaudo.operators import fact
-from recaudo.plans import fact_store
+from recaudo.plans import fact_store, payment_store
 from recaudo.plans.audit import ERROR, OK, AuditEntry, AuditLog, now
 from recaudo.plans.store import TableStore
 from recaudo.sources import incoming
@@ -29,26 +30,31 @@ STALE = "anio int, trimestre int"
 
 
 def merge_incoming(store: TableStore, lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Upsert valid ``lines`` into the stored ``payments`` table; return it."""
+    """Upsert valid ``lines`` into the payments stored by quarter; return them all."""
     incoming.validation_failures(lines).write.mode("append").parquet(quarantine_path)
-    merged = incoming.merge_payments(store.read("payments"), lines)
-    store.replace("payments", merged)
-    return store.read("payments")
+    paths, _ = payment_store.merged_parts(store, lines)
+    store.publish(paths)
+    return payment_store.read_payments(store)
 
 
-def build_fact(store: TableStore, as_of: dt.date | str | None = None, mode: str = fact.CLASSIC) -> None:
-    """Store the whole fact, quarter by quarter, as the base of later refreshes."""
-    tables = {name: store.read(name) for name in EXTRACT_ORDER}
+def build_fact(store: TableStore, as_of: dt.date | str | None = None, mode: str = fact.CLASSIC,
+               tables: dict[str, DataFrame] | None = None) -> None:
+    """Store payments and the whole fact, quarter by quarter, as the base of later refreshes.
+
+    Both come from ``tables``, or from the store's own staging tables."""
+    tables = tables or {name: store.read(name) for name in EXTRACT_ORDER}
+    payment_store.store_payments(store, tables["payments"])
     fact_store.write_quarters(store, fact.fact_collections(tables, mode, as_of))
 
 
 def refresh_fact(spark: SparkSession, store: TableStore, lines: DataFrame,
-                 as_of: dt.date | str | None = None, mode: str = fact.CLASSIC) -> DataFrame:
+                 as_of: dt.date | str | None = None, mode: str = fact.CLASSIC,
+                 tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Merge ``lines`` into payments, then rewrite only the touched quarters of the
     stored fact. Returns the whole stored fact after the refresh.
 
     A quarter is touched when a replaced or added payment is dated in it, before
-    or after the merge. Touched quarters are published together with the merged
+    or after the merge; only the payments of these quarters are read. Touched quarters are published together with the merged
     payments and cleared once the fact is written, so a run that fails in between is
     made good by the next. One load audit row is appended.
     """
@@ -56,15 +62,14 @@ def refresh_fact(spark: SparkSession, store: TableStore, lines: DataFrame,
     run_id, started = uuid.uuid4().hex, now()
     try:
         incoming.validation_failures(lines).write.mode("append").parquet(f"{store.root}/_quarantine")
-        before = store.read("payments")
-        path = store.write_version("payments", incoming.merge_payments(before, lines))
-        winners = incoming.latest_valid_lines(lines).select("payment_id").distinct()
-        stale = fact_store.touched_quarters(before, spark.read.parquet(path), winners)
+        paths, touched = payment_store.merged_parts(store, lines)
+        stale = touched - {payment_store.UNDATED}
         if store.exists(STALE_TABLE):
             stale |= {tuple(r) for r in store.read(STALE_TABLE).collect()}
-        store.publish({"payments": path, STALE_TABLE: store.write_version(
+        store.publish(paths | {STALE_TABLE: store.write_version(
             STALE_TABLE, spark.createDataFrame(sorted(stale), STALE))})
-        tables = {name: store.read(name) for name in EXTRACT_ORDER}
+        tables = dict(tables or {name: store.read(name) for name in EXTRACT_ORDER})
+        tables["payments"] = payment_store.read_payments(store, stale)
         fact_store.write_quarters(store, fact_store.fact_for_quarters(tables, stale, mode, as_of), stale)
         store.replace(STALE_TABLE, spark.createDataFrame([], STALE))
     except Exception as exc:

@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.operators import (dimensions, fact, keys, kpis, lifecycle, members, quality,
-                               settlements)
+from recaudo.operators import (dimensions, fact, forecast, keys, kpis, lifecycle, members,
+                               quality, settlements)
 from recaudo.operators import payments as payments_ops
-from recaudo.plans import fact_store, history, incremental, warehouse
+from recaudo.plans import fact_store, history, incremental, master, payment_store, warehouse
 from recaudo.plans.audit import AuditLog
 from recaudo.plans.store import TableStore
 from recaudo.session import run_folder
@@ -308,20 +309,26 @@ def settlement_instalment_profile(spark: SparkSession, root: str) -> DataFrame:
                                                      stg.settlements)
 
 
+def subscription_survival_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return kpis.subscription_survival(stg.subscriptions, stg.captadores, CUTOFF)
+
+
+def organization_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.payout_statement(stg.subscriptions, stg.payments, stg.settlements, stg.organizaciones)
+
+
+def double_charges(spark: SparkSession, root: str) -> DataFrame:
+    return payments_ops.double_charges(Staging(spark, root).payments)
+
+
 # Jobs that write: each call works in a new folder below the shared folder.
 
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, run_folder(spark, label))
 
 
-def _staged_store(spark: SparkSession, root: str, label: str) -> TableStore:
-    """A new store holding the staging tables of ``root`` as published tables."""
-    store = _store(spark, label)
-    store.publish({name: store.write_version(name, table)
-                   for name, table in staged_tables(spark, root).items()})
-    return store
-
-
 def member_history_from_snapshots(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "member-history")
     return history.apply_cuts(spark, store, Staging(spark, root).socio_snapshots)
@@ -334,17 +341,45 @@ def current_member_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    store = _staged_store(spark, root, "dimensions")
-    return warehouse.build_dimensions(spark, store, AS_OF)
+    return warehouse.build_dimensions(spark, _store(spark, "dimensions"), AS_OF, staged_tables(spark, root))
 
 
 def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    store = _staged_store(spark, root, "warehouse")
+    store = _store(spark, "warehouse")
     audit = AuditLog(spark, f"{store.root}/_audit")
-    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CLASSIC)
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CLASSIC, staged_tables(spark, root))
     return warehouse.stored_fact_with_ids(store)
 
 
+def warehouse_with_member_history(spark: SparkSession, root: str) -> DataFrame:
+    store = _store(spark, "warehouse-history")
+    audit = AuditLog(spark, f"{store.root}/_audit")
+    tables = staged_tables(spark, root, [name for name in EXTRACT_ORDER if name != "socios"])
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CORRECTED, tables, Staging(spark, root).socio_snapshots)
+    return warehouse.stored_fact_with_versions(store)
+
+
+def member_master_merge(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    ids = stg.socios.select("socio_id", "rut").union(stg.socio_snapshots.select("socio_id", "rut"))
+    people = master.merge_members(_store(spark, "member-master"), ids)
+    return master.giving_per_person(people, stg.subscriptions, stg.payments)
+
+
+def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for 2025 Q1 to 2026 Q1. They are stored with their summed errors over 2025,
+    which are also logged."""
+    stg = Staging(spark, root)
+    store = _store(spark, "forecast")
+    store.replace("recaudacion", forecast.quarterly_collections(stg.subscriptions, stg.payments))
+    real = store.read("recaudacion")
+    store.replace("pronostico", forecast.forecast_collections(real, (2025, 1), (2026, 1)))
+    store.replace("pronostico_error", forecast.forecast_errors(store.read("pronostico"), real))
+    errors = store.read("pronostico_error").first()
+    logging.getLogger(__name__).info("forecasts of 2025 were off by %s in all, the quarter before by %s", *errors)
+    return store.read("pronostico")
+
+
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     lines = Staging(spark, root).pagos_entrantes
     audit = AuditLog(spark, f"{run_folder(spark, 'coerce')}/_audit")
@@ -355,16 +390,16 @@ def coerce_types(spark: SparkSession, root: str) -> DataFrame:
 def incremental_payment_merge(spark: SparkSession, root: str) -> DataFrame:
     stg = Staging(spark, root)
     store = _store(spark, "payment-merge")
-    store.replace("payments", stg.payments)
+    payment_store.store_payments(store, stg.payments)
     return incremental.merge_incoming(store, stg.pagos_entrantes,
                                       f"{store.root}/_quarantine")
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str) -> DataFrame:
-    store = _staged_store(spark, root, "fact-refresh")
-    incremental.build_fact(store, AS_OF)
+    tables, store = staged_tables(spark, root), _store(spark, "fact-refresh")
+    incremental.build_fact(store, AS_OF, tables=tables)
     return incremental.refresh_fact(spark, store, Staging(spark, root).pagos_entrantes,
-                                    AS_OF)
+                                    AS_OF, tables=tables)
 
 
 def quarter_backfill(spark: SparkSession, root: str) -> DataFrame:

@@ -40,6 +40,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: list[str] = []
 
     @property
     def manifest_path(self) -> str:
@@ -74,6 +75,7 @@ class TableStore:
                       partition_by: list[str] | None = None) -> str:
         """Write ``df`` to a new, not yet visible folder of table ``name``."""
         path = f"{self.root}/{name}/v-{new_version()}"
+        self._written.append(path)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -98,3 +100,30 @@ class TableStore:
         paths = {name: self.write_version(name, df) for name, df in frames.items()}
         self.publish(paths)
         return paths
+
+    def versions(self, name: str) -> list[str]:
+        """The folders of table ``name`` found in storage, whole or partial, visible or not."""
+        found = self._files().globStatus(self._path(f"{self.root}/{name}/v-*"))
+        return sorted(status.getPath().toString() for status in found or [])
+
+    def clean_up(self) -> list[str]:
+        """Delete what this store wrote and no visible table needs: superseded versions and
+        those of failed writes. Returns the deleted folders.
+
+        Only folders that this object made itself are deleted, so those of another process
+        stay, and so do the manifest and anything else below the root. Call it between loads:
+        a version written but not yet published counts as abandoned. Visible tables can be read
+        throughout; a DataFrame of an older version can't be read any more.
+        """
+        visible = [f"{path}/" for path in self.current().values()]
+        superseded = [path for path in self._written if not any(used.startswith(f"{path}/") for used in visible)]
+        for path in superseded:
+            self._files().delete(self._path(path), True)
+        self._written = [path for path in self._written if path not in superseded]
+        return superseded
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._path(self.root).getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.operators import dimensions, fact
+from recaudo.plans import history
 from recaudo.plans.audit import ERROR, OK, AuditEntry, AuditLog, now
 from recaudo.plans.store import TableStore
 from recaudo.sources.staging import EXTRACT_ORDER
 
 TIME_TABLE = "dim_tiempo"
-FACT_TABLE = "fact_recaudacion_trimestral"
+FACT_TABLE = "fact_ciclo_recaudacion"
 DIMENSION_ORDER = ["dim_organizacion", "dim_plan", "dim_metodo_pago", "dim_psp",
                    "dim_socio", "dim_captador"]
 
@@ -33,15 +34,18 @@ def staging_frames(store: TableStore) -> dict[str, DataFrame]:
 
 def write_dimensions(store: TableStore, tables: dict[str, DataFrame],
                      as_of: dt.date | str | None) -> dict[str, str]:
-    """Write the six entity dimensions as unpublished versions."""
+    """Write the entity dimensions of all given tables as unpublished versions."""
     dims = dimensions.entity_dimensions(tables, as_of)
-    return {name: store.write_version(name, dims[name]) for name in DIMENSION_ORDER}
+    return {name: store.write_version(name, dims[name]) for name in DIMENSION_ORDER if name in dims}
 
 
 def build_dimensions(spark: SparkSession, store: TableStore,
-                     as_of: dt.date | str | None = None) -> DataFrame:
-    """Rebuild and publish the six entity dimensions together; summarise them."""
-    paths = write_dimensions(store, staging_frames(store), as_of)
+                     as_of: dt.date | str | None = None,
+                     tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rebuild and publish the six entity dimensions together; summarise them.
+
+    They are built from ``tables``, or from the store's own staging tables."""
+    paths = write_dimensions(store, tables or staging_frames(store), as_of)
     store.publish(paths)
     frames = []
     for name in DIMENSION_ORDER:
@@ -61,21 +65,30 @@ def build_dimensions(spark: SparkSession, store: TableStore,
 
 def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
                    as_of: dt.date | str | None = None,
-                   mode: str = fact.CLASSIC) -> dict[str, str]:
-    """Rebuild dimensions and fact from the published staging tables.
+                   mode: str = fact.CLASSIC, tables: dict[str, DataFrame] | None = None,
+                   snapshots: DataFrame | None = None) -> dict[str, str]:
+    """Rebuild dimensions and fact from the published staging tables, or from ``tables``.
 
     Returns the published folders. One ``load`` audit row is appended, OK or
     ERROR with the message; an error is raised again after logging.
+
+    With ``snapshots``, full member extracts by cut, the member dimension keeps its
+    history: cuts not merged yet are merged and published first, and each fact row then
+    has the key of the member version of its quarter.
     """
     started = now()
     try:
-        tables = staging_frames(store)
+        tables = tables or staging_frames(store)
+        versions = None
+        if snapshots is not None:
+            versions = history.apply_cuts(spark, store, snapshots)
+            tables = {name: table for name, table in tables.items() if name != "socios"}
         paths = write_dimensions(store, tables, as_of)
         paths[TIME_TABLE] = store.write_version(TIME_TABLE,
                                                 dimensions.dim_time(tables["payments"]))
-        stored = {name: spark.read.parquet(paths[name]) for name in DIMENSION_ORDER}
+        stored = {name: spark.read.parquet(paths[name]) for name in DIMENSION_ORDER if name in paths}
         rows = fact.fact_rows(tables, mode, as_of, dimensions=stored,
-                              time=spark.read.parquet(paths[TIME_TABLE]))
+                              time=spark.read.parquet(paths[TIME_TABLE]), member_versions=versions)
         paths[FACT_TABLE] = store.write_version(
             FACT_TABLE, rows.select(*fact.STORED_FACT_COLUMNS))
         store.publish(paths)
@@ -107,3 +120,20 @@ def stored_fact_with_ids(store: TableStore) -> DataFrame:
         F.col("_trimestre").alias("trimestre"), "nombre_trimestre",
         "organizacion_id_origen", "plan_id_origen", "metodopago_id_origen",
         "psp_id_origen", "socio_id_origen", "captador_id_origen", *fact.MEASURES)
+
+
+def stored_fact_with_versions(store: TableStore) -> DataFrame:
+    """The stored fact with each member as it was in the row's quarter."""
+    members = history.read_history(store).select(
+        "socio_key", F.col("socio_id_origen").alias("socio_id"), "comuna", F.col("estado").alias("estado_socio"),
+        "fecha_inicio_vigencia")
+    return store.read(FACT_TABLE).join(members, "socio_key").select(
+        "subscription_id_origen", "anio", "trimestre", "socio_id", "comuna", "estado_socio", "fecha_inicio_vigencia",
+        "monto_intentado", "monto_cobrado_ok", "monto_abonado", "intentos_cobro", "exito_trimestre")
+
+
+def stored_versions(store: TableStore) -> DataFrame:
+    """``tabla``, visible rows (``filas``) and copies in storage (``versiones``) of each warehouse table."""
+    rows = [(name, store.read(name).count(), len(store.versions(name)))
+            for name in [TIME_TABLE, *DIMENSION_ORDER, FACT_TABLE]]
+    return store.spark.createDataFrame(rows, "tabla string, filas long, versiones long")

@@ -156,7 +156,7 @@ def test_member_cuts_can_come_again(spark, store):
     assert versions(history.apply_cuts(spark, store, snapshots, "restarted")) == whole
     with pytest.raises(ValueError):
         history.apply_cuts(spark, store, snapshots.withColumn("fecha_corte", F.lit(dt.date(2025, 5, 1))))
-    assert versions(store.read(history.HISTORY_TABLE)) == whole
+    assert versions(history.read_history(store)) == whole
 
 
 def test_keys_do_not_depend_on_the_plan(spark, data_dir):
