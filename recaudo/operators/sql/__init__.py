@@ -2,7 +2,7 @@
 
 Each file states in plain SQL what the matching DataFrame builder returns; the
 tests run both and compare the results. A file may use another report as a
-subquery by writing its name in double braces, as in ``{{fact_corrected}}``.
+subquery by writing its name in double braces, as in ``{{dim_time}}``.
 """
 
 from __future__ import annotations

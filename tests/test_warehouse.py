@@ -14,31 +14,36 @@ from pyspark.sql import functions as F
 
 from recaudo.operators import dimensions, fact, kpis
 from recaudo.operators.keys import with_surrogate_key
-from recaudo.plans import fact_store, history, incremental, ingest, warehouse
+from recaudo.plans import fact_store, history, incremental, ingest, payment_store, warehouse
 from recaudo.plans.audit import AuditLog
 from recaudo.plans.store import TableStore
 from recaudo.session import run_folder
 from recaudo.sources import convert, csv
 from recaudo.sources.staging import EXTRACT_ORDER, SCHEMAS
 
-AS_OF = "2024-06-30"
+AS_OF = "2023-10-01"
 EXTRACTS = {
-    "socios": ["1,1-9,M,40,Lota,2022-01-01,activo", "2,2-7,F,,,2021-01-01,", "3,,,,,,", "4,4-3,F,30,Lebu,2023-01-01,baja"],
-    "subscriptions": ["101,1,1,1,1,1,1,2022-03-10,,activa", "102,2,2,1,2,1,1,2021-06-15,,activa",
-                      "103,3,1,2,1,2,2,2020-01-20,,activa", "104,4,3,3,3,1,3,2023-02-18,,suspendida"],
-    "payments": ["1,101,2024-01-05,5000,5000,OK,PAC", "2,101,2024-02-05,5000,5000,OK,PAC",
-                 "3,102,2024-02-15,10000,0,FAIL,TC", "4,103,2024-03-10,5000,5000,OK,PAC",
-                 "5,104,2024-03-08,12000,12000,OK,TD"],
-    "settlements": ["1,1,2024-01-06,5000,1", "2,2,2024-02-06,5000,1", "3,4,2024-03-11,5000,1", "4,5,2024-03-09,12000,1"],
-    "planes": ["1,A,5000,mensual,x", "2,B,10000,mensual,x", "3,C,12000,mensual,x"],
-    "organizaciones": ["1,Uno,,,A,", "2,Dos,,,B,", "3,Tres,,,C,"],
-    "metodos_pago": ["1,PAC,,a", "2,TC,,a", "3,TD,,a"],
-    "psp": ["1,P,CL,auto", "2,Q,CL,auto"],
-    "captadores": ["1,R,web,,,", "2,S,web,,,", "3,T,web,,,"],
+    "socios": ["11,7654321-6,F,61,Arica,2022-05-04,activo", "12,,M,35,Ovalle,2022-11-20,baja", "13,,,,,,activo"],
+    # 7002 is cancelled in the third quarter.
+    "subscriptions": ["7001,11,4,21,8,5,31,2023-02-01,,activa", "7002,12,6,22,9,5,,2022-11-20,2023-08-15,cancelada",
+                      "7003,13,4,22,8,6,32,2023-05-02,,activa"],
+    "payments": ["501,7001,2023-05-10,3000,3000,OK,PAC", "502,7001,2023-06-10,3000,0,FAIL,PAC", "503,7001,2023-07-10,3000,3000,OK,PAC",
+                 "504,7002,2023-06-20,8500,8500,OK,TD", "505,7003,2023-09-05,1990,1990,OK,PAC", "505,7003,2023-09-05,1990,1990,OK,PAC",
+                 "506,7002,2023-07-20,8500,0,FAIL,TD"],
+    # 504 is settled in two parts.
+    "settlements": ["901,501,2023-05-12,2900,2", "902,504,2023-06-22,5000,2", "903,504,2023-07-02,3300,12", "904,503,2023-07-11,3000,1"],
+    "planes": ["4,Semilla,3000,mensual,fijo", "6,Bosque,8500,mensual,fijo"],
+    "organizaciones": ["21,Casa Abierta,,Norte,B,", "22,Refugio,,Sur,C,2019-03-01"],
+    "metodos_pago": ["8,PAC,Banco Uno,cuenta", "9,TD,,tarjeta"],
+    "psp": ["5,Paga Ya,CL,diaria", "6,Cobro Sur,CL,semanal"],
+    "captadores": ["31,Ana P,calle,,,", "32,Leo M,web,,,"],
 }
-FACT = {  # attempted, collected, settled, attempts, success, mean delay, ticket
-    101: (10000, 10000, 10000, 2, True, 1.0, 5000.0), 102: (10000, 0, 0, 1, False, None, 0.0),
-    103: (5000, 5000, 5000, 1, True, 1.0, 5000.0), 104: (12000, 12000, 12000, 1, True, 1.0, 12000.0)}
+# Attempted, collected, settled, attempts, success, mean delay and ticket, by subscription and quarter of 2023.
+CORRECTED = {
+    (7001, 2): (6000, 3000, 2900, 2, True, 2.0, 1500.0), (7001, 3): (3000, 3000, 3000, 1, True, 1.0, 3000.0),
+    (7002, 2): (8500, 8500, 8300, 1, True, 7.0, 8500.0), (7002, 3): (8500, 0, 0, 1, False, None, 0.0),
+    (7003, 3): (3980, 3980, 0, 2, True, None, 1990.0)}
+CLASSIC = CORRECTED | {(7002, 2): (17000, 17000, 8300, 2, True, 7.0, 8500.0)}
 MEASURES = ["monto_intentado", "monto_cobrado_ok", "monto_abonado", "intentos_cobro", "exito_trimestre",
             "dias_hasta_abono_promedio", "ticket_promedio"]
 
@@ -64,7 +69,7 @@ def loaded(spark, store):
 
 
 def measured(rows):
-    return {r.subscription_id_origen: tuple(r[m] for m in MEASURES) for r in rows.collect()}
+    return {(r.subscription_id_origen, r.trimestre): tuple(r[m] for m in MEASURES) for r in rows.collect()}
 
 
 def test_extract_then_load(spark, loaded):
@@ -74,12 +79,32 @@ def test_extract_then_load(spark, loaded):
     assert {(r.archivo_fuente, r.registros_insertados) for r in log if r.proceso == "extract"} == {
         (name, len(lines)) for name, lines in EXTRACTS.items()}
     assert [r.estado for r in log] == ["OK"] * 10
-    assert measured(warehouse.stored_fact_with_ids(store)) == FACT
-    assert [tuple(r)[1:] for r in store.read(warehouse.TIME_TABLE).collect()] == [
-        (2024, 1, dt.date(2024, 1, 1), dt.date(2024, 3, 31), "T1 2024", True, False)]
+    assert measured(warehouse.stored_fact_with_ids(store)) == CLASSIC
+    assert [tuple(r)[1:] for r in store.read(warehouse.TIME_TABLE).orderBy("tiempo_key").collect()] == [
+        (2023, 2, dt.date(2023, 4, 1), dt.date(2023, 6, 30), "T2 2023", False, False),
+        (2023, 3, dt.date(2023, 7, 1), dt.date(2023, 9, 30), "T3 2023", False, False)]
+
+
+def test_kpis_of_the_corrected_fact(spark, loaded):
+    store, _, _ = loaded
     tables = {name: store.read(name) for name in EXTRACT_ORDER}
-    corrected = fact.fact_collections(tables, fact.CORRECTED, AS_OF)
-    assert measured(corrected) == FACT
+    rows = fact.fact_collections(tables, fact.CORRECTED, AS_OF)
+    assert measured(rows) == CORRECTED
+    assert {(r.subscription_id_origen, r.trimestre): (r.retencion_trimestral, r.churn_trimestral, r.antiguedad_suscripcion_trimestres)
+            for r in rows.collect()} == {(7001, 2): (1, 0, 2), (7001, 3): (1, 0, 3), (7002, 2): (1, 0, 3), (7002, 3): (0, 1, 4), (7003, 3): (1, 0, 2)}
+    revenue = kpis.quarterly_revenue(rows, tables["organizaciones"])
+    assert sorted(map(tuple, revenue.collect())) == [
+        (2023, 2, 21, "Casa Abierta", 6000, 3000, 2900, 1), (2023, 2, 22, "Refugio", 8500, 8500, 8300, 1),
+        (2023, 3, 21, "Casa Abierta", 3000, 3000, 3000, 1), (2023, 3, 22, "Refugio", 12480, 3980, 0, 2)]
+    assert sorted(map(tuple, kpis.average_ticket(rows).collect())) == [
+        (2023, 2, 5, 11500, 3, 11500 / 3), (2023, 3, 5, 3000, 2, 1500), (2023, 3, 6, 3980, 2, 1990)]
+    assert sorted(map(tuple, kpis.success_rate(rows).collect())) == [
+        (2023, 2, 4, 1, 1, 1), (2023, 2, 6, 1, 1, 1), (2023, 3, 4, 2, 2, 1), (2023, 3, 6, 1, 0, 0)]
+    assert sorted(map(tuple, kpis.top_organizations(revenue, 1).collect())) == [
+        (2023, 2, 1, 22, "Refugio", 8500), (2023, 3, 1, 22, "Refugio", 3980)]
+    assert sorted(map(tuple, kpis.quarter_over_quarter(revenue).collect())) == [
+        (21, 2023, 2, 3000, None, None, None), (21, 2023, 3, 3000, 3000, 0, 0),
+        (22, 2023, 2, 8500, None, None, None), (22, 2023, 3, 3980, 8500, -4520, -4520 / 8500)]
 
 
 def test_a_bad_file_keeps_what_was_there(spark, loaded):
@@ -111,27 +136,113 @@ LINE = ("archivo string, linea bigint, extraido_en timestamp, payment_id string,
         "fecha_pago string, monto_intentado string, monto_pagado string, estado_pago string, metodo_pago string")
 
 
-def test_refresh_empties_quarters_and_repairs_itself(spark, loaded, monkeypatch):
+def subscriptions_by_quarter(rows):
+    return {(r.subscription_id_origen, r.anio, r.trimestre) for r in rows.collect()}
+
+
+def test_refresh_rewrites_touched_quarters_and_repairs_itself(spark, loaded, monkeypatch):
     store, _, _ = loaded
     incremental.build_fact(store, AS_OF)
-    moved = [("f", i, dt.datetime(2025, 1, 1), str(i), s, "2025-01-05", "7", "7", "OK", "PAC")
-             for i, s in ((1, "101"), (2, "101"), (3, "102"), (4, "103"))]
+    # All payments of the second quarter move to 2024.
+    moved = [("f", i, dt.datetime(2024, 2, 1), p, s, "2024-01-05", "7", "7", "OK", "PAC")
+             for i, (p, s) in enumerate([("501", "7001"), ("502", "7001"), ("504", "7002")])]
     first = store.current()
-    incremental.refresh_fact(spark, store, spark.createDataFrame(moved, LINE), AS_OF)
-    rows = fact_store.read_quarters(store)
-    assert {(r.subscription_id_origen, r.anio) for r in rows.collect()} == {(101, 2025), (102, 2025), (103, 2025), (104, 2024)}
-    assert set(first) < set(store.current())
-
-    last = [("g", 5, dt.datetime(2025, 2, 1), "5", "104", "2025-05-05", "7", "7", "OK", "PAC")]
+    rows = incremental.refresh_fact(spark, store, spark.createDataFrame(moved, LINE), AS_OF)
+    third = {(sub, 2023, 3) for sub in (7001, 7002, 7003)}
+    assert subscriptions_by_quarter(rows) == third | {(7001, 2024, 1), (7002, 2024, 1)}
+    for table in (fact_store.FACT_TABLE, payment_store.PAYMENTS):
+        changed = {name for name, path in store.current().items() if name.startswith(f"{table}/") and first.get(name) != path}
+        assert changed == {f"{table}/2023-2", f"{table}/2024-1"}
+
+    last = [("g", 5, dt.datetime(2024, 6, 1), "505", "7003", "2024-05-05", "7", "7", "OK", "PAC")]
     with monkeypatch.context() as patch:
         patch.setattr(fact_store, "write_quarters", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             incremental.refresh_fact(spark, store, spark.createDataFrame(last, LINE), AS_OF)
-    untouched = store.current()[f"{fact_store.FACT_TABLE}/2025-1"]
+    untouched = store.current()[f"{fact_store.FACT_TABLE}/2024-1"]
     rows = incremental.refresh_fact(spark, store, spark.createDataFrame([], LINE), AS_OF)
-    assert {(r.subscription_id_origen, r.anio, r.trimestre) for r in rows.collect()} == {
-        (101, 2025, 1), (102, 2025, 1), (103, 2025, 1), (104, 2025, 2)}
-    assert store.current()[f"{fact_store.FACT_TABLE}/2025-1"] == untouched
+    assert subscriptions_by_quarter(rows) == {
+        (7001, 2023, 3), (7002, 2023, 3), (7001, 2024, 1), (7002, 2024, 1), (7003, 2024, 2)}
+    assert store.current()[f"{fact_store.FACT_TABLE}/2024-1"] == untouched
+
+
+def test_the_newest_line_wins_in_whichever_batch_it_comes(spark, loaded):
+    store, _, _ = loaded
+    payment_store.store_payments(store, store.read("payments"))
+
+    def merge(day, amount, payment="505", date="2023-09-05"):
+        line = ("f", 1, dt.datetime(2024, 1, day), payment, "7003", date, amount, amount, "OK", "PAC")
+        incremental.merge_incoming(store, spark.createDataFrame([line], LINE), f"{store.root}/bad")
+        return sorted((r.payment_id, r.monto_pagado, r.fecha_pago) for r in payment_store.read_payments(store).where(
+            "payment_id in (505, 600)").collect())
+
+    day = dt.date(2023, 9, 5)
+    assert merge(9, "10") == [(505, 10, day)]
+    assert merge(8, "20") == [(505, 10, day)]  # arrived before what is stored
+    assert merge(9, "30") == [(505, 30, day)]
+    assert merge(9, "x") == [(505, 30, day)]
+    assert merge(10, "40", date="NA") == [(505, 40, None)]
+    assert merge(1, "50", "600") == [(505, 40, None), (600, 50, day)]
+    assert payment_store.read_payments(store).count() == 7
+
+
+def test_fact_with_members_as_they_were(spark, loaded):
+    store, audit, _ = loaded
+    columns = "fecha_corte date, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["socios"].fields)
+
+    def cut(day, *members):
+        return [(day, key, None, None, None, town, joined, "activo") for key, town, joined in members]
+
+    early, june, september, later = dt.date(2020, 1, 1), dt.date(2023, 6, 30), dt.date(2023, 9, 1), dt.date(2024, 1, 1)
+    # 11 moves, 12 joins after its first payment, and 13 is in no extract.
+    first = cut(june, (11, "Arica", early)) + cut(september, (11, "Iquique", early), (12, "Ovalle", september))
+    tables = {name: store.read(name) for name in EXTRACT_ORDER if name != "socios"}
+
+    def towns(rows):
+        warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CORRECTED, tables, spark.createDataFrame(rows, columns))
+        found = warehouse.stored_fact_with_versions(store).collect()
+        return sorted((r.subscription_id_origen, r.trimestre, r.comuna, r.fecha_inicio_vigencia) for r in found)
+
+    want = [(7001, 2, "Arica", early), (7001, 3, "Iquique", september), (7002, 2, "Ovalle", september), (7002, 3, "Ovalle", september)]
+    assert towns(first) == want
+    closed = {name: path for name, path in store.current().items() if name.startswith(f"{history.HISTORY_TABLE}/")}
+    assert towns(first + cut(later, (11, "Lota", early), (12, None, september))) == want
+    assert closed.items() < store.current().items()
+
+
+def test_clean_up_deletes_only_what_nothing_needs(spark, loaded):
+    store, audit, _ = loaded
+    incremental.build_fact(store, AS_OF)
+    warehouse.load_warehouse(spark, store, audit, AS_OF)
+    warehouse.load_warehouse(spark, store, audit, AS_OF)
+    abandoned = store.write_version(warehouse.FACT_TABLE, spark.range(3))
+    other = TableStore(spark, store.root)
+    foreign = other.write_version(warehouse.TIME_TABLE, spark.range(3))
+    before = {name: store.read(name).count() for name in store.current()}
+    deleted = store.clean_up()
+    assert abandoned in deleted and foreign not in deleted and len(deleted) == 9
+    assert {name: store.read(name).count() for name in store.current()} == before
+    assert {r.tabla: r.versiones for r in warehouse.stored_versions(store).collect()} == {
+        name: 1 + (name == warehouse.TIME_TABLE) for name in [warehouse.TIME_TABLE, *warehouse.DIMENSION_ORDER, warehouse.FACT_TABLE]}
+    assert store.clean_up() == [] and other.clean_up() == [foreign]
+    assert audit.read().where("proceso = 'load'").count() == 2
+
+
+def test_bad_lines_are_set_aside(spark, store):
+    audit = AuditLog(spark, f"{store.root}/_audit")
+    lines = EXTRACTS | {"payments": [*EXTRACTS["payments"], "507,7001,2023-02-30,1,1,OK,PAC", f"x,7001,2023-05-05,1,1,OK,{'m' * 51}",
+                                     "508,NA,,,,null,"]}
+    files = {name: write_csv(spark, f"{store.root}/in/{name}", name, own) for name, own in lines.items()}
+    ingest.ingest_valid_lines(spark, store, audit, files, f"{store.root}/aside")
+    aside = spark.read.parquet(f"{store.root}/aside").collect()
+    assert sorted((r.archivo, r.tabla, r.columna, r.valor, r.motivo) for r in aside) == [
+        ("payments", "payments", "fecha_pago", "2023-02-30", "tipo"), ("payments", "payments", "metodo_pago", "m" * 51, "longitud"),
+        ("payments", "payments", "payment_id", "x", "tipo")]
+    assert all('"subscription_id":"7001"' in r.linea for r in aside)
+    assert {r.archivo_fuente: (r.estado, r.registros_origen, r.registros_insertados) for r in audit.read().collect()} == {
+        name: ("OK", len(own), len(own) - 2 * (name == "payments")) for name, own in lines.items()}
+    warehouse.load_warehouse(spark, store, audit, AS_OF)
+    assert measured(warehouse.stored_fact_with_ids(store)) == CLASSIC
 
 
 def test_member_cuts_can_come_again(spark, store):
