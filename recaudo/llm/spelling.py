@@ -3,8 +3,8 @@
 Two words with one edit between them keep most of their bigrams. Each word therefore
 names two pivots, rare bigrams that don't overlap: one edit can't change both. Words are
 indexed by their rarest bigrams, their gram prefix, and a pivot is looked up in that
-index. The edit lies on one side of the pivot, so the word up to it, or from it on, must
-be the same in both words; that is part of the key. What is found is then verified.
+index. Positions are limited: the edit lies on one side of the pivot, so the word up to it,
+or from it on, must be the same in both words. What is found is then verified.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ BUCKETS = 1 << 16
 #: One edit changes two bigrams at most, so of the three rarest one stays, and two of them don't overlap.
 PREFIX = 3
 PIVOTS = 2
+#: If what is left of a word beside a pivot has more letters, an edit leaves its first or its last two as they are.
+ENDS = 3
 
 
 def document_words(docs: DataFrame, least: int = LEAST_LETTERS) -> DataFrame:
@@ -69,8 +71,9 @@ def pivots(places: list[int], costs: list[int], count: int = PIVOTS) -> list[int
 
 
 def _keys(frame: DataFrame, counts: np.ndarray) -> DataFrame:
-    """The index: a row per word, bigram of its prefix, and side that may be the same in
-    another word. ``pivot`` tells which are looked up, ``last`` how common its prefix gets."""
+    """The index: a row per word, bigram of its prefix, and part that may be the same in
+    another word: all on one side of the bigram, and two letters at an end of the other side.
+    ``pivot`` tells which rows are looked up, ``last`` how common the prefix gets."""
     def work(batch):
         rows = []
         for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist(), strict=True):
@@ -81,13 +84,17 @@ def _keys(frame: DataFrame, counts: np.ndarray) -> DataFrame:
             chosen = pivots(prefix, [ranks[place][0] for place in prefix])
             order = last[0] * BUCKETS + last[1]
             for place in prefix:
-                for side, piece in enumerate((word[:place + 2], word[place:])):
-                    piece = xxhash.xxh3_64_intdigest(piece, side) - 2**63  # short, however long a word is
-                    rows.append((word, n, piece, own[place], order, place in chosen))
-        names = ("word", "n", "piece", "gram", "last", "pivot")
+                for side, (same, rest) in enumerate(((word[:place + 2], word[place + 2:]), (word[place:], word[:place]))):
+                    looked_up, short = place in chosen, len(rest) <= ENDS
+                    # Words of a pair differ by one letter at most in length, so those near the border have both.
+                    ends = [(1, rest[:2]), (2, rest[-2:])] if len(rest) >= ENDS else []
+                    for which, end in [*ends, *[(0, "")] * (len(rest) <= ENDS + 1)]:
+                        key = xxhash.xxh3_64_intdigest(f"{end} {same}", 3 * side + which) - 2**63
+                        rows.append((word, n, key, order, looked_up and short == (which == 0)))
+        names = ("word", "n", "key", "last", "pivot")
         return dict(zip(names, zip(*rows, strict=True) if rows else [[]] * len(names), strict=True))
 
-    return map_batches(frame, work, "word string, n long, piece long, gram int, last long, pivot boolean")
+    return map_batches(frame, work, "word string, n long, key long, last long, pivot boolean")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -104,7 +111,7 @@ def near_words(words: DataFrame) -> DataFrame:
     index = words.sparkSession.read.parquet(path)
     a, b = index.where("pivot").alias("a"), index.alias("b")
     found = a.join(b, F.expr("""
-        a.piece = b.piece and a.gram = b.gram and a.last <= b.last and a.word <> b.word
+        a.key = b.key and a.last <= b.last and a.word <> b.word
         and abs(length(a.word) - length(b.word)) <= 1 and levenshtein(a.word, b.word, 1) = 1"""))
     return found.select(F.explode(F.array(*[F.struct(
         F.col(f"{one}.word").alias("word"), F.col(f"{two}.word").alias("other"), F.col(f"{two}.n").alias("other_n"))
