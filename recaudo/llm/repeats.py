@@ -7,6 +7,10 @@ wherever they lie, so suffixes need comparing only with those that start at the
 anchor. Windows in a row with one anchor make a stretch, and most repeated stretches
 are equal as a whole. For the rest, the suffixes of an anchor are sorted, and a
 stack-scan of their common prefixes yields the interval tree of their repeats.
+
+A line that many texts hold is an anchor in all of them. But a window reaches far
+beyond its anchor on one side at least, so stretches only meet if they agree on all of
+that side: once by what follows the anchor, and once by what comes before it.
 """
 
 from __future__ import annotations
@@ -26,10 +30,10 @@ LENGTH = 400
 GRAM = 64
 #: Texts are scanned in parts of so many windows; the place in a part takes 24 bits of a hash.
 PART = 1 << 23
-#: Most different stretches of one anchor that a task compares; more have all their windows counted.
+#: Most different stretches of one anchor and side that a task compares; more have all their windows counted.
 GROUP_LIMIT = 50_000
 
-STRETCHES = "text_id binary, doc_id long, gram long, content long, anchor int, first int, last int"
+STRETCHES = "text_id binary, doc_id long, gram long, content long, anchor int, first int, last int, after long, before long"
 SPANS = "text_id binary, start int, end int"
 
 
@@ -55,8 +59,13 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int, int, int]]:
-    """Hash of the anchor, hash of the content, anchor, first and last window of each stretch."""
+def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int | None, ...]]:
+    """Hash of the anchor, hash of the content, anchor, first and last window of each stretch.
+
+    Two more hashes are of the anchor with what any window has on its longer side: after it
+    and before it, or none where the stretch doesn't reach so far.
+    """
+    side = (length - GRAM + 1) // 2  # of the bytes beside an anchor, half or more are on one side
     for base in range(0, len(text) - length + 1, PART):
         data = np.frombuffer(text, np.uint8)[base:base + PART + length - 1]
         hashes = gram_hashes(data)
@@ -68,7 +77,12 @@ def stretches(text: bytes, length: int = LENGTH) -> Iterator[tuple[int, int, int
         grams = hashes[anchors[firsts]].view(np.int64).tolist()
         for gram, anchor, first, last in zip(grams, anchors[firsts].tolist(), firsts.tolist(), lasts.tolist(), strict=True):
             content = xxhash.xxh3_64_intdigest(text[base + first:base + last + length]) - 2**63
-            yield gram, content, base + anchor, base + first, base + last
+            after = before = None
+            if last + length - anchor >= GRAM + side:
+                after = xxhash.xxh3_64_intdigest(text[base + anchor:base + anchor + GRAM + side], 1) - 2**63
+            if anchor - first >= side:
+                before = xxhash.xxh3_64_intdigest(text[base + anchor - side:base + anchor + GRAM], 2) - 2**63
+            yield gram, content, base + anchor, base + first, base + last, after, before
 
 
 def shared(a: bytes, b: bytes) -> int:
@@ -172,15 +186,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group_limit: int = GRO
     found = spark.read.schema(STRETCHES).parquet(path)
 
     contents = found.groupBy("gram", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("text_id", "doc_id", "anchor", "first", "last")).alias("one"))
+        F.count("*").alias("times"),
+        F.min(F.struct("text_id", "doc_id", "anchor", "first", "last", "after", "before")).alias("one"))
     again = contents.where("times > 1").select("gram", "content")
     whole = found.join(again, ["gram", "content"]).select(
         "text_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
-    # Anchors with different stretches, one of which at least isn't repeated as a whole.
-    mixed = contents.groupBy("gram").agg(F.count("*").alias("members"), F.min("times").alias("least")).where(
+    # Sides with different stretches, one of which at least isn't repeated as a whole.
+    sides = contents.select("times", "one.*", F.explode(F.array_compact(F.array("one.after", "one.before"))).alias("gram"))
+    mixed = sides.groupBy("gram").agg(F.count("*").alias("members"), F.min("times").alias("least")).where(
         "members > 1 and least = 1").select("gram", "members")
-    chosen = contents.join(mixed, "gram").select("gram", "members", "one.*")
+    chosen = sides.join(mixed, "gram").select("gram", "members", "text_id", "doc_id", "anchor", "first", "last")
     place = [F.col("first") + 1, F.col("last") - F.col("first") + length]
     held = (texts.withColumnRenamed("doc_id", "own_id").join(
         chosen.withColumnRenamed("text_id", "chosen_id"),
