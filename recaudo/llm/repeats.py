@@ -188,7 +188,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group_limit: int = GRO
     contents = found.groupBy("gram", "content").agg(
         F.count("*").alias("times"),
         F.min(F.struct("text_id", "doc_id", "anchor", "first", "last", "after", "before")).alias("one"))
-    again = contents.where("times > 1").select("gram", "content")
+    # Stored, so that a passage which very many texts hold can be joined by many tasks.
+    contents.where("times > 1").select("gram", "content").write.parquet(path.replace("/stretches", "/again"))
+    again = spark.read.parquet(path.replace("/stretches", "/again"))
     whole = found.join(again, ["gram", "content"]).select(
         "text_id", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
 
