@@ -65,8 +65,12 @@ def payment_detail(subscriptions: DataFrame, payments: DataFrame,
     paid = payments.select("payment_id", "subscription_id", "fecha_pago",
                            "monto_intentado", "monto_pagado", "estado_pago")
     settled = settlements.select("payment_id", "monto_abonado", "dias_hasta_abono")
-    detail = (subscriptions.select("subscription_id", *SUBSCRIPTION_REFS)
-              .join(paid.join(settled, "payment_id", "left"), "subscription_id", "left"))
+    held = subscriptions.select("subscription_id", *SUBSCRIPTION_REFS)
+    # Subscriptions without payments are added apart: Spark splits the payments of a hot
+    # subscription in an inner join, but not on the right of a left one.
+    idle = held.join(paid.select("subscription_id").distinct(), "subscription_id", "left_anti")
+    detail = held.join(paid.join(settled, "payment_id", "left"), "subscription_id").unionByName(
+        idle, allowMissingColumns=True)
     return detail.select(
         "subscription_id", "organizacion_id", "plan_id", "metodopago_id", "psp_id",
         "socio_id", "captador_id", "fecha_pago", "monto_intentado", "monto_pagado",
