@@ -28,7 +28,10 @@ def nightly_refresh(spark: SparkSession, store: TableStore, audit: AuditLog,
     try:
         warehouse.load_warehouse(spark, store, audit, as_of)
     except Exception:
-        pass  # logged by the load; the previous warehouse stays published
+        # A failed load is logged, and the previous warehouse stays published. Anything
+        # that left no entry, such as a log that can't be written, is raised.
+        if audit.read().join(before, "run_id", "left_anti").where("proceso = 'load'").isEmpty():
+            raise
     return (audit.read().join(before, "run_id", "left_anti")
             .select("proceso", "estado", "archivo_fuente", "registros_origen",
                     "registros_insertados", "fecha_inicio", "fecha_fin", "mensaje"))

@@ -78,10 +78,6 @@ def settlement_rollup(spark: SparkSession, root: str) -> DataFrame:
     return settlements.settlement_rollup(Staging(spark, root).settlements)
 
 
-def fact_collections(spark: SparkSession, root: str) -> DataFrame:
-    return fact.fact_collections(staged_tables(spark, root), fact.CLASSIC, AS_OF)
-
-
 def fact_corrected(spark: SparkSession, root: str) -> DataFrame:
     return fact.fact_collections(staged_tables(spark, root), fact.CORRECTED, AS_OF)
 
@@ -351,6 +347,15 @@ def load_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.stored_fact_with_ids(store)
 
 
+def fact_collections(spark: SparkSession, root: str) -> DataFrame:
+    """The fact as the warehouse load stores it with its dimensions, read back with natural ids."""
+    store = _store(spark, "fact")
+    audit = AuditLog(spark, f"{store.root}/_audit")
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CLASSIC, staged_tables(spark, root))
+    stored = warehouse.stored_fact_with_ids(store, fact.LIFECYCLE)
+    return stored.withColumnsRenamed({f"{ref}_origen": ref for ref in fact.SUBSCRIPTION_REFS}).select(*fact.FACT_COLUMNS)
+
+
 def warehouse_with_member_history(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, "warehouse-history")
     audit = AuditLog(spark, f"{store.root}/_audit")

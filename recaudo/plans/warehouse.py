@@ -100,8 +100,10 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
     return paths
 
 
-def stored_fact_with_ids(store: TableStore) -> DataFrame:
-    """The stored fact joined to its stored dimensions, natural ids for keys."""
+def stored_fact_with_ids(store: TableStore, extra: list[str] | None = None) -> DataFrame:
+    """The stored fact joined to its stored dimensions, natural ids for keys. ``extra`` names
+    more of its columns to return."""
+    extra = extra or []
     fact_rows = store.read(FACT_TABLE)
     time = store.read(TIME_TABLE).select("tiempo_key", F.col("anio").alias("_anio"),
                                          F.col("trimestre").alias("_trimestre"),
@@ -119,7 +121,7 @@ def stored_fact_with_ids(store: TableStore) -> DataFrame:
         "subscription_id_origen", F.col("_anio").alias("anio"),
         F.col("_trimestre").alias("trimestre"), "nombre_trimestre",
         "organizacion_id_origen", "plan_id_origen", "metodopago_id_origen",
-        "psp_id_origen", "socio_id_origen", "captador_id_origen", *fact.MEASURES)
+        "psp_id_origen", "socio_id_origen", "captador_id_origen", *fact.MEASURES, *extra)
 
 
 def stored_fact_with_versions(store: TableStore) -> DataFrame:

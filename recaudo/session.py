@@ -44,12 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder jobs write their tables, checkpoints and streaming
     state to, so that a lost executor or a restarted driver finds them again.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse folder, which the cluster shares as well.
+    It is ``spark.checkpoint.dir`` when the cluster names one, else the SQL warehouse
+    folder. On a cluster that folder must not be a local path, which other machines
+    would not see: ``ValueError`` is raised then.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/recaudo-work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("/", "file:")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        path = f"{warehouse.rstrip('/')}/recaudo-work"
     return path.rstrip("/")
 
 

@@ -18,6 +18,10 @@ def same_multiset(a, b) -> None:
     assert b.exceptAll(a).count() == 0
 
 
+def plain_fact(spark, root):
+    return fact.fact_collections(queries.staged_tables(spark, root), fact.CLASSIC, queries.AS_OF)
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def root(request, data_dir):
     return os.path.join(data_dir, request.param)
@@ -25,7 +29,7 @@ def root(request, data_dir):
 
 def test_quarter_backfill_equals_fact_quarter(spark, root):
     got = queries.quarter_backfill(spark, root)
-    want = queries.fact_collections(spark, root).where(
+    want = plain_fact(spark, root).where(
         (F.col("anio") == 2024) & (F.col("trimestre") == 3))
     same_multiset(got, want)
 
@@ -35,9 +39,13 @@ def test_partitioned_export_round_trip(spark, root):
                   queries.fact_corrected(spark, root))
 
 
+def test_stored_fact_equals_the_plain_one(spark, root):
+    same_multiset(queries.fact_collections(spark, root), plain_fact(spark, root))
+
+
 def test_load_warehouse_matches_fact(spark, root):
     got = queries.load_warehouse(spark, root)
-    want = queries.fact_collections(spark, root)
+    want = plain_fact(spark, root)
     renamed = got.select(
         "subscription_id_origen", "anio", "trimestre",
         *[F.col(f"{c}_origen").alias(c) for c in fact.SUBSCRIPTION_REFS
