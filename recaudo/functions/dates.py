@@ -44,3 +44,13 @@ def date_quarter_index(date: Column | str) -> Column:
 
 def month_start(date: Column | str) -> Column:
     return F.trunc(date, "month")
+
+
+def index_year(index: Column | str) -> Column:
+    """Year of a quarter that ``quarter_index`` numbered."""
+    return F.floor(((F.col(index) if isinstance(index, str) else index) - 1) / 4).cast("int")
+
+
+def index_quarter(index: Column | str) -> Column:
+    """Quarter of the year, 1 to 4, of a quarter that ``quarter_index`` numbered."""
+    return (((F.col(index) if isinstance(index, str) else index) - 1) % 4 + 1).cast("int")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(24,2)"
@@ -266,3 +266,28 @@ def payout_statement(subscriptions: DataFrame, payments: DataFrame, settlements:
         F.sum("anterior").cast(MONEY_SUM).alias("abonado_anterior"))
     return months.join(named, "organizacion_id", "left").select(
         "organizacion_id", "mes", "nombre_org", "pagos", "abonado", "abonado_anterior")
+
+
+def match_unidentified(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """For each settlement of an unknown payment, the unsettled payments that it could belong to.
+
+    A candidate succeeded, is worth the settled amount, was made the stated number of days
+    before the settlement, and has no settlement of its own. The only candidate is proposed
+    if no other settlement could claim it as well.
+
+    Settlements and payments meet by amount and day. Candidates are listed, and claims to
+    them counted, once for each amount and day, however many settlements share these.
+    """
+    key = ["monto_abonado", "fecha_pago"]
+    unknown = settlements.distinct().join(payments.select("payment_id").distinct(), "payment_id", "left_anti").select(
+        "settlement_id", "monto_abonado", F.date_sub("fecha_abono", F.col("dias_hasta_abono")).alias("fecha_pago"))
+    claims = unknown.groupBy(*key).agg(F.count("*").alias("reclamos"))
+    free = (payments.where("estado_pago = 'OK'").select("payment_id", F.col("monto_pagado").alias("monto_abonado"), "fecha_pago")
+            .distinct().join(claims, key).join(settlements.select("payment_id").distinct(), "payment_id", "left_anti"))
+    claimed = F.sum("reclamos").over(Window.partitionBy("payment_id"))
+    found = free.withColumn("reclamos", claimed).groupBy(*key).agg(
+        F.array_sort(F.collect_list("payment_id")).alias("candidatos"), F.max("reclamos").alias("reclamos"))
+    only = (F.size("candidatos") == 1) & (F.col("reclamos") == 1)
+    return unknown.join(found, key, "left").select(
+        "settlement_id", "monto_abonado", F.coalesce("candidatos", F.array().cast("array<long>")).alias("candidatos"),
+        F.when(only, F.col("candidatos")[0]).alias("payment_id_propuesto"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.operators.members import merge_member_cut, snapshot_cuts
+from recaudo.plans.erasure import without_erased
 from recaudo.plans.store import TableStore
 
 HISTORY_TABLE = "dim_socio_historia"
@@ -27,13 +28,15 @@ def apply_cuts(spark: SparkSession, store: TableStore, snapshots: DataFrame,
 
     Exact repeat rows of a cut are dropped first, leaving one row per member. Cuts
     merged before are skipped. A new cut older than those raises ``ValueError`` before
-    anything is written: what it says has been overtaken.
+    anything is written: what it says has been overtaken. Members erased from the store
+    come in without their personal data.
     """
     applied = f"{table}_cortes"
     merged = dict(map(tuple, store.read(applied).collect())) if store.exists(applied) else {}
     waiting = [cut for cut in snapshot_cuts(snapshots) if cut not in merged]
     if merged and waiting and waiting[0] < max(merged):
         raise ValueError(f"the cut of {waiting[0]} is older than the merged cut of {max(merged)}")
+    snapshots = without_erased(store, snapshots)
     for cut_date in waiting:
         current = store.read(table) if merged else spark.createDataFrame([], VERSION_SCHEMA)
         cut = (snapshots.where(F.col("fecha_corte") == F.lit(cut_date))

@@ -16,10 +16,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recaudo.operators import (dimensions, fact, forecast, keys, kpis, lifecycle, members,
-                               quality, settlements)
+from recaudo.operators import (dimensions, fact, forecast, giving, keys, kpis, lapse, lifecycle, members,
+                               quality, reported, settlements)
 from recaudo.operators import payments as payments_ops
-from recaudo.plans import fact_store, history, incremental, master, payment_store, warehouse
+from recaudo.plans import erasure, fact_store, history, incremental, master, payment_store, warehouse
 from recaudo.plans.audit import AuditLog
 from recaudo.plans.store import TableStore
 from recaudo.session import run_folder
@@ -319,6 +319,16 @@ def double_charges(spark: SparkSession, root: str) -> DataFrame:
     return payments_ops.double_charges(Staging(spark, root).payments)
 
 
+def unidentified_settlement_matching(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return settlements.match_unidentified(stg.payments, stg.settlements)
+
+
+def giving_movement_bridge(spark: SparkSession, root: str) -> DataFrame:
+    stg = Staging(spark, root)
+    return giving.giving_movements(stg.subscriptions, stg.payments, (2025, 4))
+
+
 # Jobs that write: each call works in a new folder below the shared folder.
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -385,6 +395,49 @@ def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
     return store.read("pronostico")
 
 
+def lapse_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores for 2025 Q1 to 2026 Q1. They are stored with their errors over 2025, which are also logged."""
+    stg = Staging(spark, root)
+    store = _store(spark, "lapse-risk")
+    store.replace("riesgo", lapse.lapse_risks(stg.subscriptions, stg.payments, (2025, 1), (2026, 1)))
+    store.replace("riesgo_error", lapse.risk_errors(store.read("riesgo")))
+    errors = store.read("riesgo_error").first()
+    logging.getLogger(__name__).info("mean squared error of the scores of 2025: %s; of their overall share: %s", *errors)
+    return store.read("riesgo")
+
+
+def annual_donation_certificates(spark: SparkSession, root: str) -> DataFrame:
+    """Certificates of all years. Donations that can't be certified are stored with the reason."""
+    stg = Staging(spark, root)
+    store = _store(spark, "certificates")
+    store.replace("donaciones", giving.donations(stg.payments, stg.subscriptions, stg.socios, stg.organizaciones))
+    donated = store.read("donaciones")
+    store.replace("donaciones_sin_certificado", donated.where("motivo is not null").select("payment_id", "anio", "donado", "motivo"))
+    return giving.donation_certificates(donated, stg.organizaciones)
+
+
+def collections_as_reported(spark: SparkSession, root: str) -> DataFrame:
+    """Collections as known at each month end from January 2025 to January 2026, from stored payment versions."""
+    stg = Staging(spark, root)
+    store = _store(spark, "as-reported")
+    store.replace("pagos_versiones", reported.payment_versions(stg.payments, stg.pagos_entrantes))
+    return reported.collections_at_month_ends(store.read("pagos_versiones"), dt.date(2025, 1, 31), dt.date(2026, 1, 31))
+
+
+def member_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Load warehouse and member history, erase the members who left, and return the stored member rows."""
+    store = _store(spark, "erasure")
+    audit = AuditLog(spark, f"{store.root}/_audit")
+    tables, snapshots = staged_tables(spark, root), Staging(spark, root).socio_snapshots
+    store.replace_all({"socios": tables["socios"], "socio_snapshots": snapshots})
+    warehouse.load_warehouse(spark, store, audit, AS_OF, fact.CLASSIC, tables)
+    history.apply_cuts(spark, store, snapshots)
+    erasure.erase_members(store, audit, erasure.members_who_left(snapshots))
+    rows = store.read("socios").withColumn("fecha_corte", F.lit(None).cast("date")).withColumn("tabla", F.lit("socios"))
+    return rows.unionByName(store.read("socio_snapshots").withColumn("tabla", F.lit("socio_snapshots"))).select(
+        "tabla", "fecha_corte", "socio_id", *members.SNAPSHOT_ATTRIBUTES)
+
+
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
     lines = Staging(spark, root).pagos_entrantes
     audit = AuditLog(spark, f"{run_folder(spark, 'coerce')}/_audit")

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recaudo.operators import dimensions, fact
-from recaudo.plans import history
+from recaudo.plans import erasure, history
 from recaudo.plans.audit import ERROR, OK, AuditEntry, AuditLog, now
 from recaudo.plans.store import TableStore
 from recaudo.sources.staging import EXTRACT_ORDER
@@ -28,6 +29,16 @@ DIMENSION_ORDER = ["dim_organizacion", "dim_plan", "dim_metodo_pago", "dim_psp",
                    "dim_socio", "dim_captador"]
 
 
+class IncompleteDelivery(ValueError):
+    """The new fact lacks too much of what the visible one holds, so it was not published."""
+
+    def __init__(self, lost: list[tuple[int, int]], rows: int):
+        quarters = ", ".join(f"T{quarter} {year}" for year, quarter in lost)
+        super().__init__(f"too many charges are missing in {quarters}; the warehouse was left unchanged")
+        self.lost = lost
+        self.rows = rows
+
+
 def staging_frames(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in EXTRACT_ORDER}
 
@@ -66,7 +77,7 @@ def build_dimensions(spark: SparkSession, store: TableStore,
 def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
                    as_of: dt.date | str | None = None,
                    mode: str = fact.CLASSIC, tables: dict[str, DataFrame] | None = None,
-                   snapshots: DataFrame | None = None) -> dict[str, str]:
+                   snapshots: DataFrame | None = None, most_lost: float | None = None) -> dict[str, str]:
     """Rebuild dimensions and fact from the published staging tables, or from ``tables``.
 
     Returns the published folders. One ``load`` audit row is appended, OK or
@@ -75,6 +86,9 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
     With ``snapshots``, full member extracts by cut, the member dimension keeps its
     history: cuts not merged yet are merged and published first, and each fact row then
     has the key of the member version of its quarter.
+
+    With ``most_lost``, say 0.1, ``IncompleteDelivery`` is raised instead of publishing if a quarter
+    has lost more than that share of its charges since the last load.
     """
     started = now()
     try:
@@ -83,6 +97,8 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
         if snapshots is not None:
             versions = history.apply_cuts(spark, store, snapshots)
             tables = {name: table for name, table in tables.items() if name != "socios"}
+        elif "socios" in tables:
+            tables = tables | {"socios": erasure.without_erased(store, tables["socios"])}
         paths = write_dimensions(store, tables, as_of)
         paths[TIME_TABLE] = store.write_version(TIME_TABLE,
                                                 dimensions.dim_time(tables["payments"]))
@@ -91,6 +107,10 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
                               time=spark.read.parquet(paths[TIME_TABLE]), member_versions=versions)
         paths[FACT_TABLE] = store.write_version(
             FACT_TABLE, rows.select(*fact.STORED_FACT_COLUMNS))
+        if most_lost is not None and store.exists(FACT_TABLE):
+            built = spark.read.parquet(paths[FACT_TABLE])
+            if lost := lost_quarters(store.read(FACT_TABLE), built, most_lost):
+                raise IncompleteDelivery(lost, built.count())
         store.publish(paths)
     except Exception as exc:
         audit.append(uuid.uuid4().hex, [AuditEntry(
@@ -100,6 +120,46 @@ def load_warehouse(spark: SparkSession, store: TableStore, audit: AuditLog,
     return paths
 
 
+def lost_quarters(visible: DataFrame, built: DataFrame, most_lost: float) -> list[tuple[int, int]]:
+    """Quarters of the ``visible`` fact that lose more than the share ``most_lost`` of their charge
+    attempts in the ``built`` one; a quarter that is missing there loses all."""
+    def attempts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("anio", "trimestre").agg(F.coalesce(F.sum("intentos_cobro"), F.lit(0)).alias(name))
+
+    both = attempts(visible, "antes").join(attempts(built, "ahora"), ["anio", "trimestre"], "left")
+    lost = F.col("antes") - F.coalesce("ahora", F.lit(0))
+    share = F.lit(str(most_lost)).cast("decimal(10,6)")  # exact, so that a tenth is a tenth
+    return [tuple(row) for row in both.where(lost > share * F.col("antes")).select("anio", "trimestre")
+            .orderBy("anio", "trimestre").collect()]  # bounded by the calendar
+
+
+@dataclass(frozen=True)
+class GuardedLoad:
+    """What became of a guarded load: the quarters that lost too much and the fact rows it built."""
+
+    lost: list[tuple[int, int]]
+    rows: int
+
+    @property
+    def published(self) -> bool:
+        return not self.lost
+
+
+def load_if_complete(spark: SparkSession, store: TableStore, audit: AuditLog, as_of: dt.date | str | None = None,
+                     mode: str = fact.CLASSIC, tables: dict[str, DataFrame] | None = None,
+                     most_lost: float = 0.1) -> GuardedLoad:
+    """Load the warehouse, but keep the visible one if the delivery turns out to be incomplete.
+
+    A refused load is logged like a failed one, with the quarters that lost too much, and its
+    tables are never visible. The first load has nothing to compare with.
+    """
+    try:
+        paths = load_warehouse(spark, store, audit, as_of, mode, tables, most_lost=most_lost)
+    except IncompleteDelivery as refused:
+        return GuardedLoad(refused.lost, refused.rows)
+    return GuardedLoad([], spark.read.parquet(paths[FACT_TABLE]).count())
+
+
 def stored_fact_with_ids(store: TableStore, extra: list[str] | None = None) -> DataFrame:
     """The stored fact joined to its stored dimensions, natural ids for keys. ``extra`` names
     more of its columns to return."""
