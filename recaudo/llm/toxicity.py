@@ -33,6 +33,9 @@ SMOOTHING = 20
 SCALE = 50.0
 #: An n-gram gets a vector if the words that hold it are in so many texts, words counted apart.
 LEAST_SEEN = 10
+#: They must also mark a class: the toxic texts among these must be so many standard deviations
+#: off what chance would give. Otherwise, few labels would teach mostly words that mean nothing.
+LEAST_MARKED = 4.0
 EPOCHS = 100
 RATE = 0.02
 DECAY = 4e-4
@@ -126,7 +129,10 @@ def _evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
     word_of_gram = np.repeat(np.arange(len(sizes)), sizes)
     gram_weight = 1 / np.repeat(sizes, sizes)
     spread = np.bincount(gram, seen[word_of_gram], BUCKETS)
-    common = spread[gram] >= LEAST_SEEN
+    toxic_share = labels[doc].mean()
+    toxic = np.bincount(gram, np.bincount(word, labels[doc], len(seen))[word_of_gram], BUCKETS)
+    chance = np.sqrt(np.maximum(spread, 1) * max(toxic_share * (1 - toxic_share), 1e-9))
+    common = ((spread >= LEAST_SEEN) & (np.abs(toxic - spread * toxic_share) >= LEAST_MARKED * chance))[gram]
     gram, word_of_gram, gram_weight = gram[common], word_of_gram[common], gram_weight[common]
     used, gram = np.unique(gram, return_inverse=True)
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())

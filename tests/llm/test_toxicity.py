@@ -40,6 +40,14 @@ def test_new_texts_and_misspellings(model, prose):
         assert np.mean(right) > 0.95
 
 
+def test_few_toxic_labels_suffice(prose):
+    labels = [int(i % 10 == 0) for i in range(400)]
+    few = toxicity.train([text_of(prose, i, toxic) for i, toxic in enumerate(labels)], labels, 0.1)
+    right = {toxic: np.mean([(few.score(text_of(prose, i, toxic)) >= 0.5) == toxic for i in range(5_000, 5_200)])
+             for toxic in (False, True)}
+    assert right[True] > 0.8 and right[False] > 0.95
+
+
 def test_odd_texts_get_a_score(table, model):
     rows = toxicity.score_documents(table([(1, None), (2, ""), (None, "a"), (4, "!" * 100_000)]).withColumnRenamed(
         "source", "score"), model)
