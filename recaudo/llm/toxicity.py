@@ -9,15 +9,20 @@ holds still shares most n-grams, and so most of its vector, with the right spell
 from __future__ import annotations
 
 import re
-from array import array
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recaudo.llm.batches import whole_text
+from recaudo.session import run_folder
 
 WORD = re.compile(r"\w+")
 GRAMS = (4, 5, 6)
@@ -86,87 +91,107 @@ def sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str], toxic: list[int], toxic_share: float) -> ToxicityModel:
-    """Fit vectors and weights to labelled texts; ``toxic_share`` is the share of
-    toxic texts to expect, which calibration weighs the classes by.
-
-    With labels of one class only, or none, every text gets that share as its score.
+@lru_cache(maxsize=50_000)
+def buckets(word: str) -> np.ndarray:
+    """The places of a word's n-grams."""
+    return np.array([bucket(gram) for gram in grams(word)], np.int32)
+
+
+def weighed_grams(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that a text's n-grams fall in, the weight of each in the text's mean
+    vector, and how many of its distinct words hold it."""
+    words = Counter(WORD.findall(text.lower()))
+    if not words:
+        return np.empty(0, np.int32), np.empty(0), np.empty(0)
+    parts = [buckets(word) for word in words]
+    sizes = np.array([len(part) for part in parts])
+    gram, times = np.concatenate(parts), np.fromiter(words.values(), float, len(words))
+    used, place = np.unique(gram, return_inverse=True)
+    weight = np.bincount(place, np.repeat(times / sizes, sizes)) * SCALE / (times.sum() + SMOOTHING)
+    return used, weight, np.bincount(place).astype(float)
+
+
+def marking_grams(sample: DataFrame) -> np.ndarray:
+    """Buckets whose n-grams are common enough in the sample's texts and mark a class."""
+    def count(batches):
+        spread, toxic, words = np.zeros(BUCKETS), np.zeros(BUCKETS), np.zeros(2)
+        for batch in batches:
+            for text, label in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+                gram, _, held = weighed_grams(text)
+                spread[gram] += held
+                toxic[gram] += held * label
+                words += held.sum(), held.sum() * label
+        seen = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_pydict({"gram": np.append(seen, BUCKETS), "spread": np.append(spread[seen], words[0]),
+                                          "toxic": np.append(toxic[seen], words[1])})
+
+    # A row per bucket, and one for all of them together.
+    rows = (sample.mapInArrow(count, "gram long, spread double, toxic double")
+            .groupBy("gram").agg(F.sum("spread").alias("spread"), F.sum("toxic").alias("toxic")).toArrow())
+    gram, spread, toxic = (rows[name].to_numpy() for name in ("gram", "spread", "toxic"))
+    total = gram == BUCKETS
+    share = toxic[total].sum() / max(spread[total].sum(), 1)
+    chance = np.sqrt(spread * max(share * (1 - share), 1e-9))
+    return np.sort(gram[~total & (spread >= LEAST_SEEN) & (np.abs(toxic - spread * share) >= LEAST_MARKED * chance)])
+
+
+def train(sample: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Fit vectors and weights to a table of ``text``, ``toxic`` and ``back``, which marks rows
+    kept back for calibration; ``toxic_share`` is the share of toxic texts to expect,
+    which calibration weighs the classes by.
+
+    Texts stay on the executors, which are asked for the weights of the n-grams that mark a
+    class. With labels of one class only, or none, every text gets the share as its score.
     """
     share = min(max(toxic_share, 1e-3), 1 - 1e-3)
-    labels = np.array(toxic, float)
-    back = np.arange(len(labels)) % round(1 / KEPT_BACK) == 0
-    if min(labels[~back].sum(), (1 - labels[~back]).sum()) == 0:
+    fitted = sample.where("not back")
+    if fitted.select("toxic").distinct().count() < 2:
         return ToxicityModel([0.0] * BUCKETS, 1.0, float(np.log(share / (1 - share))))
-    fitted = [text for text, kept in zip(texts, back, strict=True) if not kept]
-    model = ToxicityModel(_evidence(fitted, labels[~back]).tolist())
-    margins = np.array([model.margin(text) for text, kept in zip(texts, back, strict=True) if kept])
-    model.slope, model.bias = _calibrate(margins, labels[back], share)
-    model.known.clear()
+    used = marking_grams(fitted)
+
+    def weights(batches):
+        for batch in batches:
+            grams_of = [weighed_grams(text)[:2] for text in batch["text"].to_pylist()]
+            held = [np.isin(gram, used) for gram, _ in grams_of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.searchsorted(used, gram[kept]) for (gram, _), kept in zip(grams_of, held, strict=True)),
+                 pa.array(weight[kept] for (_, weight), kept in zip(grams_of, held, strict=True)), batch["toxic"]],
+                ["gram", "weight", "toxic"])
+
+    rows = fitted.select("doc_id", "text", "toxic").mapInArrow(
+        weights, "gram array<long>, weight array<double>, toxic int").toArrow()
+    sizes = pc.list_value_length(rows["gram"]).to_numpy()
+    evidence = np.zeros(BUCKETS, np.float32)
+    evidence[used] = _evidence(np.repeat(np.arange(len(sizes)), sizes), pc.list_flatten(rows["gram"]).to_numpy(),
+                               pc.list_flatten(rows["weight"]).to_numpy(), rows["toxic"].to_numpy().astype(float), len(used))
+    model = ToxicityModel(evidence.tolist())
+    back = _with_value(sample.where("back"), "margin", model, ToxicityModel.margin).select("margin", "toxic").toArrow()
+    model.slope, model.bias = _calibrate(back["margin"].to_numpy(), back["toxic"].to_numpy().astype(float), share)
     return model
 
 
-def _evidence(texts: list[str], labels: np.ndarray) -> np.ndarray:
+def _evidence(doc: np.ndarray, gram: np.ndarray, weight: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
     """Train n-gram vectors and class weights by Adam over all texts at once.
 
     Both layers are linear, so products with the weights pass through them as one
-    number per word and n-gram instead of a vector.
+    number per n-gram instead of a vector.
     """
-    doc, word, times, totals, names = _counted_words(texts)
-    seen = np.bincount(word, minlength=len(names))
-    again = seen > 1
-    if not again.any():
-        return np.zeros(BUCKETS, np.float32)
-    held = again[word]
-    doc, word, times = doc[held], (np.cumsum(again) - 1)[word[held]], times[held]
-    weight = SCALE * times / (totals[doc] + SMOOTHING)
-    places, sizes = array("i"), []
-    for name, repeated in zip(names, again, strict=True):
-        if repeated:
-            parts = grams(name)
-            places.extend(map(bucket, parts))
-            sizes.append(len(parts))
-    gram, seen = np.frombuffer(places, np.int32), seen[again]
-    word_of_gram = np.repeat(np.arange(len(sizes)), sizes)
-    gram_weight = 1 / np.repeat(sizes, sizes)
-    spread = np.bincount(gram, seen[word_of_gram], BUCKETS)
-    toxic_share = labels[doc].mean()
-    toxic = np.bincount(gram, np.bincount(word, labels[doc], len(seen))[word_of_gram], BUCKETS)
-    chance = np.sqrt(np.maximum(spread, 1) * max(toxic_share * (1 - toxic_share), 1e-9))
-    common = ((spread >= LEAST_SEEN) & (np.abs(toxic - spread * toxic_share) >= LEAST_MARKED * chance))[gram]
-    gram, word_of_gram, gram_weight = gram[common], word_of_gram[common], gram_weight[common]
-    used, gram = np.unique(gram, return_inverse=True)
     balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     weights = np.random.default_rng(0).normal(size=SIZE) / np.sqrt(SIZE)
-    values = [np.zeros((len(used), SIZE)), weights, np.zeros(1)]  # vectors, class weights, bias
+    values = [np.zeros((size, SIZE)), weights, np.zeros(1)]  # vectors, class weights, bias
     means, squares = [[np.zeros_like(v) for v in values] for _ in range(2)]
     for epoch in range(1, EPOCHS + 1):
         vectors, weights, bias = values
-        by_word = np.bincount(word_of_gram, (vectors @ weights)[gram] * gram_weight, len(seen))
-        error = balance * (sigmoid(np.bincount(doc, by_word[word] * weight, len(texts)) + bias) - labels)
-        word_error = np.bincount(word, error[doc] * weight, len(seen))
-        gram_error = np.bincount(gram, word_error[word_of_gram] * gram_weight, len(used))
+        margin = np.bincount(doc, (vectors @ weights)[gram] * weight, len(labels))
+        error = balance * (sigmoid(margin + bias) - labels)
+        gram_error = np.bincount(gram, error[doc] * weight, size)
         slopes = [np.outer(gram_error, weights) + DECAY * vectors,
                   gram_error @ vectors + DECAY * weights, error.sum(keepdims=True)]
         for value, slope, mean, square in zip(values, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope ** 2 - square)
             value -= RATE * mean / (1 - 0.9 ** epoch) / (np.sqrt(square / (1 - 0.99 ** epoch)) + 1e-8)
-    evidence = np.zeros(BUCKETS, np.float32)
-    evidence[used] = values[0] @ values[1]
-    return evidence
-
-
-def _counted_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[str]]:
-    """Text, word and count of every distinct word in each text, the words in each text,
-    and the words by number. Numbers in arrays take a tenth of what dictionaries would."""
-    numbers: dict[str, int] = {}
-    rows, totals = [np.empty((3, 0), np.int32)], []
-    for doc, text in enumerate(texts):
-        found = [numbers.setdefault(word, len(numbers)) for word in WORD.findall(text.lower())]
-        word, times = np.unique(np.array(found, np.int32), return_counts=True)
-        rows.append(np.stack([np.full_like(word, doc), word, times.astype(np.int32)]))
-        totals.append(len(found))
-    return *np.concatenate(rows, axis=1), np.array(totals), list(numbers)
+    return values[0] @ values[1]
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
@@ -192,18 +217,34 @@ def held_out(doc_id: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Train on at most ``sample`` toxic and ``sample`` clean rows, chosen by a hash of their id.
 
-    Rows without an id or a label, and those that are held out, are never used.
+    Rows without an id or a label, and those that are held out, are never used. Of texts
+    that share an id, one is.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(
-        F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+        F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
     chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
               for kind in (0, 1)]
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
     # Bounded by the sample, so it is sent to the texts.
-    few = F.broadcast(chosen[0].union(chosen[1]))
-    rows = (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-            .join(few, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").toArrow())
+    few = F.broadcast(chosen[0].union(chosen[1]).withColumn("back", rank % round(1 / KEPT_BACK) == 0))
+    spark = docs.sparkSession
+    path = f"{run_folder(spark, 'toxicity')}/sample"
+    (docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).join(few, "doc_id")
+     .groupBy("doc_id", "toxic", "back").agg(F.min("text").alias("text"))
+     .repartition(spark.sparkContext.defaultParallelism, "doc_id").write.parquet(path))
     share = known.agg(F.avg("toxic")).first()[0]
-    return train(rows["text"].to_pylist(), rows["toxic"].to_pylist(), share or 0.0)
+    return train(spark.read.parquet(path), share or 0.0)
+
+
+def _with_value(docs: DataFrame, name: str, model: ToxicityModel, value: Callable) -> DataFrame:
+    """Add what ``value`` of the model says of each text."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def of(texts):
+        return texts.map(lambda text: value(shared.value, text))
+
+    return docs.withColumn(name, of(whole_text()))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -212,13 +253,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts hold no evidence and get the score of an average clean text.
     An existing column of that name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def score(texts):
-        return texts.map(shared.value.score)
-
-    return docs.withColumn("score", score(whole_text()))
+    return _with_value(docs, "score", model, ToxicityModel.score)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -40,14 +41,53 @@ def test_new_texts_and_misspellings(model, prose):
         assert np.mean(right) > 0.95
 
 
-def test_few_toxic_labels_suffice(prose):
-    labels = [int(i % 10 == 0) for i in range(400)]
-    few = toxicity.train([text_of(prose, i, toxic) for i, toxic in enumerate(labels)], labels, 0.1)
+def test_few_toxic_labels_suffice(spark, table, prose):
+    ids = [i for i in range(1_000) if crc32(str(i).encode()) % 5][:400]
+    labels = {key: int(i % 10 == 0) for i, key in enumerate(ids)}
+    few = toxicity.fit(table([(i, text_of(prose, i, toxic)) for i, toxic in labels.items()]),
+                       spark.createDataFrame(list(labels.items()), "doc_id long, toxic int"))
     right = {toxic: np.mean([(few.score(text_of(prose, i, toxic)) >= 0.5) == toxic for i in range(5_000, 5_200)])
              for toxic in (False, True)}
     assert right[True] > 0.8 and right[False] > 0.95
 
 
+def test_training_equals_explicit_vectors(prose):
+    """The weights of n-grams, and what is learned, against a dense table and plain matrix products."""
+    texts = [text_of(prose, i, i % 3 == 0) for i in range(30)] + ["", "one one"]
+    labels = np.array([float(i % 3 == 0) for i in range(len(texts))])
+    dense = np.zeros((len(texts), toxicity.BUCKETS))
+    for row, text in enumerate(texts):
+        words = text.lower().split()
+        for word in words:
+            for gram in toxicity.grams(word):
+                dense[row, toxicity.bucket(gram)] += 1 / len(toxicity.grams(word))
+        dense[row] *= toxicity.SCALE / (len(words) + toxicity.SMOOTHING)
+        gram, weight, _ = toxicity.weighed_grams(text)
+        assert np.allclose(dense[row, gram], weight) and np.isclose(dense[row].sum(), weight.sum())
+    used = np.flatnonzero(dense.any(axis=0))
+    dense = dense[:, used]
+    doc, gram = np.nonzero(dense)
+    learned = toxicity._evidence(doc, gram, dense[doc, gram], labels, len(used))
+
+    vectors, weights, bias = np.zeros((len(used), toxicity.SIZE)), np.random.default_rng(0).normal(size=toxicity.SIZE), 0.0
+    weights /= np.sqrt(toxicity.SIZE)
+    balance = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (labels == 0).sum())
+    state = [[0.0, 0.0] for _ in range(3)]
+    for epoch in range(1, toxicity.EPOCHS + 1):
+        means = dense @ vectors
+        error = balance * (1 / (1 + np.exp(-(means @ weights + bias))) - labels)
+        slopes = [dense.T @ np.outer(error, weights) + toxicity.DECAY * vectors,
+                  means.T @ error + toxicity.DECAY * weights, error.sum()]
+        steps = []
+        for moments, slope in zip(state, slopes, strict=True):
+            moments[0] = 0.9 * moments[0] + 0.1 * slope
+            moments[1] = 0.99 * moments[1] + 0.01 * slope ** 2
+            steps.append(toxicity.RATE * moments[0] / (1 - 0.9 ** epoch)
+                         / (np.sqrt(moments[1] / (1 - 0.99 ** epoch)) + 1e-8))
+        vectors, weights, bias = vectors - steps[0], weights - steps[1], bias - steps[2]
+    assert np.allclose(learned, vectors @ weights, atol=1e-4)
+
+
 def test_odd_texts_get_a_score(table, model):
     rows = toxicity.score_documents(table([(1, None), (2, ""), (None, "a"), (4, "!" * 100_000)]).withColumnRenamed(
         "source", "score"), model)
