@@ -40,9 +40,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     spark.createDataFrame([], CACHE).write.mode("append").parquet(cache)
     texts = docs.select(F.col("doc_id"), whole_text().alias("text")).withColumn(
         "digest", content_digest(F.col("text")))
-    known = _known(spark, cache, version)
-    missing = (texts.select("digest", "text").join(known, "digest", "left_anti")
-               .groupBy("digest").agg(F.first("text").alias("text")))
+    # Digests alone tell what is missing. Their list is stored, so that Spark knows its size: a short
+    # one is sent to the texts and most of these stay where they are.
+    path = f"{run_folder(spark, 'uncounted')}/digests"
+    texts.select("digest").distinct().join(_known(spark, cache, version), "digest", "left_anti").write.parquet(path)
+    missing = (texts.groupBy("digest").agg(F.max("text").alias("text"))
+               .join(spark.read.parquet(path), "digest", "left_semi"))
 
     def count(batch):
         return {"tokenizer": [version] * batch.num_rows, "digest": batch["digest"],
