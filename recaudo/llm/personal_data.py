@@ -3,8 +3,8 @@
 Validated patterns give a base of spans that always stay. They miss data whose match
 ran into its surroundings, as two card numbers side by side do. Broader generators
 therefore propose further spans, which may overlap. Boosted trees learn from all
-documents which formats and contexts go with validated data, and a calibrated
-threshold per kind selects the proposals to add. Phone numbers without a country's
+documents which formats and contexts go with validated data. A threshold per kind, set
+on scores by trees that didn't see the text, selects the proposals to add. Phone numbers without a country's
 '+' are never validated, so words such as "call" before a number count as evidence
 too. All of it runs as SQL expressions.
 """
@@ -12,7 +12,9 @@ too. All of it runs as SQL expressions.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import groupby
 from math import prod
+from operator import itemgetter
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -34,8 +36,12 @@ BASE = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+#: A number up to 255.
+PART = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
 PROPOSED = {
     "email": r"(?<![^\s@,;<>()])[^\s@,;<>()]{1,64}@[^\s@,;<>()]{1,255}\.\p{L}{2,24}",
+    "ip": rf"(?<![0-9]){PART}(?:\.{PART}){{3}}(?![0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?:\+?[0-9]{1,3}[ .-]?\(?|\()[0-9]{2,4}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
 }
@@ -180,42 +186,51 @@ def _labelled(counts: list) -> list[tuple[int, float, float]]:
 def learn_formats(docs: DataFrame) -> list[int]:
     """Feature codes of the proposals to accept, learned from all of ``docs``.
 
-    The trees train on one weighted row per code and outcome, so their input is
-    bounded by the number of codes, not by the documents. Where all proposals have the
-    same label there is nothing to learn, and all or none are accepted.
+    Each half of the texts trains trees that score the other half, which thresholds are
+    set on; a code's own score is the mean of both. The trees train on one weighted row per
+    code and outcome, so their input is bounded by the number of codes, not by the
+    documents. Where all proposals have the same label there is nothing to learn, and all
+    or none are accepted. Where one half's do, both trees learn from all texts.
     """
-    proposals = _with_candidates(docs.select("text")).select(F.explode("_proposed").alias("p")).select("p.*")
-    counts = proposals.groupBy("code", "known").agg(F.count("*").cast("double").alias("weight")).collect()
-    labelled = _labelled(counts)
-    if len({label for _, label, _ in labelled}) < 2:
-        return sorted({code for code, label, _ in labelled if label})
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+    proposals = _with_candidates(docs.select("text")).select(half, F.explode("_proposed").alias("p")).select("half", "p.*")
+    counts = proposals.groupBy("code", "known", "half").agg(F.count("*").cast("double").alias("weight")).collect()
+    labelled = [(*row, part) for part in (0, 1) for row in _labelled([row for row in counts if row.half == part])]
+    if len({label for _, label, _, _ in labelled}) < 2:
+        return sorted({code for code, label, _, _ in labelled if label})
     size = prod(FEATURES.values())
     columns = []
     for name, values in FEATURES.items():
         size //= values
         columns.append((F.floor(F.col("code") / size) % values).cast("double").alias(name))
-    rows = docs.sparkSession.createDataFrame(labelled, "code int, label double, weight double")
+    rows = docs.sparkSession.createDataFrame(labelled, "code int, label double, weight double, half int")
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         rows.select("*", *columns)).coalesce(1)
     trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, weightCol="weight", seed=1, minInstancesPerNode=1)
-    scored = trees.fit(table).transform(table).select(
-        "code", "kind", "label", "weight", vector_to_array("probability")[1].alias("score")).collect()
+    apart = len({(label, part) for _, label, _, part in labelled}) == 4
+    scores = []
+    for part in (0, 1) if apart else (0,):
+        model = trees.fit(table.where(F.col("half") != part) if apart else table)
+        scored = model.transform(table).select(vector_to_array("probability")[1].alias("score"), *rows.columns).collect()
+        scores.append({row.code: row.score for row in scored})
+    kinds = prod(FEATURES.values()) // FEATURES["kind"]
     by_kind = defaultdict(list)
-    for row in scored:
-        by_kind[row.kind].append(row)
-    return sorted({code for rows in by_kind.values() for code in _accepted(rows)})
-
-
-def _accepted(rows: list) -> set[int]:
-    """Codes above the lowest score at which enough proposals are labelled as personal data."""
-    codes, best, right, total = [], 0, 0.0, 0.0
-    rows = sorted(rows, key=lambda row: (-row.score, row.code))
-    for i, row in enumerate(rows):
-        codes.append(row.code)
-        right, total = right + row.weight * row.label, total + row.weight
-        if (i + 1 == len(rows) or rows[i + 1].score < row.score) and right >= PRECISION * total:
-            best = i + 1
-    return set(codes[:best])
+    for code, label, weight, part in labelled:
+        by_kind[code // kinds].append((scores[part if apart else 0][code], label, weight))
+    least = {kind: _threshold(some) for kind, some in by_kind.items()}
+    return sorted(code for code in scores[0] if sum(s[code] for s in scores) / len(scores) >= least[code // kinds])
+
+
+def _threshold(scored: list[tuple[float, float, float]]) -> float:
+    """The lowest score at which enough proposals from there up are labelled as personal
+    data, given the score, label and weight of each."""
+    best, right, total = float("inf"), 0.0, 0.0
+    for score, same in groupby(sorted(scored, reverse=True), key=itemgetter(0)):
+        for _, label, weight in same:
+            right, total = right + weight * label, total + weight
+        if right >= PRECISION * total:
+            best = score
+    return best
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -61,6 +61,19 @@ def test_side_by_side_cards_are_added(table):
     assert [tuple(s) for s in found.spans] == [("card", 6, 25), ("card", 26, 45)]
 
 
+def test_addresses_behind_other_numbers_are_added(table):
+    rows = [(i, f"host ({i}.0.0.{i % 200}) is up") for i in range(200)]
+    rows += [(900, "route 400.10.0.0.1 now"), (901, "version 400.500.600.700 now")]
+    found = personal_data.find_personal_data(table(rows)).where("doc_id >= 900").orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.base_spans] for r in found] == [[], []]
+    assert [[tuple(s) for s in r.spans] for r in found] == [[("ip", 10, 18)], []]
+
+
+def test_threshold_is_where_enough_is_right():
+    assert personal_data._threshold([(0.9, 1.0, 9), (0.5, 0.0, 1), (0.4, 0.0, 1)]) == 0.5
+    assert personal_data._threshold([(0.5, 1.0, 8), (0.5, 0.0, 2)]) == float("inf")
+
+
 def test_redaction(table):
     docs = table([(1, "write to ana@mail.com or +56 9 1234 5678."), (2, None), (3, "nothing"), (3, "nothing"),
                   (None, "ñ 10.0.0.1")]).withColumn("spans", F.lit("own"))
