@@ -99,8 +99,12 @@ def repeated_words(words: np.ndarray) -> int:
     if len(words) < 4:
         return 0
     if words.max() >= 1 << 21:
-        words = np.unique(words, return_inverse=True)[1]
-    windows = words[:-2] | words[1:-1] << 21 | words[2:] << 42
+        # Pairs are numbered first, so that a window fits 64 bits however many words a text has.
+        different, words = np.unique(words, return_inverse=True)
+        pairs = np.unique(words[:-2] * len(different) + words[1:-1], return_inverse=True)[1]
+        windows = pairs * len(different) + words[2:]
+    else:
+        windows = words[:-2] | words[1:-1] << 21 | words[2:] << 42
     _, which, times = np.unique(windows, return_inverse=True, return_counts=True)
     again = np.append(times[which] > 1, [False, False])
     again[2:] |= again[:-2].copy() | again[1:-1].copy()

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -63,3 +64,9 @@ def test_a_rare_character_does_not_reject_prose(table, prose):
     assert all(rows[i].byte_share == 0 < rows[1_000 + i].byte_share for i in range(100))
     assert sum(rows[1_000 + i].kept for i in range(100)) >= sum(rows[i].kept for i in range(100)) - 1 >= 95
     assert rows[2_000].byte_share > 0.05 and not rows[2_000].kept
+
+
+def test_repeats_are_counted_among_millions_of_different_words():
+    words = np.arange((1 << 21) + 1_000)
+    assert quality.repeated_words(words) == 0
+    assert quality.repeated_words(np.append(words, [5, 6, 7])) == 6
