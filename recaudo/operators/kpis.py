@@ -234,10 +234,13 @@ def member_lifetime_value(subscriptions: DataFrame, payments: DataFrame) -> Data
 
 
 def comuna_keys(socios: DataFrame) -> DataFrame:
-    """One municipality key per member id: the smallest canonical spelling of its rows."""
-    return (socios.where(F.col("socio_id").isNotNull())
-            .select("socio_id", canonical_text("comuna").alias("comuna"))
-            .groupBy("socio_id").agg(F.min("comuna").alias("comuna")))
+    """One municipality key per member id: the smallest canonical spelling of its rows.
+
+    Each distinct spelling is made canonical once, and members look theirs up.
+    """
+    spellings = socios.select("comuna").distinct().select("comuna", canonical_text("comuna").alias("clave"))
+    return (socios.where(F.col("socio_id").isNotNull()).select("socio_id", "comuna").join(spellings, "comuna", "left")
+            .groupBy("socio_id").agg(F.min("clave").alias("comuna")))
 
 
 def revenue_by_comuna(socios: DataFrame, subscriptions: DataFrame,

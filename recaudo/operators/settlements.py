@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(24,2)"
@@ -138,19 +138,26 @@ def settlement_delays(payments: DataFrame, settlements: DataFrame) -> DataFrame:
 
 
 def settlement_delay_quantiles(subscriptions: DataFrame, payments: DataFrame,
-                               settlements: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of the actual delay per provider.
+                               settlements: DataFrame) -> DataFrame:
+    """Median and 90th percentile of the actual delay per provider, as the least delay that
+    so large a share of settlements doesn't exceed.
 
-    ``percentile_approx`` keeps a bounded summary per group; its rank error is at
-    most n / ``accuracy``.
+    Settlements are counted per subscription and delay before the provider is looked up,
+    so a busy subscription joins as a few rows. Delays are whole days, which bounds what
+    is sorted per provider by the calendar.
     """
-    delays = _delay_matches(payments, settlements).where(F.col("dias_reales").isNotNull())
-    rows = delays.join(_distinct_psp(subscriptions), "subscription_id", "left")
-    q = F.percentile_approx("dias_reales", [0.5, 0.9], accuracy)
-    return (rows.groupBy("psp_id")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-            .select("psp_id", "n", F.col("q")[0].cast("int").alias("p50"),
-                    F.col("q")[1].cast("int").alias("p90")))
+    counts = (_delay_matches(payments, settlements).where(F.col("dias_reales").isNotNull())
+              .groupBy("subscription_id", "dias_reales").agg(F.count(F.lit(1)).alias("n"))
+              .join(_distinct_psp(subscriptions), "subscription_id", "left")
+              .groupBy("psp_id", "dias_reales").agg(F.sum("n").alias("n")))
+    provider = Window.partitionBy("psp_id")
+    ranked = counts.select("psp_id", "dias_reales", "n", F.sum("n").over(provider).alias("total"),
+                           F.sum("n").over(provider.orderBy("dias_reales")).alias("hasta"))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("hasta") * 100 >= F.col("total") * percent, F.col("dias_reales"))).alias(f"p{percent}")
+
+    return ranked.groupBy("psp_id").agg(F.sum("n").alias("n"), quantile(50), quantile(90))
 
 
 def provider_fee_trend(subscriptions: DataFrame, payments: DataFrame,
