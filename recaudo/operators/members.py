@@ -7,6 +7,7 @@ is a higher-order ``aggregate`` over the digits, so no Python runs per row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,41 +17,40 @@ from recaudo.operators.dimensions import MEMBER_ATTRIBUTES, MEMBER_COLUMNS, memb
 from recaudo.operators.keys import with_surrogate_key
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once for each row however often ``use`` names it.
+
+    Spark copies an expression to each place that names it when it moves a filter towards the scan."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def rut_canonical(rut: Column) -> Column:
     """Trimmed, dots and dashes removed, 'k' upper-cased, a dash before the last
     character; NULL unless that is 7 or 8 digits, a dash and a digit or 'K'."""
-    bare = F.regexp_replace(F.regexp_replace(rut, r"^\s+|\s+$", ""), "[.\\-]", "")
-    bare = F.translate(bare, "k", "K")
-    dashed = F.concat(F.substring(bare, 1, F.length(bare) - 1), F.lit("-"),
-                      F.substring(bare, -1, 1))
-    return F.when(bare.rlike("^[0-9]{7,8}[0-9K]$"), dashed)
+    bare = F.translate(F.regexp_replace(rut, r"^\s+|\s+$", ""), "k.-", "K")
+    return _once(bare, lambda text: F.when(text.rlike("^[0-9]{7,8}[0-9K]$"), F.concat(
+        F.substring(text, 1, F.length(text) - 1), F.lit("-"), F.substring(text, -1, 1))))
 
 
 def rut_check_digit(body: Column) -> Column:
     """Modulo-11 check character of a digit string: weights 2..7 repeating from the
-    right, 11 - (sum mod 11), where 11 gives '0' and 10 gives 'K'."""
-    n = F.length(body)
-    total = F.aggregate(
-        F.sequence(F.lit(1), n), F.lit(0),
-        lambda acc, i: acc + F.substring(body, n - i + 1, 1).cast("int")
-        * (F.lit(2) + (i - 1) % 6))
-    digit = F.lit(11) - total % 11
-    return (F.when(digit == 11, "0").when(digit == 10, "K")
-            .otherwise(digit.cast("string")))
+    right, 11 - (sum mod 11), where 11 gives '0' and 10 gives 'K'.
+
+    ``body`` is evaluated once and not once per digit, as it may be costly itself."""
+    weighted = F.transform(F.split(F.reverse(body), ""), lambda digit, i: digit.cast("int") * (i % 6 + 2))
+    digits = F.array(*[F.lit(c) for c in "0K987654321"])
+    return F.aggregate(weighted, F.lit(0), lambda total, value: total + value, lambda total: F.get(digits, total % 11))
 
 
 def rut_validation(socios: DataFrame) -> DataFrame:
     """Each distinct (member, tax id) with its canonical form and a verdict:
     'nulo', 'formato', 'digito' or 'valido'."""
     pairs = socios.select("socio_id", "rut").distinct()
-    canon = rut_canonical(F.col("rut"))
-    body = F.split(F.col("rut_canonico"), "-")[0]
-    check = F.split(F.col("rut_canonico"), "-")[1]
-    with_canon = pairs.select("socio_id", "rut", canon.alias("rut_canonico"))
-    estado = (F.when(F.col("rut").isNull(), "nulo")
-              .when(F.col("rut_canonico").isNull(), "formato")
-              .when(rut_check_digit(body) != check, "digito")
-              .otherwise("valido"))
+    with_canon = pairs.select("socio_id", "rut", rut_canonical(F.col("rut")).alias("rut_canonico"))
+    estado = F.when(F.col("rut").isNull(), "nulo").otherwise(_once(F.col("rut_canonico"), lambda canon: (
+        F.when(canon.isNull(), "formato")
+        .when(rut_check_digit(F.substring_index(canon, "-", 1)) != F.substring_index(canon, "-", -1), "digito")
+        .otherwise("valido"))))
     return with_canon.select("socio_id", "rut", "rut_canonico", estado.alias("estado_rut"))
 
 

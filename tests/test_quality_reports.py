@@ -95,6 +95,14 @@ def test_tax_ids(spark):
     assert hashes[None] == ("d41d8cd98f00b204e9800998ecf8427e", 1) and hashes["123"] == ("202cb962ac59075b964b07152d234b70", 1)
 
 
+def test_a_tax_id_is_cleaned_once_and_not_for_each_digit(spark):
+    socios = rows(spark, "socios", {"socio_id": 1, "rut": "11.111.111-1"})  # made up
+    valid = members.rut_validation(socios).where("estado_rut = 'valido'").select("socio_id", "rut_canonico")
+    plan = valid._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") <= 2  # in the filter and in the result
+    assert [tuple(r) for r in valid.collect()] == [(1, "11111111-1")]
+
+
 def test_subscriptions_meet_the_current_version_of_their_member(spark):
     columns = ("socio_id_origen long, comuna string, estado string, fecha_inicio_vigencia date, is_current boolean")
     versions = spark.createDataFrame([(1, "Lota", "activo", D(2020, 1, 1), False), (1, "Lebu", "baja", D(2025, 6, 30), True),
