@@ -166,6 +166,18 @@ def test_refresh_rewrites_touched_quarters_and_repairs_itself(spark, loaded, mon
     assert store.current()[f"{fact_store.FACT_TABLE}/2024-1"] == untouched
 
 
+def joins(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ids_of_large_batches_are_not_sent_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(payment_store, "SMALL_BATCH", 2)
+    known = spark.range(9).toDF("payment_id")
+    for size, join in ((2, "BroadcastHashJoin"), (3, "SortMergeJoin")):
+        found = known.join(payment_store._ids(spark.range(size).toDF("payment_id")), "payment_id", "left_semi")
+        assert join in joins(found) and found.count() == size
+
+
 def test_the_newest_line_wins_in_whichever_batch_it_comes(spark, loaded):
     store, _, _ = loaded
     payment_store.store_payments(store, store.read("payments"))
