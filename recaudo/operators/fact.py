@@ -182,38 +182,51 @@ def _lifecycle(mode: str) -> list:
                              F.col("anio"), F.col("trimestre"))
 
 
-def _measured_subscriptions(tables: dict[str, DataFrame], mode: str) -> DataFrame:
-    """Quarter aggregates joined to every staged row of their subscription, each
-    row knowing how many staged rows share its subscription id (``k``)."""
+def _subscriptions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every staged row of each subscription, knowing how many share its id (``k``)."""
     subs = tables["subscriptions"].where(F.col("subscription_id").isNotNull())
-    subs = subs.select(
+    return subs.select(
         "subscription_id", *SUBSCRIPTION_REFS, "fecha_inicio", "fecha_fin",
         F.count(F.lit(1)).over(Window.partitionBy("subscription_id")).alias("k"))
-    agg = _payment_quarters(tables["payments"], tables["settlements"], mode)
-    return agg.join(subs, "subscription_id")
+
+
+def _measured(tables: dict[str, DataFrame], mode: str, subs: DataFrame) -> DataFrame:
+    """Quarter aggregates joined to the rows of their subscription. References are matched
+    before, on one row per subscription and not on one per quarter."""
+    return _payment_quarters(tables["payments"], tables["settlements"], mode).join(subs, "subscription_id")
 
 
 def _match(rows: DataFrame, side: DataFrame, ref: str, how: str = "inner") -> DataFrame:
-    """Join ``side`` (``_ref`` plus any payload) on the subscription reference."""
+    """Join ``side`` (``_ref`` plus any payload) on the subscription reference.
+
+    Members are many, but their ids take little room in files, by which Spark would judge
+    that they can be sent to every task; they are joined by sorting."""
+    if ref == "socio_id":
+        side = side.hint("merge")
     joined = rows.join(side, F.col(ref) == F.col(f"_{ref}"), how)
     if how == "left":
         joined = joined.withColumn(ref, F.col(f"_{ref}"))
     return joined.drop(f"_{ref}")
 
 
-def _match_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """Join each row to one version of its member: the one valid on the last day of the
-    row's quarter, or the earliest if all start later.
+def _list_versions(subs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Join each subscription to all versions of its member.
 
     A member's versions, one per extract at most, are listed in a single row first, so
     members never multiply rows and the join needs no range condition.
     """
     listed = versions.groupBy(F.col("socio_id_origen").alias("_socio_id")).agg(F.array_sort(F.collect_list(F.struct(
         "fecha_inicio_vigencia", "fecha_fin_vigencia", "socio_key"))).alias("_versions"))
+    return _match(subs, listed, "socio_id")
+
+
+def _pick_version(rows: DataFrame) -> DataFrame:
+    """Choose each row's member version: the one valid on the last day of the row's
+    quarter, or the earliest if all start later."""
     day = dates.quarter_end("anio", "trimestre")
     valid = F.filter("_versions", lambda v: (v["fecha_inicio_vigencia"] <= day)
                      & (v["fecha_fin_vigencia"].isNull() | (v["fecha_fin_vigencia"] >= day)))
-    return _match(rows, listed, "socio_id").withColumn(
+    return rows.withColumn(
         "socio_key", F.coalesce(F.get(valid, F.lit(0)), F.get("_versions", F.lit(0)))["socio_key"]).drop("_versions")
 
 
@@ -232,16 +245,19 @@ def fact_rows(tables: dict[str, DataFrame], mode: str = CLASSIC,
     _check_mode(mode)
     dims = dimensions or entity_dimensions(tables, as_of)
     time = time if time is not None else dim_time(tables["payments"])
-    rows = _measured_subscriptions(tables, mode)
+    subs = _subscriptions(tables)
     for ref, (dim_name, _table, key) in REFERENCE_DIMENSIONS.items():
         if ref == "socio_id" and member_versions is not None:
-            rows = _match_versions(rows, member_versions)
+            subs = _list_versions(subs, member_versions)
             continue
         dim = dims[dim_name]
         if "is_current" in dim.columns:
             dim = dim.where(F.col("is_current"))
         side = dim.select(F.col(f"{ref}_origen").alias(f"_{ref}"), key)
-        rows = _match(rows, side, ref, "left" if ref == "captador_id" else "inner")
+        subs = _match(subs, side, ref, "left" if ref == "captador_id" else "inner")
+    rows = _measured(tables, mode, subs)
+    if member_versions is not None:
+        rows = _pick_version(rows)
     rows = rows.join(time.select("tiempo_key", "anio", "trimestre"), ["anio", "trimestre"])
     return rows.select(
         *KEY_COLUMNS,
@@ -262,11 +278,12 @@ def fact_collections(tables: dict[str, DataFrame], mode: str = CLASSIC,
     built: the plan is the measures joined to six id lists.
     """
     _check_mode(mode)
-    rows = _measured_subscriptions(tables, mode)
+    subs = _subscriptions(tables)
     for ref, (_dim, table, _key) in REFERENCE_DIMENSIONS.items():
         ident = tables[table].columns[0]
         side = tables[table].select(F.col(ident).alias(f"_{ref}"))
-        rows = _match(rows, side, ref, "left" if ref == "captador_id" else "inner")
+        subs = _match(subs, side, ref, "left" if ref == "captador_id" else "inner")
+    rows = _measured(tables, mode, subs)
     return rows.select(
         F.col("subscription_id").alias("subscription_id_origen"), "anio", "trimestre",
         "organizacion_id", "plan_id", "metodopago_id", "psp_id", "socio_id",

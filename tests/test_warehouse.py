@@ -178,6 +178,13 @@ def test_ids_of_large_batches_are_not_sent_to_every_task(spark, monkeypatch):
         assert join in joins(found) and found.count() == size
 
 
+def test_members_are_not_sent_to_every_task(loaded):
+    store, _, _ = loaded
+    tables = {name: store.read(name) for name in EXTRACT_ORDER}
+    assert "SortMergeJoin [socio_id" in joins(fact.fact_collections(tables))
+    assert "SortMergeJoin [socio_id" in joins(fact_store.fact_for_quarters(tables, [(2023, 3)], fact.CORRECTED, AS_OF))
+
+
 def test_the_newest_line_wins_in_whichever_batch_it_comes(spark, loaded):
     store, _, _ = loaded
     payment_store.store_payments(store, store.read("payments"))
