@@ -40,16 +40,27 @@ class ExtractError(ValueError):
 def read_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The header of every file at ``path``, a file or a folder.
 
-    One pass over the text finds the first line of each file, so a folder of many
-    files takes one job. Files without a line hold no rows and are left out.
+    Only the first line of each file is read, however long the file is. Files without a
+    line hold no rows and are left out.
     """
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"), "value")
-    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "place").alias("line")).collect()
-    if not first:
+    first = {file: _first_line(spark, file) for file in sorted(spark.read.text(path).inputFiles())}
+    headers = {unquote(file): next(csv.reader([line]), [""]) for file, line in first.items() if line is not None}
+    if not headers:
         raise ExtractError(f"{path}: empty file, no header line")
-    return {unquote(row.file): next(csv.reader([row.line]), [""]) for row in sorted(first)}
+    return headers
+
+
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = place.getFileSystem(conf).open(place)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(place)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        line = jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+    return line and line.removeprefix("\ufeff")
 
 
 def bind_header(header: list[str], columns: list[str], path: str,
