@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recaudo.functions import dates
+from recaudo.functions.money import MONEY_SUM, cents, from_cents
 from recaudo.operators.dimensions import dim_time, entity_dimensions
 from recaudo.operators.settlements import settlement_rollup
 
-MONEY_SUM = "decimal(24,2)"
 CLASSIC = "classic"
 CORRECTED = "corrected"
 
@@ -81,49 +81,54 @@ def payment_detail(subscriptions: DataFrame, payments: DataFrame,
 
 def _payment_quarters(payments: DataFrame, settlements: DataFrame, mode: str) -> DataFrame:
     """Dated payments aggregated per (subscription_id, anio, trimestre), before
-    any subscription multiplicity is applied."""
+    any subscription multiplicity is applied. Sums of money are in cents.
+
+    Payments are shuffled three times on the way, so their rows are kept narrow: the quarter
+    is one number and success a flag before they meet their settlements."""
     rollup = settlement_rollup(settlements).select(
         "payment_id", "partes", F.col("monto_abonado").alias("abonado"),
         "dias_suma", "dias_n")
     dated = (payments.where(F.col("fecha_pago").isNotNull()
                             & F.col("subscription_id").isNotNull())
-             .select("payment_id", "subscription_id", "fecha_pago", "monto_intentado",
-                     "monto_pagado", "estado_pago"))
+             .select("payment_id", "subscription_id", dates.date_quarter_index("fecha_pago").alias("q"),
+                     "fecha_pago", "monto_intentado", "monto_pagado",
+                     F.col("estado_pago").eqNullSafe("OK").alias("ok")))
     rows = dated.join(rollup, "payment_id", "left")
     weight = (F.greatest(F.coalesce("partes", F.lit(0)), F.lit(1)).cast("long")
               if mode == CLASSIC else F.lit(1).cast("long"))
     rows = rows.select(
-        "subscription_id",
-        dates.year("fecha_pago").alias("anio"),
-        dates.quarter("fecha_pago").alias("trimestre"),
-        "fecha_pago", "estado_pago",
-        (F.col("monto_intentado") * weight).alias("w_intentado"),
-        (F.col("monto_pagado") * weight).alias("w_pagado"),
-        F.coalesce("abonado", F.lit(0).cast(MONEY_SUM)).alias("abonado"),
+        "subscription_id", "q", "fecha_pago", "ok",
+        (cents("monto_intentado") * weight).alias("w_intentado"),
+        (cents("monto_pagado") * weight).alias("w_pagado"),
+        F.coalesce(cents("abonado"), F.lit(0)).alias("abonado"),
         weight.alias("w"),
         "dias_suma", F.coalesce("dias_n", F.lit(0)).alias("dias_n"))
-    return (rows.groupBy("subscription_id", "anio", "trimestre")
+    return (rows.groupBy("subscription_id", "q")
             .agg(F.min("fecha_pago").alias("primera_fecha_pago"),
                  F.sum("w_intentado").alias("s_intentado"),
                  F.sum("w_pagado").alias("s_pagado"),
                  F.sum("abonado").alias("s_abonado"),
                  F.sum("w").alias("s_intentos"),
-                 F.count_if(F.col("estado_pago") == "OK").alias("n_ok"),
+                 F.max("ok").alias("ok"),
                  F.sum("dias_suma").alias("s_dias"),
                  F.sum("dias_n").alias("s_dias_n")))
 
 
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"anio": dates.index_year("q"), "trimestre": dates.index_quarter("q")}).drop("q")
+
+
 def _scaled_measures(agg: DataFrame, copies: str = "k") -> list:
     """Measures of a group whose rows are repeated ``copies`` times."""
     k = F.col(copies)
-    cobrado = (F.col("s_pagado") * k).cast(MONEY_SUM)
+    cobrado = (from_cents("s_pagado") * k).cast(MONEY_SUM)
     intentos = (F.col("s_intentos") * k).cast("long")
     return [
-        (F.col("s_intentado") * k).cast(MONEY_SUM).alias("monto_intentado"),
+        (from_cents("s_intentado") * k).cast(MONEY_SUM).alias("monto_intentado"),
         cobrado.alias("monto_cobrado_ok"),
-        (F.col("s_abonado") * k).cast(MONEY_SUM).alias("monto_abonado"),
+        (from_cents("s_abonado") * k).cast(MONEY_SUM).alias("monto_abonado"),
         intentos.alias("intentos_cobro"),
-        (F.col("n_ok") > 0).alias("exito_trimestre"),
+        F.col("ok").alias("exito_trimestre"),
         F.when(F.col("s_dias_n") > 0,
                F.col("s_dias").cast("double") / F.col("s_dias_n"))
         .alias("dias_hasta_abono_promedio"),
@@ -141,7 +146,7 @@ def quarter_measures(subscriptions: DataFrame, payments: DataFrame,
     _check_mode(mode)
     copies = (subscriptions.where(F.col("subscription_id").isNotNull())
               .groupBy("subscription_id").agg(F.count(F.lit(1)).alias("k")))
-    agg = _payment_quarters(payments, settlements, mode).join(copies, "subscription_id")
+    agg = _with_calendar(_payment_quarters(payments, settlements, mode).join(copies, "subscription_id"))
     return agg.select("subscription_id", "anio", "trimestre", "primera_fecha_pago",
                       *_scaled_measures(agg))
 
@@ -193,7 +198,8 @@ def _subscriptions(tables: dict[str, DataFrame]) -> DataFrame:
 def _measured(tables: dict[str, DataFrame], mode: str, subs: DataFrame) -> DataFrame:
     """Quarter aggregates joined to the rows of their subscription. References are matched
     before, on one row per subscription and not on one per quarter."""
-    return _payment_quarters(tables["payments"], tables["settlements"], mode).join(subs, "subscription_id")
+    return _with_calendar(
+        _payment_quarters(tables["payments"], tables["settlements"], mode).join(subs, "subscription_id"))
 
 
 def _match(rows: DataFrame, side: DataFrame, ref: str, how: str = "inner") -> DataFrame:

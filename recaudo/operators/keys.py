@@ -19,10 +19,11 @@ BUCKETS = 4096
 
 def with_surrogate_key(df: DataFrame, key: str, start: int = 1) -> DataFrame:
     """Add a bigint column ``key`` numbering all rows from ``start`` without gaps."""
-    folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)))
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(BUCKETS)).alias("_bucket")
+    folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies")).select("*", bucket)
     order = [F.col(c).asc_nulls_first() for c in df.columns]
-    sizes = folded.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    # Counted on the rows as they come: only sizes are shuffled for it.
+    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_bucket", F.coalesce(
         F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONEY_SUM = "decimal(24,2)"
+from recaudo.functions.money import MONEY_SUM, cents, from_cents
 
 
 def settlement_rollup(settlements: DataFrame) -> DataFrame:
@@ -18,16 +18,16 @@ def settlement_rollup(settlements: DataFrame) -> DataFrame:
     concentrates in one task.
     """
     dias = F.col("dias_hasta_abono")
+    settled = F.sum(F.coalesce(cents("monto_abonado"), F.lit(0)))
     return (settlements.where(F.col("payment_id").isNotNull())
             .groupBy("payment_id")
             .agg(F.count(F.lit(1)).alias("partes"),
-                 F.sum(F.coalesce("monto_abonado", F.lit(0).cast("decimal(14,2)")))
-                 .cast(MONEY_SUM).alias("monto_abonado"),
+                 settled.alias("centavos"),
                  F.sum(dias).cast("long").alias("dias_suma"),
                  F.count(dias).alias("dias_n"),
                  F.min("fecha_abono").alias("primera_fecha_abono"),
                  F.max("fecha_abono").alias("ultima_fecha_abono"))
-            .select("payment_id", "partes", "monto_abonado", "dias_suma", "dias_n",
+            .select("payment_id", "partes", from_cents("centavos").alias("monto_abonado"), "dias_suma", "dias_n",
                     F.when(F.col("dias_n") > 0,
                            F.col("dias_suma").cast("double") / F.col("dias_n"))
                     .alias("dias_promedio"),

@@ -289,6 +289,24 @@ def test_member_cuts_can_come_again(spark, store):
     assert versions(history.read_history(store)) == whole
 
 
+def test_repeats_are_folded_once_for_keys(spark):
+    rows = spark.range(100).selectExpr("id", "md5(string(id)) as text")
+    plan = with_surrogate_key(rows, "key")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate(keys=[id#") == 2  # before and after the shuffle; sizes need none
+
+
+def test_money_is_added_up_in_cents(spark, sf_small):
+    tables = {name: spark.read.parquet(f"{sf_small}/{name}.parquet") for name in EXTRACT_ORDER}
+    sums = fact._payment_quarters(tables["payments"], tables["settlements"], fact.CLASSIC)
+    assert {kind for name, kind in sums.dtypes if name.startswith("s_")} == {"bigint"}
+
+
+def test_stored_tables_are_packed_tightly(loaded):
+    store, _, _ = loaded
+    files = store.read(warehouse.FACT_TABLE).inputFiles()
+    assert files and all(".zstd." in file for file in files)
+
+
 def test_keys_do_not_depend_on_the_plan(spark, data_dir):
     members = spark.read.parquet(os.path.join(data_dir, "sf0.01", "socios.parquet"))
     members = members.union(members.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("n"))
