@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recaudo.functions import dates
+from recaudo.functions.money import MONEY_SUM, cents, from_cents
 from recaudo.functions.text import canonical_text
 
-MONEY_SUM = "decimal(24,2)"
-
 
 def _zero():
     return F.lit(0).cast("decimal(14,2)")
@@ -127,8 +126,8 @@ def fact_drop_audit(tables: dict[str, DataFrame]) -> DataFrame:
     pays = (tables["payments"].where(F.col("fecha_pago").isNotNull())
             .groupBy("subscription_id")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.coalesce("monto_intentado", _zero())).alias("i"),
-                 F.sum(F.coalesce("monto_pagado", _zero())).alias("p")))
+                 F.sum(F.coalesce(cents("monto_intentado"), F.lit(0))).alias("i"),
+                 F.sum(F.coalesce(cents("monto_pagado"), F.lit(0))).alias("p")))
     subs = tables["subscriptions"].where(F.col("subscription_id").isNotNull())
     flagged = subs.select("subscription_id", *[c for _, c, _ in REFERENCES])
     by_ref = {ref: (column, table) for ref, column, table in REFERENCES}
@@ -147,8 +146,8 @@ def fact_drop_audit(tables: dict[str, DataFrame]) -> DataFrame:
                .select("causa", "n", "i", "p"))
     return (orphan.unionByName(dropped).groupBy("causa")
             .agg(F.sum("n").cast("long").alias("filas"),
-                 F.sum("i").cast(MONEY_SUM).alias("monto_intentado"),
-                 F.sum("p").cast(MONEY_SUM).alias("monto_pagado")))
+                 F.sum(from_cents("i")).cast(MONEY_SUM).alias("monto_intentado"),
+                 F.sum(from_cents("p")).cast(MONEY_SUM).alias("monto_pagado")))
 
 
 def fact_totals_check(fact: DataFrame, payments: DataFrame) -> DataFrame:

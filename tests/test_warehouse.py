@@ -12,7 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from recaudo.operators import dimensions, fact, kpis
+from recaudo.operators import dimensions, fact, kpis, quality
 from recaudo.operators.keys import with_surrogate_key
 from recaudo.plans import fact_store, history, incremental, ingest, payment_store, warehouse
 from recaudo.plans.audit import AuditLog
@@ -301,6 +301,12 @@ def test_money_is_added_up_in_cents(spark, sf_small):
     assert {kind for name, kind in sums.dtypes if name.startswith("s_")} == {"bigint"}
 
 
+def test_lost_revenue_is_added_up_in_cents(spark, sf_small):
+    tables = {name: spark.read.parquet(f"{sf_small}/{name}.parquet") for name in EXTRACT_ORDER}
+    plan = quality.fact_drop_audit(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(coalesce(cast((monto_pagado" in plan
+
+
 def test_stored_tables_are_packed_tightly(loaded):
     store, _, _ = loaded
     files = store.read(warehouse.FACT_TABLE).inputFiles()
