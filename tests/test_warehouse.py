@@ -309,7 +309,7 @@ def test_lost_revenue_is_added_up_in_cents(spark, sf_small):
 
 def test_stored_tables_are_packed_tightly(loaded):
     store, _, _ = loaded
-    files = store.read(warehouse.FACT_TABLE).inputFiles()
+    files = store.read("payments").inputFiles()
     assert files and all(".zstd." in file for file in files)
 
 
