@@ -69,3 +69,18 @@ def test_rows_without_id_and_empty_table(table, prose):
     assert sorted((r.doc_id or 0, hashlib.md5(r.kept).hexdigest() == hashlib.md5(b"").hexdigest()) for r in rows) == [
         (0, True), (0, True), (3, False)]
     assert repeats.remove_repeats(table([])).count() == 0
+
+
+def test_texts_are_shuffled_once(spark, table, texts):
+    """Texts are most of the data, and both finding spans and cutting them out join on them."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    limit = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        kept = repeats.remove_repeats(table(enumerate(texts)))
+        assert kept.count() == len(texts)
+        kept.collect()
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, limit)
+    assert "ReusedExchange [doc_id" in plan
