@@ -118,15 +118,17 @@ class TextEncoder:
                         and not parts["model"].get("ignore_merges"))
         self.special = [token["content"] for token in parts["added_tokens"]]
         self.words = WordPool(self._encode_new)
-        self.part_ids: dict[str, tuple[int, ...]] = {}
 
     def _whole(self, text: str) -> bool:
         return (not self.by_word or any(s in text for s in self.special)
                 or not (text.isascii() and "\0" not in text or SETTLED.fullmatch(text)))
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words not seen before, in a row, and how many each has."""
-        merge, part_ids = self.library.model.tokenize, self.part_ids
+        """The ids of words not seen before, in a row, and how many each has.
+
+        Parts that several of them share are merged once, but only words are remembered."""
+        merge = self.library.model.tokenize
+        part_ids: dict[str, tuple[int, ...]] = {}
         flat: list[int] = []
         ends = [0]
         for word in words:
@@ -156,7 +158,6 @@ class TextEncoder:
         """The ids of each text."""
         if len(self.words.numbers) > REMEMBERED:
             self.words.forget()
-            self.part_ids.clear()
         groups: dict[str, list[int]] = {"whole": [], "parts": [], "words": []}
         for i, text in enumerate(texts):
             # A single space always goes with what follows it, so a text without two

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import io
+import itertools
+import tracemalloc
 import uuid
 import zlib
 from collections import defaultdict
@@ -15,8 +17,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recaudo.llm import packing, token_counts, token_files
-from recaudo.llm.tokens import encoder, tokenizer_file
+from recaudo.llm import packing, token_counts, token_files, tokens
+from recaudo.llm.tokens import TextEncoder, encoder, tokenizer_file
 from recaudo.session import run_folder
 
 ODD = [None, "", " ", "  two  spaces ", "\n\n a\tb\r\n", "I'll say it's 12,345.67!", "don't<|endoftext|>stop", "\0zero\0",
@@ -90,6 +92,20 @@ def test_token_files_hold_all_documents_in_order(spark, table, library, prose):
         token_files.write_token_files(table([]), empty, tokenizer_file()), empty).count() == 0
 
 
+def test_encoder_remembers_words_once():
+    """What a worker keeps grows by the words themselves, not by the parts they were merged from as well."""
+    encoder = TextEncoder(tokenizer_file())
+    words = ["".join(letters) for letters in itertools.islice(itertools.product("bdfgklmnprst", repeat=5), 40_000)]
+    encoder.encode(["a first text"])
+    tracemalloc.start()
+    try:
+        encoder.encode([" ".join(words)])
+        kept = tracemalloc.take_snapshot().filter_traces([tracemalloc.Filter(True, tokens.__file__)])
+    finally:
+        tracemalloc.stop()
+    assert sum(trace.size for trace in kept.traces) < 250 * len(words)
+
+
 def test_packing_keeps_each_token_once(table, library, prose):
     texts = dict(enumerate([*ODD, *[prose(i, 37 * i % 900 + 1) for i in range(200)]]))
     rows = packing.pack_documents(table(texts.items()).coalesce(2), tokenizer_file()).collect()
