@@ -31,6 +31,9 @@ def donations(payments: DataFrame, subscriptions: DataFrame, socios: DataFrame,
 
     Whether something leads to one value or to several shows in the smallest and greatest of
     them, so each step keeps a row per id and no side of a join multiplies the other.
+
+    One subscription may hold a large share of all payments. They pass by its row in a hash
+    table and are grouped only where they are spread by payment, so no task has to hold them all.
     """
     ruts = (rut_validation(socios).where("estado_rut = 'valido'").groupBy("socio_id")
             .agg(F.min("rut_canonico").alias("rut_a"), F.max("rut_canonico").alias("rut_b")))
@@ -40,7 +43,8 @@ def donations(payments: DataFrame, subscriptions: DataFrame, socios: DataFrame,
                .groupBy("subscription_id").agg(F.min("rut_a").alias("rut_a"), F.max("rut_b").alias("rut_b"),
                                                F.min("org").alias("org_a"), F.max("org").alias("org_b")))
     whole = (payments.where((F.col("estado_pago") == "OK") & F.col("fecha_pago").isNotNull())
-             .join(reached, "subscription_id", "left").groupBy("payment_id")
+             .select("payment_id", "subscription_id", "fecha_pago", "monto_pagado")
+             .join(reached.hint("shuffle_hash"), "subscription_id", "left").repartition("payment_id").groupBy("payment_id")
              .agg(F.year(F.min("fecha_pago")).alias("anio"),
                   F.coalesce(F.max("monto_pagado"), F.lit(0)).cast("decimal(14,2)").alias("donado"),
                   F.min("rut_a").alias("rut_a"), F.max("rut_b").alias("rut_b"),

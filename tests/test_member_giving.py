@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -38,6 +39,14 @@ def test_donations_are_certified_for_one_person_and_one_organization(spark):
         ("11111111-1", 10, 2024, "Diez", 2, 5), ("11111111-1", 20, 2024, "Veinte", 1, 0), (None, None, 2024, None, 4, 101), (None, None, 2025, None, 1, 50)}
 
 
+def test_donations_are_grouped_after_they_leave_their_subscription(spark):
+    # One made-up subscription may hold most payments: they must neither be sorted nor grouped where they meet it.
+    given = [rows(spark, name, {}) for name in ("payments", "subscriptions", "socios", "organizaciones")]
+    plan = giving.donations(*given)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [subscription_id" in plan and "SortMergeJoin [subscription_id" not in plan
+    assert re.search(r"Exchange hashpartitioning\(payment_id#\w+, \d+\), REPARTITION_BY_COL", plan)
+
+
 def test_each_change_of_giving_has_one_cause(spark):
     subs = rows(spark, "subscriptions", *[{"subscription_id": i, "socio_id": s, "organizacion_id": o} for i, s, o in [
         (1, 1, 10), (1, 1, 10), (2, 2, 10), (3, 1, 10), (4, None, 10), (5, 5, 20)]])
