@@ -253,24 +253,32 @@ def payout_statement(subscriptions: DataFrame, payments: DataFrame, settlements:
     listed under organization NULL, for clarification. So each peso is in one row.
     ``abonado_anterior`` is the part whose payment, at its earliest date, is of an earlier month.
 
-    Subscriptions are reduced to the range of their organizations and settlements to their
-    payment and month before the joins, so neither side multiplies the other.
+    Subscriptions are reduced to the range of their organizations. One subscription may hold a
+    large share of all payments: they pass by its row in a hash table, so no task has to hold
+    them all. Payments and settlements then meet in one sort by payment, which also brings
+    together copies of a settlement and those of the same month.
     """
     named = organizaciones.select("organizacion_id", "nombre_org")
     reached = (subscriptions.select("subscription_id", "organizacion_id").join(named, "organizacion_id")
                .groupBy("subscription_id").agg(F.min("organizacion_id").alias("desde"), F.max("organizacion_id").alias("hasta")))
-    owners = (payments.select("payment_id", "subscription_id", "fecha_pago").join(reached, "subscription_id", "left")
-              .groupBy("payment_id").agg(F.min("desde").alias("desde"), F.max("hasta").alias("hasta"),
-                                         F.min("fecha_pago").alias("fecha_pago")))
-    settled = (settlements.where(F.col("fecha_abono").isNotNull()).distinct()
-               .groupBy("payment_id", F.trunc("fecha_abono", "month").alias("mes"))
-               .agg(F.coalesce(F.sum("monto_abonado"), F.lit(0)).alias("abonado")))
-    rows = settled.join(owners, "payment_id", "left").select(
-        F.when(F.col("desde") == F.col("hasta"), F.col("desde")).alias("organizacion_id"), "mes", "payment_id", "abonado",
-        F.when(F.col("fecha_pago") < F.col("mes"), F.col("abonado")).otherwise(0).alias("anterior"))
+    paid = (payments.select("payment_id", "subscription_id", "fecha_pago")
+            .join(reached.hint("shuffle_hash"), "subscription_id", "left").drop("subscription_id"))
+    whole = ["settlement_id", "fecha_abono", "monto_abonado", "dias_hasta_abono"]
+    settled = settlements.where(F.col("fecha_abono").isNotNull()).select(
+        "payment_id", F.trunc("fecha_abono", "month").alias("mes"), *whole)
+    own = Window.partitionBy("payment_id")
+    listed = own.orderBy("mes", *whole)
+    rows = (paid.unionByName(settled, allowMissingColumns=True)
+            .select("*", F.lag("mes").over(listed).alias("mes_previo"), F.lag(F.struct(*whole)).over(listed).alias("previo"))
+            .select("*", F.min("desde").over(own).alias("org_a"), F.max("hasta").over(own).alias("org_b"),
+                    F.min("fecha_pago").over(own).alias("pagado"))
+            .where(F.col("mes").isNotNull() & ~F.col("previo").eqNullSafe(F.struct(*whole)))
+            .select(F.when(F.col("org_a") == F.col("org_b"), F.col("org_a")).alias("organizacion_id"), "mes",
+                    (F.col("payment_id").isNotNull() & ~F.col("mes_previo").eqNullSafe(F.col("mes"))).alias("primero"),
+                    F.coalesce("monto_abonado", F.lit(0)).alias("abonado"), (F.col("pagado") < F.col("mes")).alias("antes")))
     months = rows.groupBy("organizacion_id", "mes").agg(
-        F.count("payment_id").alias("pagos"), F.sum("abonado").cast(MONEY_SUM).alias("abonado"),
-        F.sum("anterior").cast(MONEY_SUM).alias("abonado_anterior"))
+        F.count_if("primero").alias("pagos"), F.sum("abonado").cast(MONEY_SUM).alias("abonado"),
+        F.sum(F.when(F.col("antes"), F.col("abonado")).otherwise(0)).cast(MONEY_SUM).alias("abonado_anterior"))
     return months.join(named, "organizacion_id", "left").select(
         "organizacion_id", "mes", "nombre_org", "pagos", "abonado", "abonado_anterior")
 

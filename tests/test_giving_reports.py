@@ -64,6 +64,14 @@ def test_payouts_have_one_owner(spark):
         (10, D(2024, 2, 1), "Diez", 2, 19, 11), (10, D(2024, 1, 1), "Diez", 1, 7, 0), (None, D(2024, 2, 1), None, 5, 42, 21)}
 
 
+def test_payouts_hold_no_subscription_in_memory(spark):
+    # One made-up subscription may hold most payments: they must neither be sorted nor grouped where they meet it.
+    given = [rows(spark, name, {}) for name in ("subscriptions", "payments", "settlements", "organizaciones")]
+    plan = payout_statement(*given)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [subscription_id" in plan and "SortMergeJoin [subscription_id" not in plan
+    assert "keys=[payment_id" not in plan
+
+
 def test_double_charges(spark):
     day = D(2024, 3, 5)
     given = [payment(1, 1, day, 10), payment(1, 1, day, 12), payment(2, 1, D(2024, 3, 31), 30), payment(3, 1, D(2024, 4, 1), 5),
